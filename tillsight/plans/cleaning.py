@@ -118,3 +118,59 @@ def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
             F.col(f"c{s}").cast("long").alias("customers_left"),
             F.col(f"i{s}").cast("long").alias("invoices_left")))
     return wide.select(F.inline(F.array(*entries)))
+
+
+# Reference SQL (DuckDB dialect) over the raw table ``invoice_lines``: an
+# independent statement of what the functions above return, used by tests.
+
+FEE_CODES_SQL = ", ".join(f"'{c}'" for c in NON_PRODUCT_CODES)
+RAW_COLUMNS_SQL = ", ".join(INVOICE_LINE_COLUMNS)
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT {RAW_COLUMNS_SQL},
+       coalesce(starts_with(invoice, 'C'), false) AS is_cancellation,
+       CAST(CAST(quantity AS DECIMAL(18,0)) * price AS DECIMAL(38,3)) AS line_total
+FROM (SELECT DISTINCT {RAW_COLUMNS_SQL} FROM invoice_lines
+      WHERE customer_id IS NOT NULL AND price > 0
+        AND (stock_code IS NULL OR stock_code NOT IN ({FEE_CODES_SQL})))
+"""
+
+ANONYMOUS_SHARE_SQL = """
+WITH t AS (
+  SELECT count(*) AS total_lines,
+         count(*) FILTER (WHERE customer_id IS NULL) AS anonymous_lines,
+         CAST(coalesce(sum(CAST(quantity AS DECIMAL(18,0)) * price), 0) AS DECIMAL(38,3)) AS total_revenue,
+         CAST(coalesce(sum(CAST(quantity AS DECIMAL(18,0)) * price) FILTER (WHERE customer_id IS NULL), 0)
+              AS DECIMAL(38,3)) AS anonymous_revenue
+  FROM invoice_lines)
+SELECT total_lines, anonymous_lines, anonymous_lines / total_lines AS anonymous_line_share,
+       total_revenue, anonymous_revenue,
+       CASE WHEN total_revenue <> 0 THEN CAST(anonymous_revenue AS DOUBLE) / CAST(total_revenue AS DOUBLE) END
+         AS anonymous_revenue_share
+FROM t
+"""
+
+DEDUPE_LINES_SQL = f"""
+SELECT {RAW_COLUMNS_SQL}, count(*) AS copies
+FROM invoice_lines WHERE customer_id IS NOT NULL
+GROUP BY {RAW_COLUMNS_SQL}
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH s0 AS (SELECT * FROM invoice_lines),
+s1 AS (SELECT * FROM s0 WHERE customer_id IS NOT NULL),
+s2 AS (SELECT DISTINCT * FROM s1),
+s3 AS (SELECT * FROM s2 WHERE price > 0),
+s4 AS (SELECT * FROM s3 WHERE stock_code IS NULL OR stock_code NOT IN ({FEE_CODES_SQL})),
+stats AS (
+  SELECT 0 AS step_order, 'raw' AS step, count(*) AS rows_left,
+         count(DISTINCT customer_id) AS customers_left, count(DISTINCT invoice) AS invoices_left FROM s0
+  UNION ALL SELECT 1, 'missing_customer', count(*), count(DISTINCT customer_id), count(DISTINCT invoice) FROM s1
+  UNION ALL SELECT 2, 'duplicate', count(*), count(DISTINCT customer_id), count(DISTINCT invoice) FROM s2
+  UNION ALL SELECT 3, 'nonpositive_price', count(*), count(DISTINCT customer_id), count(DISTINCT invoice) FROM s3
+  UNION ALL SELECT 4, 'non_product_code', count(*), count(DISTINCT customer_id), count(DISTINCT invoice) FROM s4)
+SELECT CAST(step_order AS INTEGER) AS step_order, step,
+       coalesce(lag(rows_left) OVER (ORDER BY step_order) - rows_left, 0) AS rows_removed,
+       rows_left, customers_left, invoices_left
+FROM stats
+"""

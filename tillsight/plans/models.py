@@ -101,14 +101,29 @@ def score_logistic(model, scaler: Standardizer, df: DataFrame) -> DataFrame:
     return _with_probability(scored)
 
 
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+def _training_input(df: DataFrame) -> DataFrame:
+    """Training rows in partitions sized to the data.
+
+    Each boosting round runs a few Spark jobs over the training rows, so on a
+    small table per-task overhead dominates; the partition count grows with
+    the row count instead of following the upstream shuffle.
+    """
+    data = _assemble(_as_double(df)).withColumn(LABEL, F.col(LABEL).cast("double"))
+    data = materialize(data)
+    n = data.count()
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    return data.repartition(parts) if parts > 1 else data.coalesce(1)
+
+
 def fit_boosted(train: DataFrame, cfg: Thresholds = DEFAULTS):
     """Gradient-boosted trees with log loss on raw features."""
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=cfg.boosted_trees,
                         maxDepth=cfg.boosted_depth, stepSize=cfg.boosted_learning_rate,
-                        lossType="logistic", seed=cfg.seed, maxBins=256,
-                        cacheNodeIds=True, checkpointInterval=10)
-    data = _assemble(_as_double(train)).withColumn(LABEL, F.col(LABEL).cast("double"))
-    return gbt.fit(data)
+                        lossType="logistic", seed=cfg.seed, maxBins=256)
+    return gbt.fit(_training_input(train))
 
 
 def score_boosted(model, df: DataFrame) -> DataFrame:

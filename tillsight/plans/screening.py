@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULTS
 from tillsight.operators.activity import customer_activity, safe_ratio
 from tillsight.operators.ranking import materialize
+from tillsight.plans.cleaning import CLEAN_TRANSACTIONS_SQL, FEE_CODES_SQL
 
 
 def ts_literal(value: dt.datetime):
@@ -164,7 +165,9 @@ def exclusion_impact(raw: DataFrame, clean: DataFrame,
     )
 
 
-RETAIL = ~F.col("is_wholesale") & ~F.col("is_negative_spend")
+def is_retail():
+    """Neither a bulk buyer nor a negative net spender."""
+    return ~F.col("is_wholesale") & ~F.col("is_negative_spend")
 
 
 @dataclass
@@ -184,7 +187,7 @@ class Screened:
 
     @property
     def customers(self) -> DataFrame:
-        return self.flags.filter(RETAIL)
+        return self.flags.filter(is_retail())
 
     @property
     def anchor(self) -> dt.datetime | None:
@@ -194,7 +197,7 @@ class Screened:
         return None if self.latest is None else self.latest - dt.timedelta(days=holdout_days)
 
     def retail_lines(self) -> DataFrame:
-        excluded = self.flags.filter(~RETAIL).select("customer_id")
+        excluded = self.flags.filter(~is_retail()).select("customer_id")
         return self.clean.join(excluded, "customer_id", "left_anti").select(*self.clean.columns)
 
 
@@ -202,6 +205,108 @@ def screen(clean: DataFrame, threshold: int = DEFAULTS.wholesale_units_per_invoi
            with_products: bool = False) -> Screened:
     """Screen once: one pass over the clean lines builds the customer table."""
     flags = materialize(customer_flags(clean, threshold, with_products))
-    row = flags.filter(RETAIL).agg(F.max("last_ts").alias("latest"),
+    row = flags.filter(is_retail()).agg(F.max("last_ts").alias("latest"),
                                    F.count(F.lit(1)).alias("n")).first()
     return Screened(clean, flags, row["latest"], int(row["n"]))
+
+
+# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+
+SCREENING_CTES_SQL = f"""
+clean_lines AS ({CLEAN_TRANSACTIONS_SQL}),
+customer_flags AS (
+  SELECT customer_id, sum(quantity) AS net_quantity, count(DISTINCT invoice) AS invoices,
+         count(DISTINCT invoice) FILTER (WHERE is_cancellation) AS cancelled_invoices,
+         sum(line_total) AS net_spend, min(invoice_ts) AS first_ts, max(invoice_ts) AS last_ts,
+         sum(quantity) > {DEFAULTS.wholesale_units_per_invoice} * count(DISTINCT invoice) AS is_wholesale,
+         sum(line_total) < 0 AS is_negative_spend
+  FROM clean_lines GROUP BY customer_id),
+retail_lines AS (
+  SELECT l.* FROM clean_lines l WHERE l.customer_id IN (
+    SELECT customer_id FROM customer_flags WHERE NOT is_wholesale AND NOT is_negative_spend))
+"""
+
+RETURN_RATE_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT customer_id, invoices, cancelled_invoices,
+       CASE WHEN invoices > 0 THEN cancelled_invoices / invoices ELSE 0 END AS return_rate
+FROM customer_flags
+"""
+
+WHOLESALE_FLAG_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT customer_id, CAST(net_quantity AS BIGINT) AS net_quantity, invoices,
+       net_quantity / invoices AS units_per_invoice, is_wholesale
+FROM customer_flags
+"""
+
+NEGATIVE_SPEND_FLAG_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT customer_id, CAST(net_spend AS DECIMAL(38,3)) AS net_spend, is_negative_spend
+FROM customer_flags
+"""
+
+FLAG_SUMMARY_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT 'wholesale' AS flag, count(*) FILTER (WHERE is_wholesale) AS customers,
+       count(*) FILTER (WHERE is_wholesale) / count(*) AS share FROM customer_flags
+UNION ALL
+SELECT 'negative_spend', count(*) FILTER (WHERE is_negative_spend),
+       count(*) FILTER (WHERE is_negative_spend) / count(*) FROM customer_flags
+"""
+
+EXCLUDED_CUSTOMERS_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT customer_id, is_wholesale, is_negative_spend FROM customer_flags
+WHERE is_wholesale OR is_negative_spend
+"""
+
+RETAIL_TRANSACTIONS_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT * FROM retail_lines
+"""
+
+WHOLESALE_TRANSACTIONS_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT l.* FROM clean_lines l
+WHERE l.customer_id IN (SELECT customer_id FROM customer_flags WHERE is_wholesale)
+"""
+
+COHORT_SIZES_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT 'retail' AS cohort, count(*) AS lines, count(DISTINCT customer_id) AS customers
+FROM retail_lines
+UNION ALL
+SELECT 'wholesale', count(*), count(DISTINCT customer_id) FROM clean_lines
+WHERE customer_id IN (SELECT customer_id FROM customer_flags WHERE is_wholesale)
+"""
+
+BASKET_SIZE_PERCENTILES_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT count(*) AS customers,
+       quantile_cont(net_quantity / invoices, 0.5) AS p50,
+       quantile_cont(net_quantity / invoices, 0.99) AS p99
+FROM customer_flags
+"""
+
+EXCLUSION_IMPACT_SQL = f"""
+WITH {SCREENING_CTES_SQL},
+priced AS (
+  SELECT DISTINCT * FROM invoice_lines WHERE customer_id IS NOT NULL AND price > 0),
+fees AS (
+  SELECT count(*) FILTER (WHERE stock_code IN ({FEE_CODES_SQL}))
+           AS non_product_lines,
+         count(DISTINCT customer_id) FILTER (WHERE stock_code IN ({FEE_CODES_SQL}))
+           AS fee_customers,
+         count(DISTINCT customer_id) AS customers
+  FROM priced),
+w AS (
+  SELECT count(*) FILTER (WHERE is_wholesale) AS wholesale_customers,
+         sum(net_spend) FILTER (WHERE is_wholesale) AS w_spend, sum(net_spend) AS all_spend
+  FROM customer_flags)
+SELECT w.wholesale_customers,
+       CASE WHEN all_spend <> 0 THEN CAST(coalesce(w_spend, 0) AS DOUBLE) / CAST(all_spend AS DOUBLE) END
+         AS wholesale_revenue_share,
+       fees.non_product_lines, fees.fee_customers / fees.customers AS non_product_customer_share
+FROM w, fees
+"""
