@@ -278,3 +278,9 @@ def customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.customer_lookup(tables.lookup_requests(spark, data_dir),
                                    _action_table(spark, data_dir))
+
+
+def value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = retail_base_of(spark, data_dir)
+    value = _clv_of(base).select("customer_id", "historical_clv")
+    return actions.tier(value, "historical_clv", "value_tier", base.n)

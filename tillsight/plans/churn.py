@@ -18,7 +18,8 @@ from tillsight.functions.columns import whole_days
 from tillsight.operators.activity import customer_activity, safe_ratio
 from tillsight.operators.percentiles import describe_columns
 from tillsight.operators.ranking import materialize
-from tillsight.plans.screening import Screened, ts_literal
+from tillsight.plans.clv import CLV_CTES_SQL
+from tillsight.plans.screening import SCREENING_CTES_SQL, Screened, ts_literal
 
 FEATURE_COLUMNS = ("customer_id",) + CHURN_FEATURES
 DATASET_COLUMNS = FEATURE_COLUMNS + ("is_churned",)
@@ -94,3 +95,76 @@ def feature_summary(dataset: DataFrame) -> DataFrame:
     return res.select("column", "count", "mean", "std", "min",
                       F.col("p0").alias("p25"), F.col("p1").alias("p50"),
                       F.col("p2").alias("p75"), "max")
+
+
+# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+
+def _features_sql(lines: str, moment: str) -> str:
+    return f"""
+  SELECT customer_id,
+         date_sub('day', max(invoice_ts), {moment}) AS recency,
+         count(DISTINCT invoice) AS frequency,
+         CAST(sum(line_total) AS DECIMAL(38,3)) AS monetary,
+         date_sub('day', min(invoice_ts), {moment}) AS tenure_days,
+         count(DISTINCT stock_code) AS n_unique_products,
+         CAST(sum(line_total) AS DOUBLE) / count(DISTINCT invoice) AS avg_order_value,
+         count(DISTINCT invoice) FILTER (WHERE is_cancellation) / count(DISTINCT invoice) AS return_rate
+  FROM {lines} GROUP BY customer_id"""
+
+
+CHURN_CTES_SQL = f"""
+{CLV_CTES_SQL},
+cut AS (SELECT max(invoice_ts) - INTERVAL {DEFAULTS.holdout_days} DAY AS cutoff FROM retail_lines),
+pre AS (SELECT * FROM retail_lines WHERE invoice_ts <= (SELECT cutoff FROM cut)),
+feat AS ({_features_sql("pre", "(SELECT cutoff FROM cut)")}),
+dataset AS (
+  SELECT feat.*, CAST(CASE WHEN customer_id IN (
+           SELECT customer_id FROM retail_lines WHERE invoice_ts > (SELECT cutoff FROM cut))
+         THEN 0 ELSE 1 END AS INTEGER) AS is_churned
+  FROM feat),
+inactive AS (SELECT customer_id, recency, recency > {DEFAULTS.inactive_after_days} AS is_inactive FROM rfm)
+"""
+
+BUILD_CHURN_DATASET_SQL = f"WITH {CHURN_CTES_SQL} SELECT * FROM dataset"
+
+INACTIVITY_LABELS_SQL = f"WITH {CHURN_CTES_SQL} SELECT * FROM inactive"
+
+CHURN_RATE_SQL = f"""
+WITH {CHURN_CTES_SQL}
+SELECT 'inactive' AS label, count(*) AS customers, count(*) FILTER (WHERE is_inactive) AS churned,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE is_inactive) / count(*) END AS churn_rate
+FROM inactive
+UNION ALL
+SELECT 'holdout', count(*), count(*) FILTER (WHERE is_churned = 1),
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE is_churned = 1) / count(*) END
+FROM dataset
+"""
+
+ASOF_FEATURES_SQL = f"""
+WITH {SCREENING_CTES_SQL},
+pre AS (SELECT * FROM retail_lines WHERE invoice_ts <= TIMESTAMP '2022-09-30 00:00:00')
+{_features_sql("pre", "TIMESTAMP '2022-09-30 00:00:00'")}
+"""
+
+CURRENT_FEATURES_SQL = f"""
+WITH {SCREENING_CTES_SQL},
+anchor AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS anchor FROM retail_lines)
+{_features_sql("retail_lines", "(SELECT anchor FROM anchor)")}
+"""
+
+FEATURE_SUMMARY_SQL = f"""
+WITH {CHURN_CTES_SQL},
+long AS (
+  SELECT 1 AS o, 'recency' AS "column", CAST(recency AS DOUBLE) AS v FROM dataset
+  UNION ALL SELECT 2, 'frequency', frequency FROM dataset
+  UNION ALL SELECT 3, 'monetary', CAST(monetary AS DOUBLE) FROM dataset
+  UNION ALL SELECT 4, 'tenure_days', tenure_days FROM dataset
+  UNION ALL SELECT 5, 'n_unique_products', n_unique_products FROM dataset
+  UNION ALL SELECT 6, 'avg_order_value', avg_order_value FROM dataset
+  UNION ALL SELECT 7, 'return_rate', return_rate FROM dataset
+  UNION ALL SELECT 8, 'is_churned', is_churned FROM dataset)
+SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM long GROUP BY "column"
+"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.columns import month_end
+from tillsight.plans.rfm import RFM_CTES_SQL
+from tillsight.plans.screening import SCREENING_CTES_SQL
 from tillsight.sources import storage
 
 SUMMARY_SCHEMA = T.StructType([
@@ -108,3 +110,38 @@ def segment_monthly_revenue(lines: DataFrame, rfm: DataFrame) -> DataFrame:
             .select("month_end", "segment", F.coalesce(F.col("revenue"), F.lit(0))
                     .cast("decimal(38,3)").alias("revenue"))
             .orderBy("month_end", "segment"))
+
+
+# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+
+_MONTHS_SQL = """
+months AS (
+  SELECT last_day(CAST(m AS DATE)) AS month_end
+  FROM (SELECT date_trunc('month', min(invoice_ts)) AS lo, date_trunc('month', max(invoice_ts)) AS hi
+        FROM retail_lines) b,
+       generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m))
+"""
+
+DASHBOARD_ARTIFACTS_SQL = f"""
+WITH {SCREENING_CTES_SQL}, {_MONTHS_SQL},
+per AS (SELECT last_day(invoice_ts) AS month_end, sum(line_total) AS revenue FROM retail_lines GROUP BY 1)
+SELECT m.month_end, CAST(coalesce(p.revenue, 0) AS DECIMAL(38,3)) AS revenue
+FROM months m LEFT JOIN per p USING (month_end)
+"""
+
+DATASET_SUMMARY_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT count(DISTINCT customer_id) AS n_customers, count(DISTINCT invoice) AS n_transactions,
+       CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,3)) AS total_revenue,
+       strftime(min(invoice_ts), '%Y-%m-%d') || ' to ' || strftime(max(invoice_ts), '%Y-%m-%d') AS date_range
+FROM retail_lines
+"""
+
+SEGMENT_MONTHLY_REVENUE_SQL = f"""
+WITH {RFM_CTES_SQL}, {_MONTHS_SQL},
+segs AS (SELECT DISTINCT segment FROM rfm),
+per AS (SELECT last_day(l.invoice_ts) AS month_end, r.segment, sum(l.line_total) AS revenue
+        FROM retail_lines l JOIN rfm r USING (customer_id) GROUP BY 1, 2)
+SELECT m.month_end, s.segment, CAST(coalesce(p.revenue, 0) AS DECIMAL(38,3)) AS revenue
+FROM months m CROSS JOIN segs s LEFT JOIN per p ON p.month_end = m.month_end AND p.segment = s.segment
+"""

@@ -17,7 +17,7 @@ from tillsight.config import DEFAULTS, SEGMENT_RULES
 from tillsight.functions.columns import (half_even_mean, quantile_bucket, segment_name,
                                          whole_days)
 from tillsight.operators.ranking import global_row_number, materialize
-from tillsight.plans.screening import Screened, ts_literal
+from tillsight.plans.screening import SCREENING_CTES_SQL, Screened, ts_literal
 
 
 def reference_dates(retail: DataFrame, holdout_days: int = DEFAULTS.holdout_days) -> DataFrame:
@@ -135,3 +135,91 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
         mean_1dp("frequency").alias("avg_frequency"),
         mean_1dp("monetary").alias("avg_monetary"),
     ).orderBy(F.desc("customers"), "segment"))
+
+
+# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+
+def _bucket_sql(rank: str, k: int) -> str:
+    return (f"CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (({rank} - 1) * {k} + n - 2) // (n - 1)) END")
+
+
+_SEGMENT_CASE_SQL = "CASE " + " ".join(
+    f"WHEN r_score = {r} AND fm_score = {fm} THEN '{name.replace(chr(39), chr(39) * 2)}'"
+    for (r, fm), name in sorted(SEGMENT_RULES.items())) + " ELSE 'Unclassified' END"
+
+RFM_CTES_SQL = f"""
+{SCREENING_CTES_SQL},
+anchor AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS anchor FROM retail_lines),
+rfm_metrics AS (
+  SELECT customer_id, date_sub('day', max(invoice_ts), (SELECT anchor FROM anchor)) AS recency,
+         count(DISTINCT invoice) AS frequency, CAST(sum(line_total) AS DECIMAL(38,3)) AS monetary
+  FROM retail_lines GROUP BY customer_id),
+rfm_ranked AS (
+  SELECT *, rank() OVER (ORDER BY recency) AS recency_rank,
+         row_number() OVER (ORDER BY frequency, customer_id) AS f_rank,
+         row_number() OVER (ORDER BY monetary, customer_id) AS m_rank,
+         count(*) OVER () AS n
+  FROM rfm_metrics),
+rfm_scored AS (
+  SELECT *, CAST(6 - {_bucket_sql("recency_rank", 5)} AS INTEGER) AS r_score,
+         CAST({_bucket_sql("f_rank", 5)} AS INTEGER) AS f_score,
+         CAST({_bucket_sql("m_rank", 5)} AS INTEGER) AS m_score
+  FROM rfm_ranked),
+rfm_fm AS (
+  SELECT *, CAST(least(5, greatest(1, round_even((f_score + m_score) / 2.0, 0))) AS INTEGER) AS fm_score
+  FROM rfm_scored),
+rfm AS (SELECT *, {_SEGMENT_CASE_SQL} AS segment FROM rfm_fm)
+"""
+
+REFERENCE_DATE_SQL = f"""
+WITH {SCREENING_CTES_SQL}
+SELECT max(invoice_ts) AS latest, max(invoice_ts) + INTERVAL 1 DAY AS anchor,
+       max(invoice_ts) - INTERVAL {DEFAULTS.holdout_days} DAY AS cutoff
+FROM retail_lines
+"""
+
+RFM_METRICS_SQL = f"WITH {RFM_CTES_SQL} SELECT customer_id, recency, frequency, monetary FROM rfm"
+
+RECENCY_SCORE_SQL = f"WITH {RFM_CTES_SQL} SELECT customer_id, recency, r_score FROM rfm"
+
+ORDINAL_RANK_SQL = f"WITH {RFM_CTES_SQL} SELECT customer_id, monetary, m_rank AS monetary_rank FROM rfm"
+
+FREQUENCY_MONETARY_SCORES_SQL = f"""
+WITH {RFM_CTES_SQL}
+SELECT customer_id, frequency, monetary, f_rank, m_rank, f_score, m_score, fm_score FROM rfm
+"""
+
+RFM_SEGMENTATION_SQL = f"""
+WITH {RFM_CTES_SQL}
+SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, fm_score, segment
+FROM rfm
+"""
+
+RFM_CORRELATION_SQL = f"""
+WITH {RFM_CTES_SQL},
+pts AS (SELECT CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency,
+               CAST(monetary AS DOUBLE) AS monetary FROM rfm),
+names(x) AS (VALUES ('recency'), ('frequency'), ('monetary')),
+pairs AS (SELECT a.x AS x, b.x AS y FROM names a, names b),
+long AS (SELECT p.x, p.y,
+                CASE p.x WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS vx,
+                CASE p.y WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS vy
+         FROM pairs p, pts)
+SELECT x, y, CASE WHEN count(*) >= 2 AND var_samp(vx) > 0 AND var_samp(vy) > 0
+                  THEN CASE WHEN x = y THEN 1.0 ELSE corr(vx, vy) END END AS corr
+FROM long GROUP BY x, y
+"""
+
+SEGMENT_DISTRIBUTION_SQL = f"""
+WITH {RFM_CTES_SQL}
+SELECT segment, count(*) AS customers FROM rfm GROUP BY segment
+"""
+
+SEGMENT_PROFILE_SQL = f"""
+WITH {RFM_CTES_SQL}
+SELECT segment, count(*) AS customers,
+       CAST(round_even(avg(CAST(recency AS DECIMAL(38,6))), 1) AS DOUBLE) AS avg_recency,
+       CAST(round_even(avg(CAST(frequency AS DECIMAL(38,6))), 1) AS DOUBLE) AS avg_frequency,
+       CAST(round_even(avg(CAST(monetary AS DECIMAL(38,6))), 1) AS DOUBLE) AS avg_monetary
+FROM rfm GROUP BY segment
+"""
