@@ -284,3 +284,60 @@ def value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     base = retail_base_of(spark, data_dir)
     value = _clv_of(base).select("customer_id", "historical_clv")
     return actions.tier(value, "historical_clv", "value_tier", base.n)
+
+
+# ---------------------------------------------------------------- files
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import files
+
+    return files.csv_round_trip(retail_lines_of(spark, data_dir),
+                                output_path(spark, "csv", "retail_lines"))
+
+
+def clean_and_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import files
+
+    written = files.clean_and_screen(tables.invoice_lines(spark, data_dir),
+                                     output_path(spark, "screening"))
+    return spark.read.parquet(written["retail_lines"])
+
+
+# ---------------------------------------------------------------- exploration
+
+def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import exploration
+
+    return exploration.repurchase_gaps(retail_lines_of(spark, data_dir))
+
+
+def repurchase_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import exploration
+
+    return exploration.repurchase_gap_histogram(retail_lines_of(spark, data_dir))
+
+
+def approx_repurchase_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import exploration
+
+    return exploration.approx_repurchase_gap_percentiles(retail_lines_of(spark, data_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import exploration
+
+    return exploration.approx_distinct_customers(clean_lines_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- exports
+
+def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.sources import export_csv
+
+    return export_csv.load_export_files(tables.export_lines(spark, data_dir))
+
+
+def export_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.sources import export_csv
+
+    return export_csv.export_line_errors(tables.export_lines(spark, data_dir))

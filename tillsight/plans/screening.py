@@ -180,10 +180,11 @@ class Screened:
     number of retail customers. Only these two scalars reach the driver.
     """
 
-    clean: DataFrame
+    clean: DataFrame | None
     flags: DataFrame
     latest: dt.datetime | None
     n: int
+    retail: DataFrame | None = None
 
     @property
     def customers(self) -> DataFrame:
@@ -197,6 +198,8 @@ class Screened:
         return None if self.latest is None else self.latest - dt.timedelta(days=holdout_days)
 
     def retail_lines(self) -> DataFrame:
+        if self.retail is not None:
+            return self.retail
         excluded = self.flags.filter(~is_retail()).select("customer_id")
         return self.clean.join(excluded, "customer_id", "left_anti").select(*self.clean.columns)
 
@@ -205,9 +208,15 @@ def screen(clean: DataFrame, threshold: int = DEFAULTS.wholesale_units_per_invoi
            with_products: bool = False) -> Screened:
     """Screen once: one pass over the clean lines builds the customer table."""
     flags = materialize(customer_flags(clean, threshold, with_products))
+    return from_flags(flags, clean=clean)
+
+
+def from_flags(flags: DataFrame, clean: DataFrame | None = None,
+               retail: DataFrame | None = None) -> Screened:
+    """Screening state from a stored customer table (and stored lines)."""
     row = flags.filter(is_retail()).agg(F.max("last_ts").alias("latest"),
-                                   F.count(F.lit(1)).alias("n")).first()
-    return Screened(clean, flags, row["latest"], int(row["n"]))
+                                        F.count(F.lit(1)).alias("n")).first()
+    return Screened(clean, flags, row["latest"], int(row["n"]), retail)
 
 
 # Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
