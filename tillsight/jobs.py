@@ -341,3 +341,35 @@ def export_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.sources import export_csv
 
     return export_csv.export_line_errors(tables.export_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clusters
+
+def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import clustering
+
+    return clustering.cluster_features(rfm.rfm_metrics(retail_base_of(spark, data_dir)))
+
+
+def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import clustering
+
+    return clustering.cluster_customers(rfm_segmentation(spark, data_dir))
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import clustering
+
+    return clustering.cluster_profile(cluster_customers(spark, data_dir))
+
+
+def cluster_segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import clustering
+
+    return clustering.cluster_segment_crosstab(cluster_customers(spark, data_dir))
+
+
+def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import clustering
+
+    return clustering.choose_k(rfm.rfm_metrics(retail_base_of(spark, data_dir)))
