@@ -373,3 +373,17 @@ def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans import clustering
 
     return clustering.choose_k(rfm.rfm_metrics(retail_base_of(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- whole chain
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage from raw lines to the action table, resuming after a stop."""
+    from tillsight.plans.refresh import Refresh
+    from tillsight.sources import storage
+
+    inputs = [tables.table_path(data_dir, "invoice_lines"),
+              tables.table_path(data_dir, "action_rules")]
+    run_dir = output_path(spark, "refresh", storage.fingerprint(spark, inputs))
+    return Refresh(spark, tables.invoice_lines(spark, data_dir),
+                   tables.action_rules(spark, data_dir), run_dir).run()

@@ -141,3 +141,41 @@ def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(current)
+
+
+def rename_into_place(spark: SparkSession, staging: str, path: str) -> bool:
+    """Move a completed staging folder to its final path."""
+    return _rename(spark, staging, path)
+
+
+def write_stage(spark: SparkSession, path: str, tables: dict[str, DataFrame],
+                texts: dict[str, str] | None = None, fmt: str = "parquet") -> str:
+    """Write all outputs of a pipeline stage so that the stage folder appears
+    only when every output is complete. An existing stage folder is kept."""
+    if exists(spark, path):
+        return path
+    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").format(fmt).save(f"{staging}/{name}")
+    for name, text in (texts or {}).items():
+        _create_file(spark, f"{staging}/{name}", text)
+    if not _rename(spark, staging, path) and not exists(spark, path):
+        raise OSError(f"could not move {staging} to {path}")
+    return path
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short tag of the inputs' file names, sizes and modification times."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:absent")
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
