@@ -28,8 +28,10 @@ def retail_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.retail_transactions(clean_lines_of(spark, data_dir))
 
 
-def retail_base_of(spark: SparkSession, data_dir: str, with_products: bool = False):
-    return screening.screen(clean_lines_of(spark, data_dir), with_products=with_products)
+def retail_base_of(spark: SparkSession, data_dir: str, with_products: bool = False,
+                   keep_lines: bool = False):
+    return screening.screen(clean_lines_of(spark, data_dir), with_products=with_products,
+                            keep_lines=keep_lines)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -145,7 +147,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir)
+    base = retail_base_of(spark, data_dir, keep_lines=True)
     return reports.segment_monthly_revenue(base.retail_lines(), rfm.rfm_segmentation(base))
 
 
@@ -200,11 +202,11 @@ def inactivity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_dataset(retail_base_of(spark, data_dir))
+    return churn.churn_dataset(retail_base_of(spark, data_dir, keep_lines=True))
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir)
+    base = retail_base_of(spark, data_dir, keep_lines=True)
     return churn.churn_rate(churn.inactivity_labels(base), churn.churn_dataset(base))
 
 
@@ -249,7 +251,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir, with_products=True)
+    base = retail_base_of(spark, data_dir, with_products=True, keep_lines=True)
     return models.score_customers(churn.churn_dataset(base), churn.current_features(base))
 
 
@@ -258,7 +260,7 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _action_table(spark: SparkSession, data_dir: str, cfg=DEFAULTS) -> DataFrame:
     from tillsight.operators.ranking import materialize
 
-    base = retail_base_of(spark, data_dir, with_products=True)
+    base = retail_base_of(spark, data_dir, with_products=True, keep_lines=True)
     value = _clv_of(base)
     scores = models.score_customers(churn.churn_dataset(base), churn.current_features(base), cfg)
     scored = value.join(scores, "customer_id", "left")

@@ -43,10 +43,11 @@ def features_from_activity(activity: DataFrame, as_of: dt.datetime) -> DataFrame
 def asof_features(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Features from lines with invoice_ts <= as_of only.
 
-    The time filter is a literal, so it reaches the Parquet scan (and prunes
-    date partitions); nothing after as_of can change the result.
+    The time filter is a literal, so it is pushed towards the scan; nothing
+    after as_of can change the result. The filtered lines feed two
+    aggregates (invoices and products), so they are checkpointed once.
     """
-    before = lines.filter(F.col("invoice_ts") <= ts_literal(as_of))
+    before = materialize(lines.filter(F.col("invoice_ts") <= ts_literal(as_of)))
     return features_from_activity(customer_activity(before, with_products=True), as_of)
 
 

@@ -18,10 +18,14 @@ AUDIT_STEPS = ("raw", "missing_customer", "duplicate", "nonpositive_price", "non
 
 
 def keeps_line(codes=NON_PRODUCT_CODES):
-    """Row-level rules of cleaning (everything but the de-duplication)."""
+    """Row-level rules of cleaning (everything but the de-duplication).
+
+    Written in forms the Parquet reader accepts as pushed filters: a null
+    price fails ``price > 0`` in a filter, and a null stock code is kept.
+    """
     return (F.col("customer_id").isNotNull()
-            & F.coalesce(F.col("price") > 0, F.lit(False))
-            & ~is_non_product("stock_code", codes))
+            & (F.col("price") > 0)
+            & (F.col("stock_code").isNull() | ~F.col("stock_code").isin(list(codes))))
 
 
 def with_line_measures(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from tillsight.plans.screening import SCREENING_CTES_SQL
 
 def repurchase_gap_values(lines: DataFrame) -> DataFrame:
     """One row per gap: customer_id, invoice (the later one) and gap_days."""
-    invoices = lines.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("at"))
+    invoices = materialize(
+        lines.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("at")))
     numbered = global_row_number(invoices, ["customer_id", "at", "invoice"], "__rn")
     previous = numbered.select(F.col("customer_id").alias("__pc"), F.col("at").alias("__pat"),
                                (F.col("__rn") + 1).alias("__rn"))

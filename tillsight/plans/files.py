@@ -55,10 +55,10 @@ def clean_and_screen(raw: DataFrame, out: str) -> dict[str, str]:
     after it is complete, so a rerun replaces every output as a whole.
     """
     clean = cleaning.clean_transactions(raw)
-    base = screening.screen(clean)
+    base = screening.screen(clean, keep_lines=True)
     version = storage.new_version_name()
     retail = base.retail_lines()
-    bulk = clean.join(base.flags.filter("is_wholesale").select("customer_id"),
+    bulk = base.clean.join(base.flags.filter("is_wholesale").select("customer_id"),
                       "customer_id", "left_semi")
     outputs = {
         "retail_lines": retail,

@@ -53,8 +53,9 @@ class Refresh:
 
     def clean_and_screen(self) -> None:
         clean = cleaning.clean_transactions(self.raw)
-        base = screening.screen(clean, self.cfg.wholesale_units_per_invoice, with_products=True)
-        bulk = clean.join(base.flags.filter("is_wholesale").select("customer_id"),
+        base = screening.screen(clean, self.cfg.wholesale_units_per_invoice, with_products=True,
+                                keep_lines=True)
+        bulk = base.clean.join(base.flags.filter("is_wholesale").select("customer_id"),
                           "customer_id", "left_semi")
         storage.write_stage(self.spark, self.path("clean_and_screen"), {
             "retail_lines": base.retail_lines(),

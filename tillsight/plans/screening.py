@@ -122,7 +122,8 @@ def basket_size_percentiles(clean: DataFrame,
     """Median and 99th percentile of net units per invoice over clean customers."""
     from tillsight.operators.percentiles import exact_percentiles
 
-    values = customer_flags(clean, threshold).select("customer_id", "units_per_invoice")
+    values = materialize(customer_flags(clean, threshold).select("customer_id",
+                                                                 "units_per_invoice"))
     pct = exact_percentiles(values, "units_per_invoice", ["customer_id"], [0.5, 0.99])
     return pct.select(F.col("count").alias("customers"),
                       F.col("p0").alias("p50"), F.col("p1").alias("p99"))
@@ -205,8 +206,15 @@ class Screened:
 
 
 def screen(clean: DataFrame, threshold: int = DEFAULTS.wholesale_units_per_invoice,
-           with_products: bool = False) -> Screened:
-    """Screen once: one pass over the clean lines builds the customer table."""
+           with_products: bool = False, keep_lines: bool = False) -> Screened:
+    """Screen once: one pass over the clean lines builds the customer table.
+
+    With keep_lines the clean lines are checkpointed first, so jobs that go
+    back to the retail lines (several times) read them instead of running
+    the de-duplication shuffle again.
+    """
+    if keep_lines:
+        clean = materialize(clean)
     flags = materialize(customer_flags(clean, threshold, with_products))
     return from_flags(flags, clean=clean)
 

@@ -80,12 +80,18 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("valid", F.coalesce(F.col("__ok"), F.lit(False))).drop("__ok")
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no): stored copies of a line are identical."""
+    return lines.dropDuplicates(["file_name", "line_no"])
+
+
 def load_export_files(lines: DataFrame) -> DataFrame:
-    """Typed invoice lines from the valid export lines, repeats kept."""
-    return parse_export_lines(lines).filter("valid").select(*TYPED_COLUMNS)
+    """Typed invoice lines from the valid export lines; repeated lines of a
+    file (a row exported twice) are kept, each under its own line number."""
+    return parse_export_lines(distinct_lines(lines)).filter("valid").select(*TYPED_COLUMNS)
 
 
 def export_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: every non-header line that fails validation, as stored."""
-    return parse_export_lines(lines).filter(~F.col("valid")).select(
+    return parse_export_lines(distinct_lines(lines)).filter(~F.col("valid")).select(
         "file_name", "line_no", "line")
