@@ -1,4 +1,4 @@
-"""Cleaning and screening jobs against their reference SQL at sf0.01."""
+"""Cleaning and screening jobs against SQL statements of their expected results at sf0.01."""
 
 from __future__ import annotations
 
@@ -27,5 +27,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)

@@ -9,7 +9,7 @@ from tillsight import jobs
 from tillsight.plans import clustering
 
 
-def test_cluster_features_match_reference_sql(spark, sf001):
+def test_cluster_features_match_expected_sql(spark, sf001):
     assert_same_rows(jobs.cluster_features(spark, sf001), clustering.CLUSTER_FEATURES_SQL, sf001)
 
 

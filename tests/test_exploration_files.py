@@ -18,7 +18,7 @@ from tillsight.plans import cleaning, exploration, screening
     (jobs.repurchase_gaps, exploration.REPURCHASE_GAPS_SQL),
     (jobs.repurchase_gap_histogram, exploration.REPURCHASE_GAP_HISTOGRAM_SQL),
 ], ids=["repurchase_gaps", "repurchase_gap_histogram"])
-def test_gaps_match_reference_sql(spark, sf001, job, sql):
+def test_gaps_match_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
@@ -79,7 +79,7 @@ def test_clean_and_screen_rerun_replaces_outputs(spark, sf001):
 
 
 def _python_parse(line: str):
-    """Brute-force reference: Python's csv module plus the validation rules."""
+    """Brute-force check: Python's csv module plus the validation rules."""
     fields = next(csv.reader([line])) if line else [""]
     if len(fields) != 8 or fields[0] == "" or not re.fullmatch(r"-?\d+", fields[3]):
         return None

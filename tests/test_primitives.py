@@ -1,4 +1,4 @@
-"""The distributed rank and percentile operators against plain references,
+"""The distributed rank and percentile operators against plain single-task computations,
 on data where one value holds a third of all rows."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""RFM, value, churn-feature and report jobs against their reference SQL."""
+"""RFM, value, churn-feature and report jobs against SQL statements of their expected results."""
 
 from __future__ import annotations
 
@@ -36,5 +36,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)

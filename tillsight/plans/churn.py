@@ -98,7 +98,7 @@ def feature_summary(dataset: DataFrame) -> DataFrame:
                       F.col("p2").alias("p75"), "max")
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 def _features_sql(lines: str, moment: str) -> str:
     return f"""

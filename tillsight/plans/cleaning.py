@@ -124,7 +124,7 @@ def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-# Reference SQL (DuckDB dialect) over the raw table ``invoice_lines``: an
+# The expected results as SQL (DuckDB dialect) over the raw table ``invoice_lines``: an
 # independent statement of what the functions above return, used by tests.
 
 FEE_CODES_SQL = ", ".join(f"'{c}'" for c in NON_PRODUCT_CODES)

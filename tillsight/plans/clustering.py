@@ -228,7 +228,7 @@ def choose_k(metrics: DataFrame, ks=range(2, 9), starts: int = DEFAULTS.cluster_
     return metrics.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 CLUSTER_FEATURES_SQL = f"""
 WITH {RFM_CTES_SQL},

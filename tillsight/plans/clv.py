@@ -69,7 +69,7 @@ def exact_clv_percentiles(clv: DataFrame, ps: list[float]) -> DataFrame:
     return exact_percentiles(clv, "historical_clv", ["customer_id"], ps)
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 CLV_CTES_SQL = f"""
 {RFM_CTES_SQL},

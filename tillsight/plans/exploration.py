@@ -115,7 +115,7 @@ def approx_distinct_customers(lines: DataFrame, rsd: float = 0.005,
             .orderBy("month_end"))
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 _GAPS_SQL = f"""
 {SCREENING_CTES_SQL},

@@ -112,7 +112,7 @@ def segment_monthly_revenue(lines: DataFrame, rfm: DataFrame) -> DataFrame:
             .orderBy("month_end", "segment"))
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 _MONTHS_SQL = """
 months AS (

@@ -137,7 +137,7 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
     ).orderBy(F.desc("customers"), "segment"))
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 def _bucket_sql(rank: str, k: int) -> str:
     return (f"CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (({rank} - 1) * {k} + n - 2) // (n - 1)) END")

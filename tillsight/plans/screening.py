@@ -227,7 +227,7 @@ def from_flags(flags: DataFrame, clean: DataFrame | None = None,
     return Screened(clean, flags, row["latest"], int(row["n"]), retail)
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 SCREENING_CTES_SQL = f"""
 clean_lines AS ({CLEAN_TRANSACTIONS_SQL}),

@@ -129,7 +129,7 @@ def ingest_exports(export_lines: DataFrame, typed_out: str, quarantine_out: str,
     return export_lines.sparkSession.read.parquet(typed_out)
 
 
-# Reference SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 CLEAN_MONTHLY_REVENUE_SQL = f"""
 WITH c AS ({CLEAN_TRANSACTIONS_SQL})
