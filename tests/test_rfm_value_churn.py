@@ -18,6 +18,8 @@ CASES = [
     (jobs.rfm_correlation, rfm.RFM_CORRELATION_SQL),
     (jobs.segment_distribution, rfm.SEGMENT_DISTRIBUTION_SQL),
     (jobs.segment_profile, rfm.SEGMENT_PROFILE_SQL),
+    (jobs.customer_ids, rfm.CUSTOMER_IDS_SQL),
+    (jobs.segment_transitions, rfm.SEGMENT_TRANSITIONS_SQL),
     (jobs.estimate_clv, clv.ESTIMATE_CLV_SQL),
     (jobs.clv_coverage, clv.CLV_COVERAGE_SQL),
     (jobs.clv_distribution, clv.CLV_DISTRIBUTION_SQL),

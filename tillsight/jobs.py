@@ -389,3 +389,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = output_path(spark, "refresh", storage.fingerprint(spark, inputs))
     return Refresh(spark, tables.invoice_lines(spark, data_dir),
                    tables.action_rules(spark, data_dir), run_dir).run()
+
+
+# ---------------------------------------------------------------- segment reports
+
+def customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.customer_ids(retail_base_of(spark, data_dir))
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment at the churn cutoff against the segment now, per customer pair count."""
+    base = retail_base_of(spark, data_dir, keep_lines=True)
+    cutoff = base.cutoff() or dt.datetime(1970, 1, 1)
+    then = rfm.segments_as_of(base.retail_lines(), cutoff)
+    return rfm.segment_transitions(then, rfm.rfm_segmentation(base))

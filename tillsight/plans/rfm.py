@@ -223,3 +223,57 @@ SELECT segment, count(*) AS customers,
        CAST(round_even(avg(CAST(monetary AS DECIMAL(38,6))), 1) AS DOUBLE) AS avg_monetary
 FROM rfm GROUP BY segment
 """
+
+
+def customer_ids(base: Screened) -> DataFrame:
+    """Sorted ids of the retail customers, for pickers and look-up forms."""
+    return base.customers.select("customer_id").orderBy("customer_id")
+
+
+def segments_as_of(lines: DataFrame, as_of: dt.datetime, rules=SEGMENT_RULES) -> DataFrame:
+    """RFM segments computed from lines up to as_of only, with the anchor one
+    day after as_of: the segment each customer had at that moment."""
+    from tillsight.operators.activity import customer_activity
+
+    before = lines.filter(F.col("invoice_ts") <= ts_literal(as_of))
+    customers = materialize(customer_activity(before))
+    n = customers.count()
+    anchor = as_of + dt.timedelta(days=1)
+    metrics = customers.select(
+        "customer_id", whole_days("last_ts", ts_literal(anchor)).alias("recency"),
+        F.col("invoices").alias("frequency"), F.col("net_spend").alias("monetary"))
+    return rfm_scores(metrics, n, rules).select("customer_id", "segment")
+
+
+def segment_transitions(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers per (segment then, segment now), for customers in both."""
+    return (then.withColumnRenamed("segment", "from_segment")
+            .join(now.withColumnRenamed("segment", "to_segment"), "customer_id")
+            .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+            .orderBy("from_segment", "to_segment"))
+
+
+CUSTOMER_IDS_SQL = f"WITH {RFM_CTES_SQL} SELECT customer_id FROM rfm ORDER BY customer_id"
+
+SEGMENT_TRANSITIONS_SQL = f"""
+WITH {RFM_CTES_SQL},
+cut AS (SELECT max(invoice_ts) - INTERVAL {DEFAULTS.holdout_days} DAY AS cutoff FROM retail_lines),
+pre AS (SELECT * FROM retail_lines WHERE invoice_ts <= (SELECT cutoff FROM cut)),
+m0 AS (SELECT customer_id,
+              date_sub('day', max(invoice_ts), (SELECT cutoff FROM cut) + INTERVAL 1 DAY) AS recency,
+              count(DISTINCT invoice) AS frequency, sum(line_total) AS monetary
+       FROM pre GROUP BY customer_id),
+r0 AS (SELECT *, rank() OVER (ORDER BY recency) AS recency_rank,
+              row_number() OVER (ORDER BY frequency, customer_id) AS f_rank,
+              row_number() OVER (ORDER BY monetary, customer_id) AS m_rank,
+              count(*) OVER () AS n FROM m0),
+s0 AS (SELECT customer_id, CAST(6 - {_bucket_sql("recency_rank", 5)} AS INTEGER) AS r_score,
+              CAST({_bucket_sql("f_rank", 5)} AS INTEGER) AS f_score,
+              CAST({_bucket_sql("m_rank", 5)} AS INTEGER) AS m_score FROM r0),
+f0 AS (SELECT *, CAST(least(5, greatest(1, round_even((f_score + m_score) / 2.0, 0))) AS INTEGER)
+                   AS fm_score FROM s0),
+then_seg AS (SELECT customer_id, {_SEGMENT_CASE_SQL} AS segment FROM f0)
+SELECT t.segment AS from_segment, n.segment AS to_segment, count(*) AS customers
+FROM then_seg t JOIN rfm n USING (customer_id)
+GROUP BY 1, 2
+"""
