@@ -403,3 +403,7 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = base.cutoff() or dt.datetime(1970, 1, 1)
     then = rfm.segments_as_of(base.retail_lines(), cutoff)
     return rfm.segment_transitions(then, rfm.rfm_segmentation(base))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention(retail_lines_of(spark, data_dir))

@@ -23,10 +23,15 @@ _LOCAL = "__local"
 _OFFSET = "__offset"
 
 
+ROWS_PER_RANK_PARTITION = 1_000_000
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Range partitions sized to the data: about a million rows each."""
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = df.count()
+    return max(1, -(-n // ROWS_PER_RANK_PARTITION))
 
 
 def materialize(df: DataFrame) -> DataFrame:

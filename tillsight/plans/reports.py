@@ -112,6 +112,36 @@ def segment_monthly_revenue(lines: DataFrame, rfm: DataFrame) -> DataFrame:
             .orderBy("month_end", "segment"))
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's customers active in each later month.
+
+    Lines are reduced to distinct (customer, month) pairs first, so the joins
+    move customer-months, not lines. The grid of (cohort, months since) is
+    bounded by the number of months squared.
+    """
+    active = lines.groupBy("customer_id", month_end("invoice_ts").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("__lines"))
+    first = active.groupBy("customer_id").agg(F.min("month_end").alias("cohort_month"))
+    offsets = active.join(first, "customer_id").select(
+        "cohort_month", F.months_between("month_end", "cohort_month").cast("int")
+        .alias("months_since"))
+    counts = offsets.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    last = active.agg(F.max("month_end").alias("__last"))
+    grid = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_customers", F.explode(F.sequence(
+            F.lit(0), F.months_between("__last", "cohort_month").cast("int")))
+        .alias("months_since"))
+    return (grid.join(counts, ["cohort_month", "months_since"], "left")
+            .select("cohort_month", "months_since", "cohort_customers",
+                    F.coalesce(F.col("active_customers"), F.lit(0)).cast("long")
+                    .alias("active_customers"),
+                    (F.coalesce(F.col("active_customers"), F.lit(0)).cast("double")
+                     / F.col("cohort_customers").cast("double")).alias("retention_rate"))
+            .orderBy("cohort_month", "months_since"))
+
+
 # The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 _MONTHS_SQL = """
@@ -145,3 +175,21 @@ per AS (SELECT last_day(l.invoice_ts) AS month_end, r.segment, sum(l.line_total)
 SELECT m.month_end, s.segment, CAST(coalesce(p.revenue, 0) AS DECIMAL(38,3)) AS revenue
 FROM months m CROSS JOIN segs s LEFT JOIN per p ON p.month_end = m.month_end AND p.segment = s.segment
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH {SCREENING_CTES_SQL},
+act AS (SELECT DISTINCT customer_id, last_day(invoice_ts) AS month_end FROM retail_lines),
+firsts AS (SELECT customer_id, min(month_end) AS cohort_month FROM act GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY 1),
+last_m AS (SELECT max(month_end) AS m FROM act),
+grid AS (SELECT s.cohort_month, s.cohort_customers, CAST(g.k AS INTEGER) AS months_since
+         FROM sizes s, last_m,
+              range(0, date_diff('month', s.cohort_month, last_m.m) + 1) AS g(k)),
+counts AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month_end) AS INTEGER)
+                    AS months_since, count(*) AS active_customers
+           FROM act a JOIN firsts f USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort_month, g.months_since, g.cohort_customers,
+       coalesce(c.active_customers, 0) AS active_customers,
+       coalesce(c.active_customers, 0) / g.cohort_customers AS retention_rate
+FROM grid g LEFT JOIN counts c USING (cohort_month, months_since)
+"""
