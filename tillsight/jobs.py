@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from tillsight.config import DEFAULTS
 from tillsight.plans import actions, churn, cleaning, clv, models, reports, rfm, screening
 from tillsight.session import output_path
 from tillsight.sources import tables
@@ -20,6 +19,28 @@ from tillsight.sources import tables
 
 # ---------------------------------------------------------------- inputs
 
+def stages_of(spark: SparkSession, data_dir: str):
+    """The stored pipeline stages for the tables in data_dir.
+
+    Stage tables live in a run folder named after a fingerprint of the input
+    files, so jobs on the same inputs share them and changed inputs start a
+    new run.
+    """
+    from tillsight.plans.refresh import Refresh
+    from tillsight.sources import storage
+
+    inputs = [tables.table_path(data_dir, "invoice_lines"),
+              tables.table_path(data_dir, "action_rules")]
+    run_dir = output_path(spark, "refresh", storage.fingerprint(spark, inputs))
+    return Refresh(spark, tables.invoice_lines(spark, data_dir),
+                   tables.action_rules(spark, data_dir), run_dir)
+
+
+def stage_table(spark: SparkSession, data_dir: str, stage: str, output: str) -> DataFrame:
+    """One stored table of a pipeline stage, building the stage if needed."""
+    return stages_of(spark, data_dir).ensure(stage).read(stage, output)
+
+
 def clean_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(tables.invoice_lines(spark, data_dir))
 
@@ -125,7 +146,9 @@ def frequency_monetary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_segmentation(retail_base_of(spark, data_dir))
+    """The stored RFM customer table (with its correlation matrix and segment
+    distribution written beside it)."""
+    return stage_table(spark, data_dir, "rfm_segmentation", "rfm")
 
 
 def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,23 +170,16 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir, keep_lines=True)
-    return reports.segment_monthly_revenue(base.retail_lines(), rfm.rfm_segmentation(base))
+    return reports.segment_monthly_revenue(
+        stage_table(spark, data_dir, "clean_and_screen", "retail_lines"),
+        rfm_segmentation(spark, data_dir))
 
 
 def dashboard_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue CSV and summary JSON, written; returns monthly revenue."""
-    from tillsight.operators.ranking import materialize
-    from tillsight.sources import storage
-
-    retail = materialize(retail_lines_of(spark, data_dir))
-    monthly = reports.monthly_revenue(retail)
-    written = storage.publish(monthly.coalesce(1), output_path(spark, "dashboard", "monthly_revenue"),
-                              "csv", header="true")
-    reports.write_summary_json(spark, reports.dataset_summary(retail),
-                               output_path(spark, "dashboard", "summary"))
+    """Monthly revenue CSV and summary JSON, stored; returns monthly revenue."""
+    stages = stages_of(spark, data_dir).ensure("dashboard_artifacts")
     return spark.read.schema("month_end DATE, revenue DECIMAL(38,3)").option(
-        "header", "true").csv(written)
+        "header", "true").csv(stages.path("dashboard_artifacts", "monthly_revenue"))
 
 
 def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +191,9 @@ def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- value
 
-def _clv_of(base):
-    return clv.estimate_clv(rfm.rfm_segmentation(base), base)
-
-
 def estimate_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clv_of(retail_base_of(spark, data_dir))
+    """The stored customer value table (coverage and distribution beside it)."""
+    return stage_table(spark, data_dir, "estimate_clv", "clv")
 
 
 def clv_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,16 +211,18 @@ def approx_clv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- churn
 
 def inactivity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.inactivity_labels(retail_base_of(spark, data_dir))
+    """The stored inactivity labels (population summary beside them)."""
+    return stage_table(spark, data_dir, "inactivity_labels", "labels")
 
 
 def build_churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_dataset(retail_base_of(spark, data_dir, keep_lines=True))
+    """The stored churn training set (feature summary and class balance beside it)."""
+    return stage_table(spark, data_dir, "build_churn_dataset", "dataset")
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir, keep_lines=True)
-    return churn.churn_rate(churn.inactivity_labels(base), churn.churn_dataset(base))
+    return churn.churn_rate(inactivity_labels(spark, data_dir),
+                            build_churn_dataset(spark, data_dir))
 
 
 def asof_features(spark: SparkSession, data_dir: str,
@@ -233,59 +248,54 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.logistic_churn(models.split_dataset(build_churn_dataset(spark, data_dir)))
+    """Test-part predictions of the logistic baseline of the evaluation stage."""
+    return stage_table(spark, data_dir, "evaluate_churn_models", "logistic_predictions")
 
 
 def boosted_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.boosted_churn(models.split_dataset(build_churn_dataset(spark, data_dir)))
+    """Test-part predictions of the boosted trees of the evaluation stage."""
+    return stage_table(spark, data_dir, "evaluate_churn_models", "boosted_predictions")
 
 
 def evaluate_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.evaluate_churn_models(build_churn_dataset(spark, data_dir)).metrics
+    """Stored test metrics of both models (split balance, confusion matrices
+    and boosted-tree importances beside them)."""
+    return stage_table(spark, data_dir, "evaluate_churn_models", "metrics")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = models.split_dataset(build_churn_dataset(spark, data_dir))
-    model = models.fit_boosted(split.filter("split = 'train'"))
-    return models.feature_importance(model)
+    """Importances of the boosted model fitted in the evaluation stage."""
+    from pyspark.sql import functions as F
+
+    return stage_table(spark, data_dir, "evaluate_churn_models", "feature_importance").orderBy(
+        F.desc("importance"), "feature")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir, with_products=True, keep_lines=True)
-    return models.score_customers(churn.churn_dataset(base), churn.current_features(base))
+    """Current churn probability of every retail customer, as scored by the
+    action-table stage (boosted model refitted on the whole churn dataset)."""
+    return build_action_table(spark, data_dir).select("customer_id", "churn_probability")
 
 
 # ---------------------------------------------------------------- action table
 
-def _action_table(spark: SparkSession, data_dir: str, cfg=DEFAULTS) -> DataFrame:
-    from tillsight.operators.ranking import materialize
-
-    base = retail_base_of(spark, data_dir, with_products=True, keep_lines=True)
-    value = _clv_of(base)
-    scores = models.score_customers(churn.churn_dataset(base), churn.current_features(base), cfg)
-    scored = value.join(scores, "customer_id", "left")
-    tiered = actions.attach_tiers(scored, base.n)
-    table = actions.attach_action(tiered, tables.action_rules(spark, data_dir))
-    return materialize(table.select(*clv.CLV_COLUMNS, *actions.ACTION_COLUMNS))
-
-
 def build_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _action_table(spark, data_dir)
+    """The stored final customer table (risk by value counts beside it)."""
+    return stage_table(spark, data_dir, "build_action_table", "action_table")
 
 
 def customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.customer_preview(_action_table(spark, data_dir))
+    return actions.customer_preview(build_action_table(spark, data_dir))
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.customer_lookup(tables.lookup_requests(spark, data_dir),
-                                   _action_table(spark, data_dir))
+                                   build_action_table(spark, data_dir))
 
 
 def value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = retail_base_of(spark, data_dir)
-    value = _clv_of(base).select("customer_id", "historical_clv")
-    return actions.tier(value, "historical_clv", "value_tier", base.n)
+    value = estimate_clv(spark, data_dir).select("customer_id", "historical_clv")
+    return actions.tier(value, "historical_clv", "value_tier", value.count())
 
 
 # ---------------------------------------------------------------- files
@@ -298,11 +308,9 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillsight.plans import files
-
-    written = files.clean_and_screen(tables.invoice_lines(spark, data_dir),
-                                     output_path(spark, "screening"))
-    return spark.read.parquet(written["retail_lines"])
+    """Stored retail lines (wholesale lines, return rates, the screening table
+    and the cleaning audit are written beside them)."""
+    return stage_table(spark, data_dir, "clean_and_screen", "retail_lines")
 
 
 # ---------------------------------------------------------------- exploration
@@ -354,9 +362,8 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillsight.plans import clustering
-
-    return clustering.cluster_customers(rfm_segmentation(spark, data_dir))
+    """The stored clustered customer table (profile and crosstab beside it)."""
+    return stage_table(spark, data_dir, "cluster_customers", "clusters")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,14 +388,7 @@ def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw lines to the action table, resuming after a stop."""
-    from tillsight.plans.refresh import Refresh
-    from tillsight.sources import storage
-
-    inputs = [tables.table_path(data_dir, "invoice_lines"),
-              tables.table_path(data_dir, "action_rules")]
-    run_dir = output_path(spark, "refresh", storage.fingerprint(spark, inputs))
-    return Refresh(spark, tables.invoice_lines(spark, data_dir),
-                   tables.action_rules(spark, data_dir), run_dir).run()
+    return stages_of(spark, data_dir).run()
 
 
 # ---------------------------------------------------------------- segment reports
@@ -399,10 +399,10 @@ def customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment at the churn cutoff against the segment now, per customer pair count."""
-    base = retail_base_of(spark, data_dir, keep_lines=True)
+    base = stages_of(spark, data_dir).screened()
     cutoff = base.cutoff() or dt.datetime(1970, 1, 1)
     then = rfm.segments_as_of(base.retail_lines(), cutoff)
-    return rfm.segment_transitions(then, rfm.rfm_segmentation(base))
+    return rfm.segment_transitions(then, rfm_segmentation(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

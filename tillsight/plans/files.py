@@ -1,4 +1,4 @@
-"""File outputs of the cleaning stage: CSV round trip and the cleaned tables.
+"""CSV files of invoice lines: writing with a header and reading back typed.
 
 CSV is written with a header, comma separator and double quotes doubled
 inside quoted fields; blanks around values are kept (Spark trims them on
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.plans import cleaning, screening
 from tillsight.sources import storage
 from tillsight.sources.tables import CLEAN_LINE_SCHEMA
 
@@ -45,28 +44,3 @@ def read_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
 def csv_round_trip(retail: DataFrame, path: str) -> DataFrame:
     spark = retail.sparkSession
     return read_lines_csv(spark, write_lines_csv(retail, path))
-
-
-def clean_and_screen(raw: DataFrame, out: str) -> dict[str, str]:
-    """Clean, screen and write retail lines, wholesale lines, per-customer
-    return rates, the screening table and the cleaning audit under out.
-
-    All outputs of a run share one version name, and each is committed only
-    after it is complete, so a rerun replaces every output as a whole.
-    """
-    clean = cleaning.clean_transactions(raw)
-    base = screening.screen(clean, keep_lines=True)
-    version = storage.new_version_name()
-    retail = base.retail_lines()
-    bulk = base.clean.join(base.flags.filter("is_wholesale").select("customer_id"),
-                      "customer_id", "left_semi")
-    outputs = {
-        "retail_lines": retail,
-        "wholesale_lines": bulk,
-        "return_rate": base.flags.select("customer_id", "invoices", "cancelled_invoices",
-                                         "return_rate"),
-        "customer_screening": base.flags,
-        "cleaning_audit": cleaning.cleaning_audit(raw),
-    }
-    return {name: storage.publish(df, f"{out}/{name}", version=version)
-            for name, df in outputs.items()}

@@ -7,7 +7,9 @@ build_churn_dataset, evaluate_churn_models, estimate_clv, build_action_table,
 dashboard_artifacts. A stage's folder appears only once all its outputs are
 complete (see ``storage.write_stage``), so after a stop a rerun skips the
 stages already done and resumes with the first missing one. Stage folders
-live under one run folder, named after a fingerprint of the inputs.
+live under one run folder, named after a fingerprint of the inputs, so any
+job that needs a stage's table (``ensure``) builds only that stage and the
+stages it reads, and reuses them when they are already stored.
 """
 
 from __future__ import annotations
@@ -25,6 +27,19 @@ STAGES = ("clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivi
           "build_churn_dataset", "evaluate_churn_models", "estimate_clv", "build_action_table",
           "dashboard_artifacts")
 
+# The stages whose outputs each stage reads.
+DEPENDS = {
+    "clean_and_screen": (),
+    "rfm_segmentation": ("clean_and_screen",),
+    "cluster_customers": ("rfm_segmentation",),
+    "inactivity_labels": ("clean_and_screen",),
+    "build_churn_dataset": ("clean_and_screen",),
+    "evaluate_churn_models": ("build_churn_dataset",),
+    "estimate_clv": ("clean_and_screen", "rfm_segmentation"),
+    "build_action_table": ("clean_and_screen", "estimate_clv", "build_churn_dataset"),
+    "dashboard_artifacts": ("clean_and_screen",),
+}
+
 
 class Refresh:
     def __init__(self, spark: SparkSession, raw: DataFrame, rules: DataFrame, run_dir: str,
@@ -45,6 +60,11 @@ class Refresh:
     def done(self, stage: str) -> bool:
         return storage.exists(self.spark, self.path(stage))
 
+    def screened(self) -> screening.Screened:
+        """Screening state read back from the clean_and_screen stage."""
+        self.ensure("clean_and_screen")
+        return self._screened()
+
     def _screened(self) -> screening.Screened:
         return screening.from_flags(self.read("clean_and_screen", "customer_screening"),
                                     retail=self.read("clean_and_screen", "retail_lines"))
@@ -114,6 +134,8 @@ class Refresh:
 
         storage.write_stage(self.spark, self.path("evaluate_churn_models"), {
             "metrics": ev.metrics,
+            "logistic_predictions": ev.logistic,
+            "boosted_predictions": ev.boosted,
             "split_balance": models.split_balance(ev.split),
             "confusion_matrix": cm(ev.logistic, "logistic").unionByName(
                 cm(ev.boosted, "boosted")),
@@ -163,8 +185,15 @@ class Refresh:
 
     # ------------------------------------------------------------ driver
 
+    def ensure(self, stage: str) -> "Refresh":
+        """Build a stage, and the stages it reads, unless already stored."""
+        for dep in DEPENDS[stage]:
+            self.ensure(dep)
+        if not self.done(stage):
+            getattr(self, stage)()
+        return self
+
     def run(self) -> DataFrame:
         for stage in STAGES:
-            if not self.done(stage):
-                getattr(self, stage)()
+            self.ensure(stage)
         return self.read("build_action_table", "action_table")
