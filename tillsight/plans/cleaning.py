@@ -76,16 +76,16 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
-    """Rows removed by each rule in order, and rows, customers, invoices left.
-
-    Raw rows are grouped once by all eight columns; each distinct row is
-    tagged with the first rule that removes it (1 missing customer, 3 price,
-    4 fee code, 5 kept). A customer or invoice is still present after step s
-    when one of its rows survives past s, i.e. its largest tag exceeds s.
-    All three aggregates read the same grouped exchange.
+def line_groups(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
+    """Distinct raw rows with their number of copies and the first cleaning
+    rule that removes them: 1 missing customer, 3 price, 4 fee code, 5 kept.
+
+    One shuffle, with map-side partial counts (a row repeated many times is
+    collapsed before it moves). Both the clean lines and the audit can be
+    read off this table, so a pipeline that needs both shuffles the raw
+    lines once.
     """
-    groups = (
+    return (
         raw.select(*INVOICE_LINE_COLUMNS)
         .groupBy(*INVOICE_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("fails_at",
@@ -94,6 +94,19 @@ def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
                     .when(is_non_product("stock_code", codes), 4)
                     .otherwise(5))
     )
+
+
+def clean_from_groups(groups: DataFrame) -> DataFrame:
+    """Clean lines from ``line_groups``: the distinct rows no rule removes."""
+    return with_line_measures(groups.filter(F.col("fails_at") == 5))
+
+
+def audit_from_groups(groups: DataFrame) -> DataFrame:
+    """Rows removed by each rule in order, and rows, customers, invoices left.
+
+    A customer or invoice is still present after step s when one of its
+    distinct rows survives past s, i.e. its largest tag exceeds s.
+    """
     copies = F.col("copies")
     fails = F.col("fails_at")
     rows = groups.agg(
@@ -110,6 +123,7 @@ def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
     def presence(df: DataFrame, prefix: str) -> DataFrame:
         return df.agg(*[F.count_if(F.col("lvl") > s).alias(f"{prefix}{s}") for s in range(5)])
 
+    # Three one-row aggregates side by side.
     wide = rows.crossJoin(presence(per_customer, "c")).crossJoin(presence(per_invoice, "i"))
     removed = [F.lit(0).cast("long"), F.col("r1"), F.col("r2"), F.col("r3"), F.col("r4")]
     entries = []
@@ -124,6 +138,15 @@ def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
+def cleaning_audit(raw: DataFrame, codes=NON_PRODUCT_CODES) -> DataFrame:
+    """Rows removed by each cleaning rule in order, and what is left after each.
+
+    Raw rows are grouped once by all eight columns; all three aggregates
+    read the same grouped exchange.
+    """
+    return audit_from_groups(line_groups(raw, codes))
+
+
 # The expected results as SQL (DuckDB dialect) over the raw table ``invoice_lines``: an
 # independent statement of what the functions above return, used by tests.
 

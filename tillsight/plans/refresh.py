@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULTS, Thresholds
 from tillsight.plans import (actions, churn, cleaning, clustering, clv, models, reports, rfm,
                              screening)
+from tillsight.operators.ranking import materialize
 from tillsight.plans.files import CSV_OPTIONS
 from tillsight.sources import storage
 
@@ -72,18 +73,21 @@ class Refresh:
     # ------------------------------------------------------------ stages
 
     def clean_and_screen(self) -> None:
-        clean = cleaning.clean_transactions(self.raw)
-        base = screening.screen(clean, self.cfg.wholesale_units_per_invoice, with_products=True,
-                                keep_lines=True)
-        bulk = base.clean.join(base.flags.filter("is_wholesale").select("customer_id"),
-                          "customer_id", "left_semi")
+        """One shuffle of the raw lines gives both the clean lines and the
+        audit (``cleaning.line_groups``); screening reads the checkpointed
+        groups, as do the retail and wholesale line outputs."""
+        groups = materialize(cleaning.line_groups(self.raw))
+        clean = cleaning.clean_from_groups(groups)
+        base = screening.screen(clean, self.cfg.wholesale_units_per_invoice, with_products=True)
+        bulk = clean.join(base.flags.filter("is_wholesale").select("customer_id"),
+                          "customer_id", "left_semi").select(*clean.columns)
         storage.write_stage(self.spark, self.path("clean_and_screen"), {
             "retail_lines": base.retail_lines(),
             "wholesale_lines": bulk,
             "return_rate": base.flags.select("customer_id", "invoices", "cancelled_invoices",
                                              "return_rate"),
             "customer_screening": base.flags,
-            "cleaning_audit": cleaning.cleaning_audit(self.raw),
+            "cleaning_audit": cleaning.audit_from_groups(groups),
         })
 
     def rfm_segmentation(self) -> None:
