@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -155,8 +156,15 @@ def write_stage(spark: SparkSession, path: str, tables: dict[str, DataFrame],
     if exists(spark, path):
         return path
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
+
+    def save(item):
+        name, df = item
         df.write.mode("errorifexists").format(fmt).save(f"{staging}/{name}")
+
+    # The outputs are independent jobs; submitting them together lets the
+    # scheduler overlap them instead of leaving executors idle between them.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        list(pool.map(save, tables.items()))
     for name, text in (texts or {}).items():
         _create_file(spark, f"{staging}/{name}", text)
     if not _rename(spark, staging, path) and not exists(spark, path):
