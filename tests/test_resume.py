@@ -72,3 +72,28 @@ def test_incremental_merge_is_idempotent(spark, sf0001):
     store.apply(first)
     assert _rows(store.customers()) == once
     assert once == _rows(batch_customer_state(cleaning.clean_transactions(raw)))
+
+
+def test_export_stream_restart_is_exactly_once(spark, sf0001):
+    from tillsight.sources import export_csv
+
+    lines = tables.export_lines(spark, sf0001)
+    landing = tempfile.mkdtemp(prefix="exports-")
+    work = tempfile.mkdtemp(prefix="export-stream-")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first, rest = files[:1], files[1:]
+    # Two arrivals; the first file also arrives twice as a repeated copy.
+    _land(spark, lines.filter(F.col("file_name").isin(first)), landing, "a")
+    _land(spark, lines.filter(F.col("file_name").isin(first)), landing, "a-copy")
+
+    def run():
+        src = streams.read_stream(spark, f"{landing}/*", tables.EXPORT_LINE_SCHEMA)
+        return streams.ingest_exports(src, f"{work}/typed", f"{work}/bad", f"{work}/ck")
+
+    run()
+    if rest:
+        _land(spark, lines.filter(F.col("file_name").isin(rest)), landing, "b")
+    got = run()
+    expected = export_csv.load_export_files(lines)
+    assert got.count() == expected.count()
+    assert _rows(got) == _rows(expected)

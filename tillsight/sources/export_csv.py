@@ -32,6 +32,9 @@ _CUSTOMER_RE = r"^[0-9]+(\.0)?$"
 
 TYPED_COLUMNS = ("file_name", "line_no", "invoice", "stock_code", "description", "quantity",
                  "invoice_ts", "price", "customer_id", "country")
+TYPED_SCHEMA = ("file_name STRING, line_no BIGINT, invoice STRING, stock_code STRING, "
+                "description STRING, quantity BIGINT, invoice_ts TIMESTAMP_NTZ, "
+                "price DECIMAL(12,3), customer_id BIGINT, country STRING")
 
 
 def _unquote(raw: Column) -> Column:

@@ -115,18 +115,41 @@ def customer_state(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
 
 def ingest_exports(export_lines: DataFrame, typed_out: str, quarantine_out: str,
                    checkpoint: str) -> DataFrame:
-    """Parse export lines as they arrive: valid typed lines and quarantine,
-    each appended exactly once by its own file sink; returns the typed lines."""
-    parsed = export_csv.parse_export_lines(export_lines)
-    typed = parsed.filter("valid").select(*export_csv.TYPED_COLUMNS)
-    bad = parsed.filter(~F.col("valid")).select("file_name", "line_no", "line")
-    q1 = (typed.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/typed")
-          .trigger(availableNow=True).start(typed_out))
-    q2 = (bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/bad")
-          .trigger(availableNow=True).start(quarantine_out))
-    _run(q1)
-    _run(q2)
-    return export_lines.sparkSession.read.parquet(typed_out)
+    """Parse export lines as they arrive: valid typed lines and quarantine.
+
+    A file arrives whole in one micro-batch, so copies of a stored line
+    (same file and line number) are dropped within the batch, without
+    streaming state. Each batch writes one part to each table and then one
+    commit marker; a replayed batch id finds its marker and writes nothing,
+    so every line lands exactly once. Returns the typed lines.
+    """
+    spark = export_lines.sparkSession
+    marker_root = f"{checkpoint}/parts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = _version(batch_id)
+        if storage.exists(spark, f"{marker_root}/{storage.COMMITTED}/{version}"):
+            return
+        parsed = export_csv.parse_export_lines(export_csv.distinct_lines(batch))
+        storage.write_stage(spark, f"{typed_out}/{version}", {
+            "lines": parsed.filter("valid").select(*export_csv.TYPED_COLUMNS)})
+        storage.write_stage(spark, f"{quarantine_out}/{version}", {
+            "lines": parsed.filter(~F.col("valid")).select("file_name", "line_no", "line")})
+        storage.commit_version(spark, marker_root, version)
+
+    q = (export_lines.writeStream.foreachBatch(write)
+         .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
+    _run(q)
+    return committed_parts(spark, typed_out, marker_root, export_csv.TYPED_SCHEMA)
+
+
+def committed_parts(spark: SparkSession, table: str, marker_root: str, schema) -> DataFrame:
+    """Union of the committed per-batch parts of a table."""
+    names = [n for n in storage.list_names(spark, f"{marker_root}/{storage.COMMITTED}")
+             if n.startswith("v")]
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/{n}/lines" for n in names])
 
 
 # The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
