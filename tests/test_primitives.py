@@ -72,3 +72,27 @@ def test_stratified_split_is_exact_and_repeatable(spark):
     test_b = {r.customer_id for r in b.filter("split = 'test'").collect()}
     assert test_a == test_b
     assert len(test_a) == 290
+
+
+def _qcut_bucket(r: int, n: int, k: int) -> int:
+    """Equal-count bins with interpolated, right-closed edges over ranks 1..n."""
+    from fractions import Fraction
+
+    if n == 1:
+        return 1
+    for j in range(1, k + 1):
+        if r <= 1 + Fraction(j * (n - 1), k):
+            return j
+    return k
+
+
+def test_quantile_bucket_matches_interpolated_edges(spark):
+    from tillsight.functions.columns import quantile_bucket
+
+    sizes = [1, 2, 3, 4, 5, 6, 7, 10, 11, 16, 31, 100, 1450, 1451, 5780]
+    pairs = [(n, r) for n in sizes for r in range(1, n + 1)]
+    df = spark.createDataFrame(pairs, "n long, r long")
+    for k in (3, 5):
+        got = df.select("n", "r", quantile_bucket("r", "n", k).alias("b")).collect()
+        for row in got:
+            assert row.b == _qcut_bucket(row.r, row.n, k), (row, k)

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from tillsight import jobs
-from tillsight.plans import churn, clv, reports, rfm
+from tillsight.plans import churn, clv, models, reports, rfm
 
 CASES = [
     (jobs.reference_date, rfm.REFERENCE_DATE_SQL),
@@ -30,6 +30,7 @@ CASES = [
     (jobs.asof_features, churn.ASOF_FEATURES_SQL),
     (jobs.current_features, churn.CURRENT_FEATURES_SQL),
     (jobs.feature_summary, churn.FEATURE_SUMMARY_SQL),
+    (jobs.split_balance, models.SPLIT_BALANCE_SQL),
     (jobs.dashboard_artifacts, reports.DASHBOARD_ARTIFACTS_SQL),
     (jobs.dataset_summary, reports.DATASET_SUMMARY_SQL),
     (jobs.summary_json, reports.DATASET_SUMMARY_SQL),

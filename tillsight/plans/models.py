@@ -20,6 +20,7 @@ from tillsight.config import CHURN_FEATURES, DEFAULTS, Thresholds
 from tillsight.operators.evaluation import confusion_matrix, roc_auc
 from tillsight.operators.ranking import materialize
 from tillsight.operators.split import stratified_split
+from tillsight.plans.churn import CHURN_CTES_SQL
 
 LABEL = "is_churned"
 
@@ -213,3 +214,27 @@ def score_customers(dataset: DataFrame, current: DataFrame, cfg: Thresholds = DE
     current customer; probabilities are attached by customer_id."""
     model = fit_boosted(dataset, cfg)
     return score_boosted(model, current).select("customer_id", "churn_probability")
+
+
+# The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by
+# tests: the split sizes follow from the class sizes alone (largest remainder
+# of 0.2 x class size, ties to the larger class), whichever members are drawn.
+
+SPLIT_BALANCE_SQL = f"""
+WITH {CHURN_CTES_SQL},
+sizes AS (SELECT count(*) FILTER (WHERE is_churned = 0) AS c0,
+                 count(*) FILTER (WHERE is_churned = 1) AS c1 FROM dataset),
+quota AS (SELECT c0, c1, (c0 + c1 + 4) // 5 AS total, c0 // 5 AS f0, c1 // 5 AS f1 FROM sizes),
+extra AS (SELECT *, total - f0 - f1 AS left_over,
+                 CASE WHEN c0 % 5 > c1 % 5 OR (c0 % 5 = c1 % 5 AND c0 >= c1) THEN 0 ELSE 1 END
+                   AS first_class FROM quota),
+tests AS (SELECT c0, c1,
+                 f0 + CASE WHEN left_over >= 2 OR (left_over = 1 AND first_class = 0) THEN 1 ELSE 0 END
+                   AS t0,
+                 f1 + CASE WHEN left_over >= 2 OR (left_over = 1 AND first_class = 1) THEN 1 ELSE 0 END
+                   AS t1 FROM extra)
+SELECT 'train' AS split, c0 + c1 - t0 - t1 AS customers,
+       CAST(c1 - t1 AS DOUBLE) / (c0 + c1 - t0 - t1) AS churn_rate FROM tests
+UNION ALL
+SELECT 'test', t0 + t1, CAST(t1 AS DOUBLE) / (t0 + t1) FROM tests
+"""
