@@ -26,12 +26,15 @@ _OFFSET = "__offset"
 ROWS_PER_RANK_PARTITION = 1_000_000
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def partitions_for(rows: int) -> int:
     """Range partitions sized to the data: about a million rows each."""
+    return max(1, -(-rows // ROWS_PER_RANK_PARTITION))
+
+
+def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
-    n = df.count()
-    return max(1, -(-n // ROWS_PER_RANK_PARTITION))
+    return partitions_for(df.count())
 
 
 def materialize(df: DataFrame) -> DataFrame:

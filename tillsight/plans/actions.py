@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tillsight.config import TIER_LABELS
 from tillsight.functions.columns import quantile_bucket, tier_label
-from tillsight.operators.ranking import global_row_number
+from tillsight.operators.ranking import global_row_number, partitions_for
 
 ACTION_COLUMNS = ("churn_probability", "risk_tier", "value_tier", "recommended_action")
 
 
 def tier(df: DataFrame, value: str, name: str, n: int) -> DataFrame:
     """Add ``name`` = Low/Medium/High third of value, ties by customer id."""
-    numbered = global_row_number(df, [value, "customer_id"], "__pos")
+    numbered = global_row_number(df, [value, "customer_id"], "__pos", partitions_for(n))
     return numbered.withColumn(
         name, tier_label(quantile_bucket("__pos", F.lit(n), 3), TIER_LABELS)).drop("__pos")
 

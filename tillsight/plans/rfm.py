@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULTS, SEGMENT_RULES
 from tillsight.functions.columns import (half_even_mean, quantile_bucket, segment_name,
                                          whole_days)
-from tillsight.operators.ranking import global_row_number, materialize
+from tillsight.operators.ranking import global_row_number, materialize, partitions_for
 from tillsight.plans.screening import SCREENING_CTES_SQL, Screened, ts_literal
 
 
@@ -60,16 +60,17 @@ def recency_score(metrics: DataFrame, n: int) -> DataFrame:
                              .cast("int"))
 
 
-def ordinal_rank(metrics: DataFrame, value: str, name: str) -> DataFrame:
+def ordinal_rank(metrics: DataFrame, value: str, name: str, n: int | None = None) -> DataFrame:
     """Global 1..n rank by value, ties broken by customer id."""
-    return global_row_number(metrics, [value, "customer_id"], name)
+    parts = partitions_for(n) if n is not None else None
+    return global_row_number(metrics, [value, "customer_id"], name, parts)
 
 
 def rfm_scores(metrics: DataFrame, n: int, rules=SEGMENT_RULES) -> DataFrame:
     """All score columns, ranks included, and the named segment."""
     scored = recency_score(metrics, n)
-    scored = ordinal_rank(scored, "frequency", "f_rank")
-    scored = ordinal_rank(scored, "monetary", "m_rank")
+    scored = ordinal_rank(scored, "frequency", "f_rank", n)
+    scored = ordinal_rank(scored, "monetary", "m_rank", n)
     nn = F.lit(n)
     return (scored
             .withColumn("f_score", quantile_bucket("f_rank", nn, 5))
