@@ -27,7 +27,7 @@ def test_refresh_resumes_after_a_stop(spark, sf0001):
     rules = tables.action_rules(spark, sf0001)
     whole = Refresh(spark, raw, rules, tempfile.mkdtemp(prefix="refresh-a-"), FAST).run()
     stopped = Refresh(spark, raw, rules, tempfile.mkdtemp(prefix="refresh-b-"), FAST)
-    for stage in STAGES[:4]:
+    for stage in STAGES[:5]:
         getattr(stopped, stage)()
     assert stopped.done("inactivity_labels") and not stopped.done("build_churn_dataset")
     resumed = stopped.run()

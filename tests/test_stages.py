@@ -14,6 +14,7 @@ from tillsight.plans import churn, cleaning, clv, rfm, screening
     ("clean_and_screen", "wholesale_lines", screening.WHOLESALE_TRANSACTIONS_SQL),
     ("clean_and_screen", "return_rate", screening.RETURN_RATE_SQL),
     ("clean_and_screen", "cleaning_audit", cleaning.CLEANING_AUDIT_SQL),
+    ("screening", "line_groups", None),
     ("rfm_segmentation", "rfm", rfm.RFM_SEGMENTATION_SQL),
     ("rfm_segmentation", "rfm_correlation", rfm.RFM_CORRELATION_SQL),
     ("estimate_clv", "clv", clv.ESTIMATE_CLV_SQL),
@@ -21,4 +22,14 @@ from tillsight.plans import churn, cleaning, clv, rfm, screening
     ("build_churn_dataset", "feature_summary", churn.FEATURE_SUMMARY_SQL),
 ])
 def test_stage_tables(spark, sf001, stage, output, sql):
-    assert_same_rows(jobs.stage_table(spark, sf001, stage, output), sql, sf001)
+    table = jobs.stage_table(spark, sf001, stage, output)
+    if sql is None:
+        # The stored line groups: one row per distinct raw row, copies summing to all rows.
+        from pyspark.sql import functions as F
+
+        total = table.agg(F.sum("copies")).first()[0]
+        assert total == jobs.tables.invoice_lines(spark, sf001).count()
+        assert table.count() == table.dropDuplicates(
+            [c for c in table.columns if c not in ("copies", "fails_at")]).count()
+        return
+    assert_same_rows(table, sql, sf001)

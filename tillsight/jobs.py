@@ -399,7 +399,7 @@ def customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment at the churn cutoff against the segment now, per customer pair count."""
-    base = stages_of(spark, data_dir).screened()
+    base = stages_of(spark, data_dir).screened(with_lines=True)
     cutoff = base.cutoff() or dt.datetime(1970, 1, 1)
     then = rfm.segments_as_of(base.retail_lines(), cutoff)
     return rfm.segment_transitions(then, rfm_segmentation(spark, data_dir))

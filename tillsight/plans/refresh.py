@@ -2,7 +2,7 @@
 dashboard files, as resumable stages.
 
 Stages run in order and each writes its outputs before the next reads them:
-clean_and_screen, rfm_segmentation, cluster_customers, inactivity_labels,
+screening, clean_and_screen, rfm_segmentation, cluster_customers, inactivity_labels,
 build_churn_dataset, evaluate_churn_models, estimate_clv, build_action_table,
 dashboard_artifacts. A stage's folder appears only once all its outputs are
 complete (see ``storage.write_stage``), so after a stop a rerun skips the
@@ -20,24 +20,24 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULTS, Thresholds
 from tillsight.plans import (actions, churn, cleaning, clustering, clv, models, reports, rfm,
                              screening)
-from tillsight.operators.ranking import materialize
 from tillsight.plans.files import CSV_OPTIONS
 from tillsight.sources import storage
 
-STAGES = ("clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivity_labels",
+STAGES = ("screening", "clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivity_labels",
           "build_churn_dataset", "evaluate_churn_models", "estimate_clv", "build_action_table",
           "dashboard_artifacts")
 
 # The stages whose outputs each stage reads.
 DEPENDS = {
-    "clean_and_screen": (),
-    "rfm_segmentation": ("clean_and_screen",),
+    "screening": (),
+    "clean_and_screen": ("screening",),
+    "rfm_segmentation": ("screening",),
     "cluster_customers": ("rfm_segmentation",),
-    "inactivity_labels": ("clean_and_screen",),
+    "inactivity_labels": ("screening",),
     "build_churn_dataset": ("clean_and_screen",),
     "evaluate_churn_models": ("build_churn_dataset",),
-    "estimate_clv": ("clean_and_screen", "rfm_segmentation"),
-    "build_action_table": ("clean_and_screen", "estimate_clv", "build_churn_dataset"),
+    "estimate_clv": ("screening", "rfm_segmentation"),
+    "build_action_table": ("screening", "estimate_clv", "build_churn_dataset"),
     "dashboard_artifacts": ("clean_and_screen",),
 }
 
@@ -61,32 +61,47 @@ class Refresh:
     def done(self, stage: str) -> bool:
         return storage.exists(self.spark, self.path(stage))
 
-    def screened(self) -> screening.Screened:
-        """Screening state read back from the clean_and_screen stage."""
-        self.ensure("clean_and_screen")
-        return self._screened()
+    def screened(self, with_lines: bool = False) -> screening.Screened:
+        """Screening state read back from the stored stages; with_lines also
+        builds (or reuses) the retail lines."""
+        self.ensure("clean_and_screen" if with_lines else "screening")
+        return self._screened(with_lines)
 
-    def _screened(self) -> screening.Screened:
-        return screening.from_flags(self.read("clean_and_screen", "customer_screening"),
-                                    retail=self.read("clean_and_screen", "retail_lines"))
+    def _screened(self, with_lines: bool = False) -> screening.Screened:
+        retail = self.read("clean_and_screen", "retail_lines") if with_lines else None
+        return screening.from_flags(self.read("screening", "customer_screening"), retail=retail)
 
     # ------------------------------------------------------------ stages
 
+    def screening(self) -> None:
+        """One shuffle of the raw lines (``cleaning.line_groups``) gives the
+        distinct rows tagged by the first rule that drops them; the stored
+        groups feed both the customer table here and the clean lines and the
+        audit of the next stage."""
+        groups_path = self.path("screening") + ".groups-" + storage.new_version_name()
+        cleaning.line_groups(self.raw).write.parquet(groups_path)
+        groups = self.spark.read.parquet(groups_path)
+        flags = screening.customer_flags(cleaning.clean_from_groups(groups),
+                                         self.cfg.wholesale_units_per_invoice,
+                                         with_products=True)
+        storage.write_stage(self.spark, self.path("screening"), {"customer_screening": flags},
+                            prewritten={"line_groups": groups_path})
+
     def clean_and_screen(self) -> None:
-        """One shuffle of the raw lines gives both the clean lines and the
-        audit (``cleaning.line_groups``); screening reads the checkpointed
-        groups, as do the retail and wholesale line outputs."""
-        groups = materialize(cleaning.line_groups(self.raw))
+        """Retail and wholesale lines, return rates and the cleaning audit,
+        all read off the stored line groups and customer table."""
+        groups = self.read("screening", "line_groups")
+        flags = self.read("screening", "customer_screening")
         clean = cleaning.clean_from_groups(groups)
-        base = screening.screen(clean, self.cfg.wholesale_units_per_invoice, with_products=True)
-        bulk = clean.join(base.flags.filter("is_wholesale").select("customer_id"),
-                          "customer_id", "left_semi").select(*clean.columns)
+        excluded = flags.filter(~screening.is_retail()).select("customer_id")
+        bulk = flags.filter("is_wholesale").select("customer_id")
         storage.write_stage(self.spark, self.path("clean_and_screen"), {
-            "retail_lines": base.retail_lines(),
-            "wholesale_lines": bulk,
-            "return_rate": base.flags.select("customer_id", "invoices", "cancelled_invoices",
-                                             "return_rate"),
-            "customer_screening": base.flags,
+            "retail_lines": clean.join(excluded, "customer_id", "left_anti")
+            .select(*clean.columns),
+            "wholesale_lines": clean.join(bulk, "customer_id", "left_semi")
+            .select(*clean.columns),
+            "return_rate": flags.select("customer_id", "invoices", "cancelled_invoices",
+                                        "return_rate"),
             "cleaning_audit": cleaning.audit_from_groups(groups),
         })
 
@@ -119,7 +134,7 @@ class Refresh:
                             {"labels": labels, "summary": summary})
 
     def build_churn_dataset(self) -> None:
-        dataset = churn.churn_dataset(self._screened(), self.cfg.holdout_days)
+        dataset = churn.churn_dataset(self._screened(with_lines=True), self.cfg.holdout_days)
         balance = dataset.groupBy("is_churned").agg(F.count(F.lit(1)).alias("customers"))
         storage.write_stage(self.spark, self.path("build_churn_dataset"), {
             "dataset": dataset,

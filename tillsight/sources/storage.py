@@ -150,9 +150,14 @@ def rename_into_place(spark: SparkSession, staging: str, path: str) -> bool:
 
 
 def write_stage(spark: SparkSession, path: str, tables: dict[str, DataFrame],
-                texts: dict[str, str] | None = None, fmt: str = "parquet") -> str:
+                texts: dict[str, str] | None = None, fmt: str = "parquet",
+                prewritten: dict[str, str] | None = None) -> str:
     """Write all outputs of a pipeline stage so that the stage folder appears
-    only when every output is complete. An existing stage folder is kept."""
+    only when every output is complete. An existing stage folder is kept.
+
+    ``prewritten`` names complete folders this run already wrote (for
+    example a table the other outputs were computed from); they are moved
+    into the stage before it appears."""
     if exists(spark, path):
         return path
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
@@ -167,6 +172,9 @@ def write_stage(spark: SparkSession, path: str, tables: dict[str, DataFrame],
         list(pool.map(save, tables.items()))
     for name, text in (texts or {}).items():
         _create_file(spark, f"{staging}/{name}", text)
+    for name, folder in (prewritten or {}).items():
+        if not _rename(spark, folder, f"{staging}/{name}"):
+            raise OSError(f"could not move {folder} into {staging}")
     if not _rename(spark, staging, path) and not exists(spark, path):
         raise OSError(f"could not move {staging} to {path}")
     return path
