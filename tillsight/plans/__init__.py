@@ -1,0 +1 @@
+"""DataFrame plans of the analytics jobs and the stored pipeline stages."""
