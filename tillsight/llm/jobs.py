@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, near_duplicates, quality_rules, secret_scan
+from tillsight.llm import (bpe, decontamination, near_duplicates, quality_model, quality_rules,
+                           secret_scan)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -61,3 +62,24 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"),
         F.array_join("failed", ",").alias("failed_rules"))
+
+
+#: One document in this many is held out from learning, by the checksum of its id.
+HOLD_OUT = 5
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality of every document, with the held-out part marked."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT == 0
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    model = quality_model.fit(docs.join(labels, "doc_id"), "quality")
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the best match's place."""
+    return decontamination.leaks(table(spark, data_dir, "documents"),
+                                 table(spark, data_dir, "benchmark"))
