@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (bpe, decontamination, near_duplicates, quality_model, quality_rules,
-                           secret_scan)
+from tillsight.llm import (bpe, decontamination, language_model, near_duplicates, quality_model,
+                           quality_rules, secret_scan)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -83,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the best match's place."""
     return decontamination.leaks(table(spark, data_dir, "documents"),
                                  table(spark, data_dir, "benchmark"))
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a word model of the whole corpus predicts each document."""
+    return language_model.fluency(table(spark, data_dir, "documents").select("doc_id", "text"))

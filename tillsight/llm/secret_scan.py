@@ -100,23 +100,51 @@ def spans(text: str, zstd) -> list[tuple[str, int, int, float]]:
     return sorted(measured, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def scan(docs: DataFrame, identifiers: str = IDENTIFIERS, text: str = "text",
-         keep_text: bool = False) -> DataFrame:
-    """Add ``secrets``, the spans found in each text; the text itself stays
-    only with ``keep_text``."""
-    kept = [f for f in docs.schema.fields if keep_text or f.name != text]
-
+def _run(docs: DataFrame, schema: T.StructType, text: str, identifiers: str, change) -> DataFrame:
+    """Hand each slice of rows and the spans of its texts to ``change``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zstd = compressor(identifiers)
-        names = [f.name for f in SPANS.elementType.fields]
-        kind = pa.list_(pa.struct(list(zip(
-            names, (pa.string(), pa.int64(), pa.int64(), pa.float64())))))
         for batch in batches:
             for part in words.slices(batch, text):
-                secrets = [[dict(zip(names, s)) for s in spans(t or "", zstd)]
-                           for t in part.column(text).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(f.name) for f in kept), pa.array(secrets, kind)],
-                    [*(f.name for f in kept), "secrets"])
+                texts = part.column(text).to_pylist()
+                yield change(part, texts, [spans(t or "", zstd) for t in texts])
+
+    return docs.mapInArrow(run, schema)
+
+
+def scan(docs: DataFrame, identifiers: str = IDENTIFIERS, text: str = "text") -> DataFrame:
+    """Add ``secrets``, the spans found in each text, in place of the text."""
+    kept = [f for f in docs.schema.fields if f.name != text]
+    names = [f.name for f in SPANS.elementType.fields]
+    kind = pa.list_(pa.struct(list(zip(names, (pa.string(), pa.int64(), pa.int64(), pa.float64())))))
+
+    def listed(part: pa.RecordBatch, _, found) -> pa.RecordBatch:
+        secrets = pa.array([[dict(zip(names, s)) for s in of_text] for of_text in found], kind)
+        return pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), secrets],
+                                          [*(f.name for f in kept), "secrets"])
+
+    return _run(docs, T.StructType([*kept, T.StructField("secrets", SPANS)]), text, identifiers,
+                listed)
+
+
+def redacted(text: str, found: list[tuple[str, int, int, float]], mask: str) -> str:
+    """The text with every span, or run of overlapping spans, masked."""
+    parts, at = [], 0
+    for _, start, end, _ in found:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def redact(docs: DataFrame, identifiers: str = IDENTIFIERS, text: str = "text",
+           mask: str = "[secret]") -> DataFrame:
+    """Documents with the secrets in their texts masked; all else stays."""
+    def masked(part: pa.RecordBatch, texts, found) -> pa.RecordBatch:
+        clean = pa.array([redacted(t, f, mask) if f else t for t, f in zip(texts, found)],
+                         pa.string())
+        return pa.RecordBatch.from_arrays(
+            [clean if name == text else column
+             for name, column in zip(part.schema.names, part.columns)], part.schema.names)
 
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField("secrets", SPANS)]))
+    return _run(docs, docs.schema, text, identifiers, masked)
