@@ -14,7 +14,7 @@ from tillsight.plans import churn, cleaning, clv, rfm, screening
     ("clean_and_screen", "wholesale_lines", screening.WHOLESALE_TRANSACTIONS_SQL),
     ("clean_and_screen", "return_rate", screening.RETURN_RATE_SQL),
     ("clean_and_screen", "cleaning_audit", cleaning.CLEANING_AUDIT_SQL),
-    ("screening", "line_groups", None),
+    ("clean_and_screen", "line_groups", None),
     ("rfm_segmentation", "rfm", rfm.RFM_SEGMENTATION_SQL),
     ("rfm_segmentation", "rfm_correlation", rfm.RFM_CORRELATION_SQL),
     ("estimate_clv", "clv", clv.ESTIMATE_CLV_SQL),

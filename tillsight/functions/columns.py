@@ -78,3 +78,18 @@ def tier_label(tier: str | Column, labels=("Low", "Medium", "High")) -> Column:
     for i, label in enumerate(labels[1:], start=2):
         expr = expr.when(t == i, F.lit(label))
     return expr
+
+
+def rounded_mean(column: str, places: int) -> Column:
+    """Aggregate: the exact mean of a number with up to three decimals, rounded
+    once, half to even.
+
+    The sum is a whole number of thousandths, so twice the remainder of its
+    division tells exactly on which side of the half the mean lies.
+    """
+    total = (F.sum(F.col(column).cast("decimal(38,3)")) * 1000).cast("decimal(38,0)")
+    unit = F.nullif(F.count(column), F.lit(0)) * F.lit(10 ** (3 - places))
+    whole = F.call_function("div", F.abs(total), unit)
+    rest = 2 * (F.abs(total) - whole * unit)
+    up = (rest > unit) | ((rest == unit) & (whole % 2 == 1))
+    return (F.sign(total) * (whole + up.cast("int")) / F.lit(10 ** places)).cast("double")

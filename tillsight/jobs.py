@@ -49,6 +49,13 @@ def retail_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.retail_transactions(clean_lines_of(spark, data_dir))
 
 
+def lines_and_excluded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean lines and the customers that retail reports leave out, for jobs that
+    shrink the lines before they drop those customers."""
+    clean = clean_lines_of(spark, data_dir)
+    return clean, screening.excluded_customers(clean).select("customer_id")
+
+
 def retail_base_of(spark: SparkSession, data_dir: str, with_products: bool = False,
                    keep_lines: bool = False):
     return screening.screen(clean_lines_of(spark, data_dir), with_products=with_products,
@@ -308,9 +315,10 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored retail lines (wholesale lines, return rates, the screening table
-    and the cleaning audit are written beside them)."""
-    return stage_table(spark, data_dir, "clean_and_screen", "retail_lines")
+    """Retail lines, with wholesale lines, return rates, the screening table and
+    the cleaning audit written beside them; every call writes all of them anew."""
+    return stages_of(spark, data_dir).rebuild("clean_and_screen").read(
+        "clean_and_screen", "retail_lines")
 
 
 # ---------------------------------------------------------------- exploration
@@ -318,19 +326,19 @@ def clean_and_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans import exploration
 
-    return exploration.repurchase_gaps(retail_lines_of(spark, data_dir))
+    return exploration.repurchase_gaps(*lines_and_excluded(spark, data_dir))
 
 
 def repurchase_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans import exploration
 
-    return exploration.repurchase_gap_histogram(retail_lines_of(spark, data_dir))
+    return exploration.repurchase_gap_histogram(*lines_and_excluded(spark, data_dir))
 
 
 def approx_repurchase_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillsight.plans import exploration
 
-    return exploration.approx_repurchase_gap_percentiles(retail_lines_of(spark, data_dir))
+    return exploration.approx_repurchase_gap_percentiles(*lines_and_excluded(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +350,12 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines of the export files, written as a table beside the quarantine
+    of malformed lines."""
     from tillsight.sources import export_csv
 
-    return export_csv.load_export_files(tables.export_lines(spark, data_dir))
+    return export_csv.write_export_tables(tables.export_lines(spark, data_dir),
+                                          output_path(spark, "exports"))[0]
 
 
 def export_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,4 +417,4 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cohort_retention(retail_lines_of(spark, data_dir))
+    return reports.cohort_retention(*lines_and_excluded(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import TIER_LABELS
-from tillsight.functions.columns import quantile_bucket, tier_label
+from tillsight.functions.columns import quantile_bucket, rounded_mean, tier_label
 from tillsight.operators.ranking import global_row_number, partitions_for
 
 ACTION_COLUMNS = ("churn_probability", "risk_tier", "value_tier", "recommended_action")
@@ -50,8 +50,7 @@ def tier_grid(spark) -> DataFrame:
 def _cells(tiered: DataFrame) -> DataFrame:
     return tiered.groupBy("risk_tier", "value_tier").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.bround(F.avg(F.col("historical_clv").cast("decimal(38,3)")), 0).cast("double")
-        .alias("avg_clv"))
+        rounded_mean("historical_clv", 0).alias("avg_clv"))
 
 
 def _grid_order(df: DataFrame) -> DataFrame:
@@ -92,8 +91,7 @@ def risk_value_labels(tiered: DataFrame) -> DataFrame:
 def action_summary(tiered_with_action: DataFrame) -> DataFrame:
     cells = tiered_with_action.groupBy("risk_tier", "value_tier").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.bround(F.avg(F.col("historical_clv").cast("decimal(38,3)")), 0).cast("double")
-        .alias("avg_clv"),
+        rounded_mean("historical_clv", 0).alias("avg_clv"),
         F.min("recommended_action").alias("recommended_action"))
     return _grid_order(cells)
 

@@ -44,10 +44,10 @@ def asof_features(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Features from lines with invoice_ts <= as_of only.
 
     The time filter is a literal, so it is pushed towards the scan; nothing
-    after as_of can change the result. The filtered lines feed two
-    aggregates (invoices and products), so they are checkpointed once.
+    after as_of can change the result. Two aggregates read the lines, one by
+    invoice and one by product, each only the columns it needs.
     """
-    before = materialize(lines.filter(F.col("invoice_ts") <= ts_literal(as_of)))
+    before = lines.filter(F.col("invoice_ts") <= ts_literal(as_of))
     return features_from_activity(customer_activity(before, with_products=True), as_of)
 
 

@@ -13,6 +13,7 @@ Only k centroids (model parameters) ever reach the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS
 from tillsight.operators.ranking import materialize
-from tillsight.plans.rfm import RFM_COLUMNS, RFM_CTES_SQL, mean_1dp
+from tillsight.functions.columns import rounded_mean
+from tillsight.plans.rfm import RFM_COLUMNS, RFM_CTES_SQL
 
 Z_COLUMNS = ("z_recency", "z_log_frequency", "z_log_monetary")
-MAX_POLISH_STEPS = 100
 SILHOUETTE_BLOCK_ROWS = 10_000
 QUERY_SLICE = 256
 
@@ -65,23 +66,33 @@ def _nearest(centers: list) -> Column:
     return best
 
 
-def _member_means(assigned: DataFrame) -> list:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS]).collect()
-    return [(r["cluster"], [r[c] for c in Z_COLUMNS]) for r in sorted(rows, key=lambda r: r[0])]
+def _regroup(points: DataFrame, centers: list, before: list | None) -> tuple[list, int]:
+    """Group every customer with the nearest centre. Returns the groups' means and
+    how many customers were nearest to another of the centres used before."""
+    moved = F.lit(True) if before is None else _nearest(before) != _nearest(centers)
+    rows = points.groupBy(_nearest(centers).alias("cluster")).agg(
+        F.count_if(moved).alias("moved"), *[F.avg(c).alias(c) for c in Z_COLUMNS]).collect()
+    means = {r["cluster"]: [r[c] for c in Z_COLUMNS] for r in rows}
+    for empty in set(range(len(centers))) - set(means):
+        # A centre that lost its customers restarts at the customer farthest from any.
+        away = reduce(F.least, map(_sq_dist, centers)) if len(centers) > 1 else _sq_dist(centers[0])
+        far = points.select(*Z_COLUMNS, away.alias("away")).orderBy(
+            F.desc("away"), *Z_COLUMNS).first()
+        means[empty] = [far[c] for c in Z_COLUMNS] if far and far["away"] > 0 else centers[empty]
+    return [means[i] for i in range(len(centers))], sum(r["moved"] for r in rows)
 
 
 def _polish(points: DataFrame, centers: list) -> tuple[DataFrame, list]:
-    """Lloyd steps until no customer moves; returns assignment and member means."""
-    assigned = points.withColumn("cluster", _nearest(centers))
-    for _ in range(MAX_POLISH_STEPS):
-        means = [m for _, m in _member_means(assigned)]
-        moved = assigned.withColumn("__new", _nearest(means))
-        changes = moved.filter(F.col("__new") != F.col("cluster")).count()
-        assigned = points.withColumn("cluster", _nearest(means))
-        centers = means
-        if changes == 0:
-            break
-    return assigned, centers
+    """Regroup, one pass a step, until no customer moves.
+
+    Each step lowers the sum of squared distances, of which there are finitely
+    many, so this ends."""
+    before, moved = None, 1
+    while moved:
+        means, moved = _regroup(points, centers, before)
+        if moved:
+            before, centers = centers, means
+    return points.withColumn("cluster", _nearest(centers)), centers
 
 
 def fit_clusters(points: DataFrame, k: int = DEFAULTS.n_clusters,
@@ -124,9 +135,9 @@ def cluster_customers(rfm: DataFrame, k: int = DEFAULTS.n_clusters,
 def cluster_profile(clustered: DataFrame) -> DataFrame:
     return (clustered.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"),
-        mean_1dp("recency").alias("avg_recency"),
-        mean_1dp("frequency").alias("avg_frequency"),
-        mean_1dp("monetary").alias("avg_monetary"),
+        rounded_mean("recency", 1).alias("avg_recency"),
+        rounded_mean("frequency", 1).alias("avg_frequency"),
+        rounded_mean("monetary", 1).alias("avg_monetary"),
     ).orderBy("cluster"))
 
 

@@ -18,10 +18,14 @@ from tillsight.operators.ranking import global_row_number, materialize
 from tillsight.plans.screening import SCREENING_CTES_SQL
 
 
-def repurchase_gap_values(lines: DataFrame) -> DataFrame:
-    """One row per gap: customer_id, invoice (the later one) and gap_days."""
+def repurchase_gap_values(lines: DataFrame, excluded: DataFrame) -> DataFrame:
+    """One row per gap: customer_id, invoice (the later one) and gap_days.
+
+    Lines are rolled up by customer and invoice before the excluded customers
+    are dropped, so no task gets all lines of a large customer."""
     invoices = materialize(
-        lines.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("at")))
+        lines.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("at"))
+        .join(excluded, "customer_id", "left_anti"))
     numbered = global_row_number(invoices, ["customer_id", "at", "invoice"], "__rn")
     previous = numbered.select(F.col("customer_id").alias("__pc"), F.col("at").alias("__pat"),
                                (F.col("__rn") + 1).alias("__rn"))
@@ -65,15 +69,15 @@ def percentiles_from_histogram(hist: DataFrame, value: str, count: str, ps: list
     return agg.select(*cols)
 
 
-def repurchase_gaps(lines: DataFrame) -> DataFrame:
-    gaps = materialize(repurchase_gap_values(lines))
+def repurchase_gaps(lines: DataFrame, excluded: DataFrame) -> DataFrame:
+    gaps = materialize(repurchase_gap_values(lines, excluded))
     res = percentiles_from_histogram(gap_histogram(gaps), "gap_days", "n", [0.5, 0.75, 0.9])
     return res.select(F.col("count").alias("gaps"), F.col("p0").alias("p50"),
                       F.col("p1").alias("p75"), F.col("p2").alias("p90"))
 
 
-def repurchase_gap_histogram(lines: DataFrame, bin_days: int = 7) -> DataFrame:
-    gaps = repurchase_gap_values(lines)
+def repurchase_gap_histogram(lines: DataFrame, excluded: DataFrame, bin_days: int = 7) -> DataFrame:
+    gaps = repurchase_gap_values(lines, excluded)
     per_bin = gaps.groupBy(F.floor(F.col("gap_days") / bin_days).cast("long").alias("bin")).agg(
         F.count(F.lit(1)).alias("gaps"))
     bins = per_bin.agg(F.max("bin").alias("__top")).filter(F.col("__top").isNotNull()).select(
@@ -84,10 +88,11 @@ def repurchase_gap_histogram(lines: DataFrame, bin_days: int = 7) -> DataFrame:
             .orderBy("bin_start"))
 
 
-def approx_repurchase_gap_percentiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_repurchase_gap_percentiles(lines: DataFrame, excluded: DataFrame,
+                                      accuracy: int = 10000) -> DataFrame:
     """Gap percentiles from a mergeable quantile sketch (rank error 1/accuracy)."""
     ps = [0.5, 0.75, 0.9]
-    gaps = repurchase_gap_values(lines)
+    gaps = repurchase_gap_values(lines, excluded)
     got = gaps.agg(F.percentile_approx("gap_days", ps, accuracy).alias("v"),
                    F.count(F.lit(1)).alias("gaps"))
     return got.select(F.inline(F.arrays_zip(
@@ -95,24 +100,15 @@ def approx_repurchase_gap_percentiles(lines: DataFrame, accuracy: int = 10000) -
         F.col("p").cast("double"), F.col("value").cast("long"), F.col("gaps").cast("long"))
 
 
-def approx_distinct_customers(lines: DataFrame, rsd: float = 0.005,
-                              exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per month from HyperLogLog++ sketches.
+def approx_distinct_customers(lines: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Distinct customers per month from theta sketches of 2 ** log_entries hashes.
 
-    rsd = 0.5% puts the 2% bound four standard errors away. Months whose
-    estimate is small are counted exactly (from their own lines only), so
-    small counts are never approximate.
-    """
-    monthly = lines.select(month_end("invoice_ts").alias("month_end"), "customer_id")
-    est = materialize(monthly.groupBy("month_end").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
-    small = est.filter(F.col("approx_customers") < exact_below).select("month_end")
-    exact = (monthly.join(small, "month_end", "left_semi")
-             .groupBy("month_end").agg(F.count_distinct("customer_id").alias("__exact")))
-    return (est.join(exact, "month_end", "left")
-            .select("month_end", F.coalesce(F.col("__exact"), F.col("approx_customers"))
-                    .cast("long").alias("approx_customers"))
-            .orderBy("month_end"))
+    A sketch that isn't full holds every hash, so counts below 65,536 are exact;
+    above it the standard error is 0.4%."""
+    return (lines.groupBy(month_end("invoice_ts").alias("month_end")).agg(
+        F.call_function("theta_sketch_estimate", F.call_function(
+            "theta_sketch_agg", F.col("customer_id"), F.lit(log_entries)))
+        .cast("long").alias("approx_customers")).orderBy("month_end"))
 
 
 # The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.

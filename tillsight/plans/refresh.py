@@ -4,12 +4,12 @@ dashboard files, as resumable stages.
 Stages run in order and each writes its outputs before the next reads them:
 screening, clean_and_screen, rfm_segmentation, cluster_customers, inactivity_labels,
 build_churn_dataset, evaluate_churn_models, estimate_clv, build_action_table,
-dashboard_artifacts. A stage's folder appears only once all its outputs are
-complete (see ``storage.write_stage``), so after a stop a rerun skips the
-stages already done and resumes with the first missing one. Stage folders
-live under one run folder, named after a fingerprint of the inputs, so any
-job that needs a stage's table (``ensure``) builds only that stage and the
-stages it reads, and reuses them when they are already stored.
+dashboard_artifacts. A stage counts as done once its marker is written, after all
+its outputs (see ``storage``), so after a stop a rerun skips the stages already
+done and resumes with the first missing one. Stages live in a run folder for the
+inputs and, below it, in one for the thresholds, rule tables and plan version, so
+a changed setting never meets tables built with the old one. Any job that needs a
+stage's table (``ensure``) builds only that stage and the stages it reads.
 """
 
 from __future__ import annotations
@@ -17,12 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import DEFAULTS, Thresholds
+from tillsight.config import (CHURN_FEATURES, DEFAULTS, NON_PRODUCT_CODES, SEGMENT_RULES,
+                              TIER_LABELS, Thresholds)
 from tillsight.plans import (actions, churn, cleaning, clustering, clv, models, reports, rfm,
                              screening)
 from tillsight.plans.files import CSV_OPTIONS
 from tillsight.sources import storage
 
+#: Raise this when a plan changes what it computes, so that stored stages are built anew.
+PLAN_VERSION = 2
+
 STAGES = ("screening", "clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivity_labels",
           "build_churn_dataset", "evaluate_churn_models", "estimate_clv", "build_action_table",
           "dashboard_artifacts")
@@ -48,18 +52,23 @@ class Refresh:
         self.spark = spark
         self.raw = raw
         self.rules = rules
-        self.run_dir = run_dir.rstrip("/")
+        self.run_dir = "/".join([run_dir.rstrip("/"), storage.fingerprint(
+            spark, [], PLAN_VERSION, cfg, NON_PRODUCT_CODES, SEGMENT_RULES, CHURN_FEATURES,
+            TIER_LABELS)])
         self.cfg = cfg
 
-    def path(self, stage: str, output: str | None = None) -> str:
-        base = f"{self.run_dir}/{stage}"
-        return base if output is None else f"{base}/{output}"
+    def folder(self, stage: str) -> str:
+        return f"{self.run_dir}/{stage}"
+
+    def path(self, stage: str, output: str) -> str:
+        """Where an output of a finished stage lies."""
+        return f"{storage.latest_version(self.spark, self.folder(stage))}/{output}"
 
     def read(self, stage: str, output: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage, output))
 
     def done(self, stage: str) -> bool:
-        return storage.exists(self.spark, self.path(stage))
+        return storage.latest_version(self.spark, self.folder(stage)) is not None
 
     def screened(self, with_lines: bool = False) -> screening.Screened:
         """Screening state read back from the stored stages; with_lines also
@@ -74,28 +83,25 @@ class Refresh:
     # ------------------------------------------------------------ stages
 
     def screening(self) -> None:
-        """One shuffle of the raw lines (``cleaning.line_groups``) gives the
-        distinct rows tagged by the first rule that drops them; the stored
-        groups feed both the customer table here and the clean lines and the
-        audit of the next stage."""
-        groups_path = self.path("screening") + ".groups-" + storage.new_version_name()
-        cleaning.line_groups(self.raw).write.parquet(groups_path)
-        groups = self.spark.read.parquet(groups_path)
-        flags = screening.customer_flags(cleaning.clean_from_groups(groups),
-                                         self.cfg.wholesale_units_per_invoice,
-                                         with_products=True)
-        storage.write_stage(self.spark, self.path("screening"), {"customer_screening": flags},
-                            prewritten={"line_groups": groups_path})
+        """The customer table, straight from the raw lines: reports on customers
+        never store a line."""
+        storage.write_stage(self.spark, self.folder("screening"), {
+            "customer_screening": screening.customer_flags(
+                cleaning.clean_transactions(self.raw), self.cfg.wholesale_units_per_invoice,
+                with_products=True)})
 
     def clean_and_screen(self) -> None:
-        """Retail and wholesale lines, return rates and the cleaning audit,
-        all read off the stored line groups and customer table."""
-        groups = self.read("screening", "line_groups")
+        """Retail and wholesale lines, return rates and the cleaning audit, all
+        read off one stored table of distinct raw rows (``cleaning.line_groups``)."""
+        version = storage.new_version_name()
+        groups_path = f"{self.folder('clean_and_screen')}/{version}/line_groups"
+        cleaning.line_groups(self.raw).write.parquet(groups_path)
+        groups = self.spark.read.parquet(groups_path)
         flags = self.read("screening", "customer_screening")
         clean = cleaning.clean_from_groups(groups)
         excluded = flags.filter(~screening.is_retail()).select("customer_id")
         bulk = flags.filter("is_wholesale").select("customer_id")
-        storage.write_stage(self.spark, self.path("clean_and_screen"), {
+        storage.write_stage(self.spark, self.folder("clean_and_screen"), {
             "retail_lines": clean.join(excluded, "customer_id", "left_anti")
             .select(*clean.columns),
             "wholesale_lines": clean.join(bulk, "customer_id", "left_semi")
@@ -103,12 +109,12 @@ class Refresh:
             "return_rate": flags.select("customer_id", "invoices", "cancelled_invoices",
                                         "return_rate"),
             "cleaning_audit": cleaning.audit_from_groups(groups),
-        })
+        }, version=version)
 
     def rfm_segmentation(self) -> None:
         base = self._screened()
         table = rfm.rfm_segmentation(base)
-        storage.write_stage(self.spark, self.path("rfm_segmentation"), {
+        storage.write_stage(self.spark, self.folder("rfm_segmentation"), {
             "rfm": table,
             "rfm_correlation": rfm.rfm_correlation(table),
             "segment_distribution": rfm.segment_distribution(table),
@@ -118,7 +124,7 @@ class Refresh:
         clustered = clustering.cluster_customers(
             self.read("rfm_segmentation", "rfm"), self.cfg.n_clusters, self.cfg.cluster_starts,
             self.cfg.seed)
-        storage.write_stage(self.spark, self.path("cluster_customers"), {
+        storage.write_stage(self.spark, self.folder("cluster_customers"), {
             "clusters": clustered,
             "cluster_profile": clustering.cluster_profile(clustered),
             "cluster_segment_crosstab": clustering.cluster_segment_crosstab(clustered),
@@ -130,13 +136,13 @@ class Refresh:
                              F.count_if("is_inactive").alias("inactive")).withColumn(
             "inactive_rate", F.try_divide(F.col("inactive").cast("double"),
                                           F.col("customers").cast("double")))
-        storage.write_stage(self.spark, self.path("inactivity_labels"),
+        storage.write_stage(self.spark, self.folder("inactivity_labels"),
                             {"labels": labels, "summary": summary})
 
     def build_churn_dataset(self) -> None:
         dataset = churn.churn_dataset(self._screened(with_lines=True), self.cfg.holdout_days)
         balance = dataset.groupBy("is_churned").agg(F.count(F.lit(1)).alias("customers"))
-        storage.write_stage(self.spark, self.path("build_churn_dataset"), {
+        storage.write_stage(self.spark, self.folder("build_churn_dataset"), {
             "dataset": dataset,
             "feature_summary": churn.feature_summary(dataset),
             "class_balance": balance,
@@ -151,7 +157,7 @@ class Refresh:
                                                  F.col("prediction").alias("predicted"))
                                     ).withColumn("model", F.lit(name))
 
-        storage.write_stage(self.spark, self.path("evaluate_churn_models"), {
+        storage.write_stage(self.spark, self.folder("evaluate_churn_models"), {
             "metrics": ev.metrics,
             "logistic_predictions": ev.logistic,
             "boosted_predictions": ev.boosted,
@@ -164,7 +170,7 @@ class Refresh:
     def estimate_clv(self) -> None:
         value = clv.estimate_clv(self.read("rfm_segmentation", "rfm"), self._screened(),
                                  self.cfg.min_history_days)
-        storage.write_stage(self.spark, self.path("estimate_clv"), {
+        storage.write_stage(self.spark, self.folder("estimate_clv"), {
             "clv": value,
             "clv_coverage": clv.clv_coverage(value),
             "clv_distribution": clv.clv_distribution(value),
@@ -179,7 +185,7 @@ class Refresh:
         table = actions.attach_action(tiered, self.rules).select(*clv.CLV_COLUMNS,
                                                                  *actions.ACTION_COLUMNS)
         table = table.persist()
-        storage.write_stage(self.spark, self.path("build_action_table"), {
+        storage.write_stage(self.spark, self.folder("build_action_table"), {
             "action_table": table,
             "risk_value_counts": actions.risk_value_counts(table),
         })
@@ -187,20 +193,12 @@ class Refresh:
 
     def dashboard_artifacts(self) -> None:
         """Monthly revenue as a CSV file with a header and the summary JSON."""
-        path = self.path("dashboard_artifacts")
-        if storage.exists(self.spark, path):
-            return
         retail = self.read("clean_and_screen", "retail_lines")
-        staging = f"{path}.staging-{storage.new_version_name()}"
-        writer = reports.monthly_revenue(retail).coalesce(1).write.mode("errorifexists")
-        for k, v in CSV_OPTIONS.items():
-            writer = writer.option(k, v)
-        writer.csv(f"{staging}/monthly_revenue")
-        storage.write_text_once(self.spark, f"{staging}/summary.json",
-                                reports.summary_json_text(reports.dataset_summary(retail)))
-        if not storage.rename_into_place(self.spark, staging, path) and not self.done(
-                "dashboard_artifacts"):
-            raise OSError(f"could not move {staging} to {path}")
+        storage.write_stage(
+            self.spark, self.folder("dashboard_artifacts"), {},
+            texts={"summary.json": reports.summary_json_text(reports.dataset_summary(retail))},
+            csv={"monthly_revenue": reports.monthly_revenue(retail).coalesce(1)},
+            csv_options=CSV_OPTIONS)
 
     # ------------------------------------------------------------ driver
 
@@ -212,6 +210,13 @@ class Refresh:
             getattr(self, stage)()
         return self
 
+    def rebuild(self, stage: str) -> "Refresh":
+        """Build a stage and the stages it reads anew, in place of stored ones."""
+        for dep in DEPENDS[stage]:
+            self.rebuild(dep)
+        getattr(self, stage)()
+        return self
+
     def run(self) -> DataFrame:
         for stage in STAGES:
             self.ensure(stage)

@@ -22,14 +22,11 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def month_grid(lines: DataFrame) -> DataFrame:
-    """Every calendar month from the first line's to the last line's, as month_end.
-
-    One row per month of the data's span, generated from a single row.
-    """
-    bounds = lines.agg(F.min("invoice_ts").alias("lo"), F.max("invoice_ts").alias("hi"))
+def month_grid(months: DataFrame) -> DataFrame:
+    """Every calendar month from the first month_end to the last."""
+    bounds = months.agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
     starts = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence(
-        F.trunc(F.to_date("lo"), "month"), F.trunc(F.to_date("hi"), "month"),
+        F.trunc("lo", "month"), F.trunc("hi", "month"),
         F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     return starts.select(F.last_day("month_start").alias("month_end"))
 
@@ -38,7 +35,7 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Net revenue per calendar month, empty months between first and last as 0."""
     per_month = lines.groupBy(month_end("invoice_ts").alias("month_end")).agg(
         F.sum("line_total").alias("revenue"))
-    return (month_grid(lines).join(per_month, "month_end", "left")
+    return (month_grid(per_month).join(per_month, "month_end", "left")
             .select("month_end", F.coalesce(F.col("revenue"), F.lit(0))
                     .cast("decimal(38,3)").alias("revenue"))
             .orderBy("month_end"))
@@ -78,8 +75,9 @@ def summary_json_text(summary: DataFrame) -> str:
 
 
 def write_summary_json(spark: SparkSession, summary: DataFrame, path: str) -> str:
-    """Publish the summary record as a new version of the JSON table at path."""
-    return storage.publish_text(spark, path, "summary.json", summary_json_text(summary))
+    """Write the summary record in place of the earlier one at path."""
+    return storage.publish_text(spark, path, "summary.json", summary_json_text(summary),
+                                replace=True)
 
 
 def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
@@ -105,22 +103,23 @@ def segment_monthly_revenue(lines: DataFrame, rfm: DataFrame) -> DataFrame:
     by_seg = (per_cm.join(seg, "customer_id")
               .groupBy("month_end", "segment").agg(F.sum("revenue").alias("revenue")))
     segments = seg.select("segment").distinct()
-    grid = month_grid(lines).crossJoin(F.broadcast(segments))
+    grid = month_grid(per_cm).crossJoin(F.broadcast(segments))
     return (grid.join(by_seg, ["month_end", "segment"], "left")
             .select("month_end", "segment", F.coalesce(F.col("revenue"), F.lit(0))
                     .cast("decimal(38,3)").alias("revenue"))
             .orderBy("month_end", "segment"))
 
 
-def cohort_retention(lines: DataFrame) -> DataFrame:
+def cohort_retention(lines: DataFrame, excluded: DataFrame) -> DataFrame:
     """Share of each first-purchase month's customers active in each later month.
 
-    Lines are reduced to distinct (customer, month) pairs first, so the joins
-    move customer-months, not lines. The grid of (cohort, months since) is
+    Lines are reduced to distinct (customer, month) pairs before the excluded
+    customers are dropped, so the joins move customer-months, not lines, and no
+    task gets all lines of a large customer. The grid of (cohort, months since) is
     bounded by the number of months squared.
     """
     active = lines.groupBy("customer_id", month_end("invoice_ts").alias("month_end")).agg(
-        F.count(F.lit(1)).alias("__lines"))
+        F.count(F.lit(1)).alias("__lines")).join(excluded, "customer_id", "left_anti")
     first = active.groupBy("customer_id").agg(F.min("month_end").alias("cohort_month"))
     offsets = active.join(first, "customer_id").select(
         "cohort_month", F.months_between("month_end", "cohort_month").cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS, SEGMENT_RULES
-from tillsight.functions.columns import (half_even_mean, quantile_bucket, segment_name,
+from tillsight.functions.columns import (half_even_mean, quantile_bucket, rounded_mean, segment_name,
                                          whole_days)
 from tillsight.operators.ranking import global_row_number, materialize, partitions_for
 from tillsight.plans.screening import SCREENING_CTES_SQL, Screened, ts_literal
@@ -119,11 +119,6 @@ def rfm_correlation(metrics: DataFrame) -> DataFrame:
     return stats.select(F.inline(F.array(*entries)))
 
 
-def mean_1dp(c: str):
-    """Exact mean rounded half to even to one decimal, as a double."""
-    return F.bround(F.avg(F.col(c).cast("decimal(38,3)")), 1).cast("double")
-
-
 def segment_distribution(rfm: DataFrame) -> DataFrame:
     return (rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
             .orderBy(F.desc("customers"), "segment"))
@@ -132,9 +127,9 @@ def segment_distribution(rfm: DataFrame) -> DataFrame:
 def segment_profile(rfm: DataFrame) -> DataFrame:
     return (rfm.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        mean_1dp("recency").alias("avg_recency"),
-        mean_1dp("frequency").alias("avg_frequency"),
-        mean_1dp("monetary").alias("avg_monetary"),
+        rounded_mean("recency", 1).alias("avg_recency"),
+        rounded_mean("frequency", 1).alias("avg_frequency"),
+        rounded_mean("monetary", 1).alias("avg_monetary"),
     ).orderBy(F.desc("customers"), "segment"))
 
 

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources import storage
+
 EXPORT_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 N_FIELDS = 8
 
@@ -36,6 +38,8 @@ TYPED_SCHEMA = ("file_name STRING, line_no BIGINT, invoice STRING, stock_code ST
                 "description STRING, quantity BIGINT, invoice_ts TIMESTAMP_NTZ, "
                 "price DECIMAL(12,3), customer_id BIGINT, country STRING")
 
+PARSED_SCHEMA = TYPED_SCHEMA + ", line STRING"
+
 
 def _unquote(raw: Column) -> Column:
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
@@ -94,6 +98,18 @@ def load_export_files(lines: DataFrame) -> DataFrame:
     return parse_export_lines(distinct_lines(lines)).filter("valid").select(*TYPED_COLUMNS)
 
 
+def write_export_tables(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the typed lines and the quarantine as two folders of one new version
+    of the table at path, from one parse; returns both as read back."""
+    spark = lines.sparkSession
+    parsed = parse_export_lines(distinct_lines(lines)).withColumn(
+        "kind", F.when(F.col("valid"), "lines").otherwise("quarantine")).drop("valid")
+    folder = storage.publish(parsed, path, partition_by=("kind",))
+    stored = spark.read.schema(parsed.schema).parquet(folder)
+    return (stored.filter("kind = 'lines'").select(*TYPED_COLUMNS),
+            stored.filter("kind = 'quarantine'").select("file_name", "line_no", "line"))
+
+
 def export_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: every non-header line that fails validation, as stored."""
     return parse_export_lines(distinct_lines(lines)).filter(~F.col("valid")).select(

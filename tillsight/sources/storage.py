@@ -1,20 +1,17 @@
 """Table storage over Hadoop's FileSystem API, so the same code works on local
 disks, HDFS and object stores.
 
-Two write disciplines keep every output whole or absent:
-
-* ``write_once``: the table is written to a fresh staging folder and renamed
-  to its final path after Spark's job commit. An existing final path is a
-  complete earlier result and is kept.
-* ``publish``: each run adds a new version folder under the table path and
-  then a commit marker naming it. Readers take the newest committed version,
-  so a rerun replaces what readers see in one step and no reader ever sees a
-  half-written or mixed table. Nothing is deleted; retention of old versions
-  is left to the operator.
+Every write goes to a new version folder under the table's path. A small marker
+naming the version is written last, and readers take the newest version that has
+one. A run that stops halfway leaves a folder without a marker, which no reader
+looks at, and nothing depends on renaming folders, which object stores do by
+copying. Versions of earlier runs are left for the operator to expire; files
+written with ``replace`` drop the versions that this process wrote before.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -46,15 +43,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
 def _create_file(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, False)
@@ -64,134 +52,114 @@ def _create_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def write_text_once(spark: SparkSession, path: str, text: str) -> str:
-    """Write a small text file whole: staged, then renamed into place."""
-    if exists(spark, path):
-        return path
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    _create_file(spark, staging, text)
-    if not _rename(spark, staging, path) and not exists(spark, path):
-        raise OSError(f"could not move {staging} to {path}")
-    return path
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     rows = spark.read.text(path, wholetext=True).collect()
     return rows[0].value if rows else ""
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
-    """Write df to path unless a complete table is already there."""
-    spark = df.sparkSession
-    if exists(spark, path):
-        return path
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(staging)
-    if not _rename(spark, staging, path) and not exists(spark, path):
-        raise OSError(f"could not move {staging} to {path}")
-    return path
-
-
 def new_version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def committed(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions of the table at path, oldest first."""
+    return [n for n in list_names(spark, f"{path}/{COMMITTED}") if n.startswith("v")]
+
+
+def committed_as(spark: SparkSession, path: str, label: str) -> str | None:
+    """The complete version written under a label, such as a batch number."""
+    return next((n for n in committed(spark, path) if n.startswith(f"{label}-")), None)
+
+
 def commit_version(spark: SparkSession, path: str, version: str) -> None:
-    marker = f"{path}/{COMMITTED}/{version}"
-    if not exists(spark, marker):
-        _create_file(spark, marker, version)
+    _create_file(spark, f"{path}/{COMMITTED}/{version}", version)
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    names = [n for n in list_names(spark, f"{path}/{COMMITTED}") if n.startswith("v")]
+    names = committed(spark, path)
     return f"{path}/{names[-1]}" if names else None
 
 
-def publish(df: DataFrame, path: str, fmt: str = "parquet", version: str | None = None,
-            **options) -> str:
-    """Add df as the newest committed version of the table at path."""
-    spark = df.sparkSession
-    version = version or new_version_name()
-    target = f"{path}/{version}"
-    write_once(df, target, fmt, **options)
-    commit_version(spark, path, version)
-    return target
+#: Versions written by this process, by table path.
+_written: dict[str, list[str]] = {}
 
 
-def publish_text(spark: SparkSession, path: str, file_name: str, text: str,
-                 version: str | None = None) -> str:
-    """Add a one-file version (for example a JSON record) to the table at path."""
-    version = version or new_version_name()
-    target = f"{path}/{version}/{file_name}"
-    write_text_once(spark, target, text)
+def _commit(spark: SparkSession, path: str, version: str, replace: bool) -> None:
     commit_version(spark, path, version)
-    return target
+    earlier = _written.get(path, [])
+    if replace:
+        for old in earlier:
+            for part in (f"{path}/{COMMITTED}/{old}", f"{path}/{old}"):
+                fs, p = _fs_and_path(spark, part)
+                fs.delete(p, True)
+        earlier = []
+    _written[path] = [*earlier, version]
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet", label: str | None = None,
+            replace: bool = False, partition_by: tuple[str, ...] = (), **options) -> str:
+    """Add df as the newest version of the table at path; returns its folder.
+
+    A version already complete under the same label is kept and returned.
+    """
+    spark = df.sparkSession
+    done = committed_as(spark, path, label) if label else None
+    if done:
+        return f"{path}/{done}"
+    version = f"{label}-{uuid.uuid4().hex[:8]}" if label else new_version_name()
+    df.write.format(fmt).options(**options).partitionBy(*partition_by).save(f"{path}/{version}")
+    _commit(spark, path, version, replace)
+    return f"{path}/{version}"
 
 
-def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
-                **options) -> DataFrame:
-    current = latest_version(spark, path)
-    if current is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load(current)
+def publish_text(spark: SparkSession, path: str, file_name: str, text: str,
+                 replace: bool = False) -> str:
+    """Add a one-file version (for example a JSON record) to the table at path."""
+    version = new_version_name()
+    _create_file(spark, f"{path}/{version}/{file_name}", text)
+    _commit(spark, path, version, replace)
+    return f"{path}/{version}/{file_name}"
 
 
-def rename_into_place(spark: SparkSession, staging: str, path: str) -> bool:
-    """Move a completed staging folder to its final path."""
-    return _rename(spark, staging, path)
+def write_stage(spark: SparkSession, path: str, tables: dict[str, DataFrame],
+                texts: dict[str, str] | None = None, version: str | None = None,
+                csv: dict[str, DataFrame] | None = None, csv_options: dict | None = None) -> str:
+    """Write all outputs of a pipeline stage as one new version of it.
 
+    ``version`` names a folder that already holds some of the outputs, for
+    example a table that the others were computed from.
+    """
+    version = version or new_version_name()
 
-def write_stage(spark: SparkSession, path: str, tables: dict[str, DataFrame],
-                texts: dict[str, str] | None = None, fmt: str = "parquet",
-                prewritten: dict[str, str] | None = None) -> str:
-    """Write all outputs of a pipeline stage so that the stage folder appears
-    only when every output is complete. An existing stage folder is kept.
-
-    ``prewritten`` names complete folders this run already wrote (for
-    example a table the other outputs were computed from); they are moved
-    into the stage before it appears."""
-    if exists(spark, path):
-        return path
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-
-    def save(item):
+    def save(item) -> None:
         name, df = item
-        df.write.mode("errorifexists").format(fmt).save(f"{staging}/{name}")
+        df.write.parquet(f"{path}/{version}/{name}")
 
     # The outputs are independent jobs; submitting them together lets the
     # scheduler overlap them instead of leaving executors idle between them.
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
         list(pool.map(save, tables.items()))
+    for name, df in (csv or {}).items():
+        df.write.options(**(csv_options or {})).csv(f"{path}/{version}/{name}")
     for name, text in (texts or {}).items():
-        _create_file(spark, f"{staging}/{name}", text)
-    for name, folder in (prewritten or {}).items():
-        if not _rename(spark, folder, f"{staging}/{name}"):
-            raise OSError(f"could not move {folder} into {staging}")
-    if not _rename(spark, staging, path) and not exists(spark, path):
-        raise OSError(f"could not move {staging} to {path}")
-    return path
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short tag of the inputs' file names, sizes and modification times."""
-    import hashlib
-
-    parts = []
-    for path in paths:
-        fs, p = _fs_and_path(spark, path)
-        if not fs.exists(p):
-            parts.append(f"{path}:absent")
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+        _create_file(spark, f"{path}/{version}/{name}", text)
+    commit_version(spark, path, version)
+    return f"{path}/{version}"
+
+
+def file_marks(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every file under path, by file path."""
+    fs, p = _fs_and_path(spark, path)
+    marks = {}
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            marks[str(f.getPath())] = f"{f.getLen()}:{f.getModificationTime()}"
+    return marks
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
+    """A short tag of the inputs' files and of the settings a result depends on."""
+    parts = [sorted(file_marks(spark, path).items()) for path in paths]
+    return hashlib.sha1(repr((parts, settings)).encode("utf-8")).hexdigest()[:16]

@@ -1,32 +1,23 @@
 """An incrementally maintained customer table.
 
-The store keeps two things under its root folder:
-
-* ``lines``: the clean lines already applied, one part per applied batch;
-* ``customers``: one row per customer (first_ts, last_ts, invoices,
-  cancelled_invoices, net_quantity, net_spend, n_unique_products), one
-  version per applied batch.
-
-Applying a batch keeps only lines not seen before (equal in all eight raw
-columns, nulls equal), works out which invoices and products are new to each
-affected customer by looking only at those customers' earlier lines, and
-merges the per-customer increments into the previous version. A batch part
-and its customer version become visible together through one commit marker,
-so a stop at any point leaves either the old or the new state; reapplying a
-batch, or a batch of lines already seen, changes nothing.
+The store keeps the lines applied so far (``line_store``) and a table with one row
+per customer (first_ts, last_ts, invoices, cancelled_invoices, net_quantity,
+net_spend, n_unique_products), of which each batch writes a new version.
+
+Applying a batch keeps only lines not seen before, works out which invoices and
+products are new to the customers in it by looking at those customers' earlier
+lines, and adds the increments to the previous version. A batch applied again, or
+a batch of lines already seen, changes nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.activity import customer_activity
-from tillsight.operators.ranking import materialize
 from tillsight.sources import storage
-from tillsight.sources.tables import CLEAN_LINE_SCHEMA, INVOICE_LINE_COLUMNS
+from tillsight.streaming.line_store import LineStore
 
 CUSTOMER_COLUMNS = ("customer_id", "first_ts", "last_ts", "invoices", "cancelled_invoices",
                     "net_quantity", "net_spend", "n_unique_products")
@@ -40,13 +31,7 @@ class CustomerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.customers_path = f"{self.root}/customers"
-        self.lines_path = f"{self.root}/lines"
-
-    # ------------------------------------------------------------ reading
-
-    def committed(self) -> list[str]:
-        names = storage.list_names(self.spark, f"{self.customers_path}/{storage.COMMITTED}")
-        return [n for n in names if n.startswith("v")]
+        self.store = LineStore(spark, f"{self.root}/lines")
 
     def customers(self) -> DataFrame:
         current = storage.latest_version(self.spark, self.customers_path)
@@ -54,25 +39,13 @@ class CustomerStore:
             return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
         return self.spark.read.parquet(current)
 
-    def lines(self) -> DataFrame:
-        parts = [f"{self.lines_path}/{v}" for v in self.committed()]
-        if not parts:
-            return self.spark.createDataFrame([], CLEAN_LINE_SCHEMA)
-        return self.spark.read.schema(CLEAN_LINE_SCHEMA).parquet(*parts)
-
-    # ------------------------------------------------------------ writing
-
-    def apply(self, clean_lines: DataFrame, version: str | None = None) -> str:
-        """Merge a batch of clean lines; returns the committed version name."""
-        version = version or storage.new_version_name()
-        if version in self.committed():
-            return version
-        seen = self.lines()
-        batch = clean_lines.select(*CLEAN_LINE_SCHEMA.fieldNames()).dropDuplicates(
-            list(INVOICE_LINE_COLUMNS))
-        same = reduce(lambda a, b: a & b,
-                      [batch[c].eqNullSafe(seen[c]) for c in INVOICE_LINE_COLUMNS])
-        new = materialize(batch.join(seen, same, "left_anti"))
+    def apply(self, lines: DataFrame, label: str | None = None) -> None:
+        """Merge a batch of raw lines; a batch with a label is merged only once."""
+        label = label or storage.new_version_name()
+        if storage.committed_as(self.spark, self.customers_path, label):
+            return
+        new = self.store.add(lines, label)
+        seen = self.store.lines(before=label)
         affected = new.select("customer_id").distinct()
         earlier = seen.join(affected, "customer_id", "left_semi")
         new_invoices = (new.select("customer_id", "invoice", "is_cancellation").distinct()
@@ -105,10 +78,7 @@ class CustomerStore:
             plus("net_spend", "d_spend").cast("decimal(38,3)").alias("net_spend"),
             plus("n_unique_products", "d_prod").cast("long").alias("n_unique_products"),
         )
-        storage.write_once(new, f"{self.lines_path}/{version}")
-        storage.write_once(merged, f"{self.customers_path}/{version}")
-        storage.commit_version(self.spark, self.customers_path, version)
-        return version
+        storage.publish(merged, self.customers_path, label=label)
 
 
 def batch_customer_state(clean: DataFrame) -> DataFrame:

@@ -1,155 +1,120 @@
 """Structured Streaming jobs over arriving invoice lines and export files.
 
-Each job reads a file source (a landing folder or file pattern) as a stream
-and keeps its progress in a checkpoint folder, so a stopped job restarts
-where it left off. Outputs are exactly once: file sinks log their committed
-files, and the foreachBatch merges write one version per micro-batch id,
-skipping a batch id that is already committed when a batch is replayed.
-
-Lines are cleaned by the batch rules. Repeats are removed across the whole
-stream with a watermark on the invoice time: lines arrive up to 59 days
-after their invoice time, so the dedupe state is kept for 60 days of event
-time and then dropped, which bounds the state however long the stream runs.
+Each job reads a file source (a landing folder or file pattern) as a stream, a
+bounded number of files at a time, and keeps its progress in a checkpoint folder,
+so a stopped job restarts where it left off. Every micro-batch writes under its
+own number, and a batch that is replayed finds what it has written, so each line
+counts once.
+
+Lines are cleaned by the batch rules. Repeats are found by comparing a batch with
+the stored lines (``line_store``), not within a time limit, so lines may arrive in
+any order and as late as they like.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.columns import month_end
-from tillsight.plans.cleaning import CLEAN_TRANSACTIONS_SQL, keeps_line, with_line_measures
+from tillsight.plans.cleaning import CLEAN_TRANSACTIONS_SQL
 from tillsight.sources import export_csv, storage
-from tillsight.sources.tables import INVOICE_LINE_COLUMNS
 from tillsight.streaming.customer_store import CustomerStore
+from tillsight.streaming.line_store import LineStore
 
-LATENESS = "60 days"
+#: Most files in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
 MONTHLY_SCHEMA = "month_end DATE, lines BIGINT, revenue DECIMAL(38,3)"
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+def read_stream(spark: SparkSession, source: str, schema,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def clean_stream(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Clean lines, repeats removed across the stream within the watermark."""
-    kept = lines.select(*INVOICE_LINE_COLUMNS).filter(keeps_line())
-    deduped = (kept.withColumn("__event_time", F.col("invoice_ts").cast("timestamp"))
-               .withWatermark("__event_time", lateness)
-               .dropDuplicatesWithinWatermark(list(INVOICE_LINE_COLUMNS))
-               .drop("__event_time"))
-    return with_line_measures(deduped)
+def _label(batch_id: int) -> str:
+    return f"v{batch_id:020d}"
 
 
-def _run(query: StreamingQuery) -> None:
+def _for_each_batch(source: DataFrame, checkpoint: str, work) -> None:
+    """Call work(batch, label) for all input available, then stop."""
+    query = source.writeStream.foreachBatch(lambda batch, i: work(batch, _label(i))).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def ingest_lines(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Append clean lines to a Parquet table exactly once; returns the table."""
-    q = (clean_stream(lines).writeStream.format("parquet")
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start(out))
-    _run(q)
-    return lines.sparkSession.read.parquet(out)
-
+    """Add clean lines to a stored table, each distinct one once; returns the table."""
+    store = LineStore(lines.sparkSession, out)
+    _for_each_batch(lines, checkpoint, store.add)
+    return store.lines()
 
-def _version(batch_id: int) -> str:
-    return f"v{batch_id:020d}"
 
-
-def monthly_revenue(lines: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def monthly_revenue(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep a monthly (lines, revenue) table current; returns its newest version.
 
-    Each micro-batch's clean lines are summed per month and added to the
-    previous version of the table; the table has one row per month, so
-    rewriting it per batch is cheap.
+    Each batch's new lines are summed per month and added to the previous version
+    of the table, which has one row per month.
     """
     spark = lines.sparkSession
+    store, table = LineStore(spark, f"{root}/lines"), f"{root}/monthly"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        if storage.exists(spark, f"{table}/{storage.COMMITTED}/{version}"):
-            return
-        delta = batch.groupBy(month_end("invoice_ts").alias("month_end")).agg(
-            F.count(F.lit(1)).alias("d_lines"), F.sum("line_total").alias("d_rev"))
-        current = storage.latest_version(spark, table)
-        prev = (spark.read.parquet(current) if current
-                else spark.createDataFrame([], MONTHLY_SCHEMA))
-        merged = prev.join(delta, "month_end", "full_outer").select(
-            "month_end",
-            (F.coalesce(F.col("lines"), F.lit(0)) + F.coalesce(F.col("d_lines"), F.lit(0)))
-            .cast("long").alias("lines"),
-            (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("d_rev"), F.lit(0)))
-            .cast("decimal(38,3)").alias("revenue"))
-        storage.publish(merged, table, version=version)
-
-    q = (clean_stream(lines).writeStream.foreachBatch(merge)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-    current = storage.latest_version(spark, table)
-    if current is None:
-        return spark.createDataFrame([], MONTHLY_SCHEMA)
-    return spark.read.parquet(current).orderBy("month_end")
+    def current() -> DataFrame:
+        newest = storage.latest_version(spark, table)
+        return spark.read.parquet(newest) if newest else spark.createDataFrame([], MONTHLY_SCHEMA)
+
+    def merge(batch: DataFrame, label: str) -> None:
+        delta = store.add(batch, label).groupBy(month_end("invoice_ts").alias("month_end")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue"))
+        if not storage.committed_as(spark, table, label):
+            storage.publish(current().unionByName(delta).groupBy("month_end").agg(
+                F.sum("lines").alias("lines"),
+                F.sum("revenue").cast("decimal(38,3)").alias("revenue")), table, label=label)
+
+    _for_each_batch(lines, checkpoint, merge)
+    return current().orderBy("month_end")
 
 
 def customer_state(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Upsert a per-customer table from the stream; returns its newest version."""
     store = CustomerStore(lines.sparkSession, root)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, _version(batch_id))
-
-    q = (clean_stream(lines).writeStream.foreachBatch(merge)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    _for_each_batch(lines, checkpoint, store.apply)
     return store.customers()
 
 
-def ingest_exports(export_lines: DataFrame, typed_out: str, quarantine_out: str,
-                   checkpoint: str) -> DataFrame:
-    """Parse export lines as they arrive: valid typed lines and quarantine.
+def ingest_exports(export_lines: DataFrame, out: str, checkpoint: str
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Parse export lines as they arrive; returns typed lines and quarantine.
 
-    A file arrives whole in one micro-batch, so copies of a stored line
-    (same file and line number) are dropped within the batch, without
-    streaming state. Each batch writes one part to each table and then one
-    commit marker; a replayed batch id finds its marker and writes nothing,
-    so every line lands exactly once. Returns the typed lines.
+    A line is known by its file name and number. Copies are dropped within a batch
+    and against all stored lines, so a file delivered again later adds nothing.
     """
     spark = export_lines.sparkSession
-    marker_root = f"{checkpoint}/parts"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        if storage.exists(spark, f"{marker_root}/{storage.COMMITTED}/{version}"):
+    def stored(kind: str, columns) -> DataFrame:
+        parts = [f"{out}/{v}/{kind}" for v in storage.committed(spark, out)]
+        if not parts:
+            return spark.createDataFrame([], export_csv.PARSED_SCHEMA).select(*columns)
+        return spark.read.schema(export_csv.PARSED_SCHEMA).parquet(*parts).select(*columns)
+
+    def write(batch: DataFrame, label: str) -> None:
+        if storage.committed_as(spark, out, label):
             return
-        parsed = export_csv.parse_export_lines(export_csv.distinct_lines(batch))
-        storage.write_stage(spark, f"{typed_out}/{version}", {
-            "lines": parsed.filter("valid").select(*export_csv.TYPED_COLUMNS)})
-        storage.write_stage(spark, f"{quarantine_out}/{version}", {
-            "lines": parsed.filter(~F.col("valid")).select("file_name", "line_no", "line")})
-        storage.commit_version(spark, marker_root, version)
-
-    q = (export_lines.writeStream.foreachBatch(write)
-         .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
-    _run(q)
-    return committed_parts(spark, typed_out, marker_root, export_csv.TYPED_SCHEMA)
-
-
-def committed_parts(spark: SparkSession, table: str, marker_root: str, schema) -> DataFrame:
-    """Union of the committed per-batch parts of a table."""
-    names = [n for n in storage.list_names(spark, f"{marker_root}/{storage.COMMITTED}")
-             if n.startswith("v")]
-    if not names:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table}/{n}/lines" for n in names])
+        key = ["file_name", "line_no"]
+        seen = stored("lines", key).unionByName(stored("quarantine", key))
+        parsed = export_csv.parse_export_lines(
+            export_csv.distinct_lines(batch).join(seen, key, "left_anti"))
+        storage.write_stage(spark, out, {
+            "lines": parsed.filter("valid").drop("valid"),
+            "quarantine": parsed.filter("not valid").drop("valid"),
+        }, version=storage.new_version_name().replace("v", f"{label}-", 1))
+
+    _for_each_batch(export_lines, checkpoint, write)
+    return (stored("lines", export_csv.TYPED_COLUMNS),
+            stored("quarantine", ("file_name", "line_no", "line")))
 
 
 # The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
