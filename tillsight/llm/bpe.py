@@ -11,7 +11,8 @@ The word table covers a slice of texts inside a task; slices are cut by size,
 so memory stays the same for any number of texts, and nothing is shuffled.
 
 Defined results: a null or empty text has no tokens and decodes to an empty
-text; other columns, null ids and repeated rows pass through unchanged.
+text; other columns, null ids and repeated rows pass through unchanged, except
+that a column named like a result is replaced.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text",
            tokens: str = "tokens") -> DataFrame:
     """Add the text's token ids, packed as little-endian unsigned 32-bit
     integers, in place of the text column."""
-    kept = [f for f in docs.schema.fields if f.name != text]
+    kept = [f for f in docs.schema.fields if f.name not in (text, tokens)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
@@ -103,6 +104,8 @@ def decode(docs: DataFrame, definition: str, tokens: str = "tokens",
            text: str = "decoded") -> DataFrame:
     """Add the decoded text: the pieces of the ids with a blank between them,
     as the tokenizer's own decoding gives them when it names no decoder."""
+    kept = [f for f in docs.schema.fields if f.name != text]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(_tokenizer(definition))
         for batch in batches:
@@ -113,7 +116,8 @@ def decode(docs: DataFrame, definition: str, tokens: str = "tokens",
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], ends]), pa.int32()), pieces.take(pa.array(ids)))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pc.binary_join(lists, " ")], [*part.schema.names, text])
+                    [*(part.column(f.name) for f in kept), pc.binary_join(lists, " ")],
+                    [*(f.name for f in kept), text])
 
     return docs.mapInArrow(run, T.StructType(
-        [*docs.schema.fields, T.StructField(text, T.StringType())]))
+        [*kept, T.StructField(text, T.StringType())]))

@@ -15,7 +15,8 @@ directory, not for each file.
 Defined results: null and empty texts have no notice and inherit; ties between
 templates go to the first name; two licence files in one directory: the better
 match, then the first name; rows with a null path keep their own licence and
-inherit nothing; repeated rows give repeated rows.
+inherit nothing; repeated rows give repeated rows; columns named like a result
+are replaced.
 """
 
 from __future__ import annotations
@@ -100,6 +101,7 @@ def _folder(path: Column) -> Column:
 def detect(files: DataFrame) -> DataFrame:
     """Add license, cosine, and license_from (``file``, or the directory it is
     inherited from) to files with path and text, in place of the text."""
+    files = files.drop("license", "cosine", "license_from")
     read = stored(files.withColumn("notice", _notice(F.col("text"))).drop("text"), "license-notices")
     found = stored(own_licenses(read), "licenses")
     named = read.join(found, "notice", "left").drop("notice").withColumn("_in", _folder(F.col("path")))

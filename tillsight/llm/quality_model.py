@@ -14,7 +14,8 @@ numbers at most, whatever the size of the corpus.
 
 Defined results: an empty or null text has no shape and gets the share of good
 labels; so does every text if no label is given. Rows with a null label or a
-null text teach nothing. Other columns, null ids and repeated rows pass through.
+null text teach nothing. Other columns, null ids and repeated rows pass through;
+a column named like the score is replaced.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def _votes(counts: np.ndarray, model: Model) -> np.ndarray:
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
     """Add the share of similar labelled documents that are good, in place of
     the text."""
-    kept = [f for f in docs.schema.fields if f.name != text]
+    kept = [f for f in docs.schema.fields if f.name not in (text, name)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,8 @@ A word is a run of characters other than the six ASCII white-space characters;
 a line has words if it holds any. A null text is an empty one.
 
 Defined results: a text without words fails the length rule and has zero
-ratios; other columns, null ids and repeated rows pass through unchanged.
+ratios; other columns, null ids and repeated rows pass through unchanged, except
+that columns named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -43,6 +44,12 @@ RULES = (
 )
 
 
+#: Columns that ``judge`` adds.
+RESULTS = ("n_words", "n_repeat_words", "n_stop_words", "n_lines", "n_dup_lines", "word_chars",
+           "n_symbols", "n_capitals", "repeated_word_share", "mean_word_chars", "symbols_per_word",
+           "capital_share", "stop_word_share", "repeated_line_share", "failed", "kept")
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate value once for each row and use it inside body, where naming
     the column again would evaluate it for every array element."""
@@ -118,7 +125,7 @@ def _share(part: str, whole: str) -> Column:
 def judge(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
     """Add the counts, the measures the rules name, ``failed`` (the measures
     out of range) and ``kept`` in place of the text."""
-    counted = docs.withColumn("_m", measures(F.col(text))).drop(text).select(
+    counted = docs.drop(*RESULTS).withColumn("_m", measures(F.col(text))).drop(text).select(
         "*", "_m.words.*", "_m.lines.*", "_m.word_chars", "_m.n_symbols", "_m.n_capitals"
     ).drop("_m")
     shares = counted.withColumns({

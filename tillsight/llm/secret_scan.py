@@ -11,7 +11,7 @@ Every span carries its novelty, in added bytes per byte. Positions are code
 points, the end exclusive; the spans of one kind never overlap.
 
 Defined results: a null or empty text has no spans; other columns, null ids
-and repeated rows pass through unchanged.
+and repeated rows pass through unchanged, a column named ``secrets`` excepted.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def _run(docs: DataFrame, schema: T.StructType, text: str, identifiers: str, cha
 
 def scan(docs: DataFrame, identifiers: str = IDENTIFIERS, text: str = "text") -> DataFrame:
     """Add ``secrets``, the spans found in each text, in place of the text."""
-    kept = [f for f in docs.schema.fields if f.name != text]
+    kept = [f for f in docs.schema.fields if f.name not in (text, "secrets")]
     names = [f.name for f in SPANS.elementType.fields]
     kind = pa.list_(pa.struct(list(zip(names, (pa.string(), pa.int64(), pa.int64(), pa.float64())))))
 
