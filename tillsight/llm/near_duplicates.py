@@ -12,12 +12,13 @@ least ``SIMILARITY``; linked documents form components.
    50,000 pairs.
 3. Inside a bucket every class is compared with the bucket's smallest id
    first, never with all others. Linked classes are merged into components.
-4. Only buckets that still hold several components are looked at again:
-   classes outside the component of the bucket's smallest id are compared with
-   the classes of the other components. This finds links the first comparison
-   could not see.
-5. A comparison first checks the minima of both classes, then confirms the
-   link on the full sets.
+4. Only buckets that still hold several components are looked at again, for
+   links the first comparison could not see. Their classes are compared in
+   blocks of ``BLOCK`` inside tasks, pairs of one component left out, and only
+   links come back as rows.
+5. A comparison first verifies signatures: the sizes of both sets, and one bit
+   of each minimum, which agree in 7 of 8 places at similarity 0.75. Only pairs
+   that pass are confirmed on the full sets.
 
 Defined results: a text without words (null, empty) has no shingles and is
 linked with nothing; a text of fewer than five words is one shingle; rows
@@ -33,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm import words
@@ -43,9 +44,12 @@ from tillsight.llm.storage import stored
 SIMILARITY = 0.75
 BANDS = 40
 ROWS = 5
-#: Share of equal minima below which a pair is dropped before the exact check:
-#: five standard deviations under the similarity asked for.
-SIGNATURE_SHARE = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
+#: Most differing bits among the minima's: 4.5 standard deviations above the
+#: expected number at the similarity asked for. One link in 300,000 has more.
+MOST_BITS = BANDS * ROWS * 0.125 + 4.5 * (BANDS * ROWS * 0.125 * 0.875) ** 0.5
+
+#: Most classes of one bucket that a task compares with as many others.
+BLOCK = 2000
 
 _SEEDS = np.random.default_rng(20231).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
@@ -70,6 +74,13 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(least: np.ndarray) -> list[int]:
+    """The lowest bit of every minimum, packed into four integers."""
+    bits = np.zeros(256, np.uint8)
+    bits[:len(least)] = least & np.uint32(1)
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
         for part in words.slices(batch):
@@ -79,48 +90,74 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np
 
 def _signatures(batches):
     for ids, sets in _sets(batches):
+        least = [minima(s) for s in sets]
         yield pa.RecordBatch.from_arrays([
             ids,
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
-            pa.array([band_keys(minima(s)) if len(s) else None for s in sets],
+            pa.array([band_keys(m) if len(s) else None for s, m in zip(sets, least)],
                      pa.list_(pa.int64())),
-        ], ["doc_id", "n_shingles", "set_id", "bands"])
+            pa.array([sketch(m) for m in least], pa.list_(pa.int64())),
+        ], ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
 
 
 def _full_sets(batches):
     for ids, sets in _sets(batches):
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array([minima(s).tobytes() for s in sets], pa.binary()),
-             pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "minima", "shingles"])
+            [ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
 
 def _linked(batches):
     for batch in batches:
-        a, b, *data = (c.to_pylist() for c in batch.columns)
-        keep = []
-        for least_a, set_a, least_b, set_b in zip(*data):
-            same = np.frombuffer(least_a, np.uint32) == np.frombuffer(least_b, np.uint32)
-            link = same.mean() >= SIGNATURE_SHARE
-            if link:
-                x, y = np.frombuffer(set_a, np.uint64), np.frombuffer(set_b, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                link = 100 * common >= 100 * SIMILARITY * (len(x) + len(y) - common)
-            keep.append(link)
-        keep = pa.array(keep, pa.bool_())
+        keep = pa.array(map(_linked_sets, batch.column(2).to_pylist(),
+                            batch.column(3).to_pylist()), pa.bool_())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
 
+def _linked_sets(x: bytes, y: bytes) -> bool:
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return common >= SIMILARITY * (len(x) + len(y) - common)
+
+
+def _links_in_block(group: pa.Table) -> pa.Table:
+    """Links between classes of different components in two blocks of a bucket."""
+    numbers = {c: group.column(c).to_numpy() for c in ("node", "component", "own", "low", "high")}
+    node, component, own = numbers["node"], numbers["component"], numbers["own"]
+    low, high, band = numbers["low"][0], numbers["high"][0], group.column("band")[0].as_py()
+    signature = group.column("signature").combine_chunks()
+    size = signature.field("n_shingles").to_numpy()
+    bits = np.stack(signature.field("sketch").to_numpy(zero_copy_only=False)).view(np.uint64)
+    bands = np.stack(group.column("bands").to_numpy())
+    sets = group.column("shingles")
+    left, right, found = np.flatnonzero(own == low), np.flatnonzero(own == high), []
+    for i in left:
+        j = right[(component[right] != component[i]) & ((low != high) | (node[right] > node[i]))]
+        j = j[np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j])]
+        j = j[np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1) <= MOST_BITS]
+        # Classes that share several buckets are compared in the first of them.
+        j = j[bands[j, (bands[j] == bands[i]).argmax(axis=1)] == band]
+        found += [(node[i], node[k]) for k in j if _linked_sets(sets[i].as_py(), sets[k].as_py())]
+    return pa.table({"a": pa.array([int(min(x)) for x in found], pa.int64()),
+                     "b": pa.array([int(max(x)) for x in found], pa.int64())})
+
+
+def _alike(x: str, y: str) -> Column:
+    """Whether two signatures (structs of size and sketch) allow a link."""
+    size_x, size_y = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    apart = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
+                 for i in range(4)), F.lit(0))
+    return (F.least(size_x, size_y) >= SIMILARITY * F.greatest(size_x, size_y)) & (
+        apart <= MOST_BITS)
+
+
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    left = sets.select(F.col("node").alias("a"), F.col("minima").alias("minima_a"),
-                       F.col("shingles").alias("shingles_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("minima").alias("minima_b"),
-                        F.col("shingles").alias("shingles_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", "minima_a", "shingles_a", "minima_b", "shingles_b")
-            .mapInArrow(_linked, "a long, b long"))
+    """The pairs (a, b) whose full sets reach the similarity."""
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("shingles_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", "shingles_a", "shingles_b").mapInArrow(_linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -130,40 +167,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         F.col("doc_id").isNotNull())
     signed = stored(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_id binary, bands array<long>"),
+        _signatures, "doc_id long, n_shingles long, set_id binary, bands array<long>, "
+        "sketch array<long>"),
         "minhash-signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node")), "minhash-classes")
 
     banded = (signed.withColumnRenamed("doc_id", "node").join(classes, ["node", "set_id"])
-              .select("node", F.explode("bands").alias("band")))
+              .select("node", F.explode("bands").alias("band")).repartition("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")
                                         ).where("first < last")
     members = stored(banded.join(shared.select("band", "first"), "band").distinct(),
                      "minhash-buckets")
 
-    sets = stored(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id",
-                             "left_semi")
-                  .mapInArrow(_full_sets, "node long, minima binary, shingles binary"),
-                  "minhash-sets")
+    signatures = stored(signed.select(
+        F.col("doc_id").alias("node"), "set_id", F.struct("n_shingles", "sketch").alias("signature"),
+        "bands").join(classes, ["node", "set_id"]).drop("set_id").join(
+        members.select("node").distinct(), "node"), "minhash-sketches")
     starred = members.where("node > first").select(
-        F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+        F.col("first").alias("a"), F.col("node").alias("b")).distinct().join(
+        signatures.select(F.col("node").alias("a"), F.col("signature").alias("of_a")), "a").join(
+        signatures.select(F.col("node").alias("b"), F.col("signature").alias("of_b")), "b").where(
+        _alike("of_a", "of_b")).select("a", "b")
+    sets = stored(texts.join(signatures.select(F.col("node").alias("doc_id")), "doc_id",
+                             "left_semi").mapInArrow(_full_sets, "node long, shingles binary"),
+                  "minhash-sets")
     found = stored(links(starred, sets), "minhash-links")
     grouped = connected_components(found)
 
-    placed = members.join(grouped, "node", "left").select(
-        "band", "node", "first", F.coalesce("component", "node").alias("component"))
-    heads = placed.where("node = first").select("band", F.col("component").alias("head"))
-    split = stored(placed.join(heads, "band"), "minhash-placed")
-    strays = split.where("component != head and node != first").select(
-        "band", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    others = split.where("node != first").select(
-        "band", F.col("node").alias("b"), F.col("component").alias("component_b"),
-        (F.col("component") != F.col("head")).alias("stray"))
-    rest = strays.join(others, "band").where(
-        "component_a != component_b and (not stray or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(links(rest, sets), "minhash-links")
+    placed = members.where("node != first").join(grouped, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component"))
+    uneven = placed.groupBy("band").agg(
+        F.count("*").alias("classes"), F.min("component").alias("least"),
+        F.max("component").alias("most")).where("least < most").select(
+        "band", F.ceil(F.col("classes") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    compared = placed.join(uneven, "band").select("*", own.alias("own"), other.alias("other")).select(
+        "band", "node", "component", "own", F.least("own", "other").alias("low"),
+        F.greatest("own", "other").alias("high")).join(signatures, "node").join(sets, "node")
+    more = stored(compared.groupBy("band", "low", "high").applyInArrow(
+        _links_in_block, "a long, b long").distinct(), "minhash-links")
     if not more.isEmpty():
         grouped = connected_components(found.unionByName(more))
 
