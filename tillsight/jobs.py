@@ -395,6 +395,12 @@ def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.choose_k(rfm.rfm_metrics(retail_base_of(spark, data_dir)))
 
 
+def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import clustering
+
+    return clustering.compare_cluster_counts(rfm.rfm_metrics(retail_base_of(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- whole chain
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -239,6 +240,23 @@ def choose_k(metrics: DataFrame, ks=range(2, 9), starts: int = DEFAULTS.cluster_
     return metrics.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
+def compare_cluster_counts(metrics: DataFrame, ks=range(2, 9), starts: int = DEFAULTS.cluster_starts,
+                           seed: int = DEFAULTS.seed) -> DataFrame:
+    """Inertia and silhouette on squared distances of the best clustering for each k.
+
+    Mean squared distances to a cluster follow from its sums, so the work grows
+    with the number of customers, not with its square as in ``choose_k``."""
+    points = materialize(cluster_features(metrics))
+    rows = []
+    for k in ks:
+        assigned, _, inertia = fit_clusters(points, k, starts, seed)
+        grouped = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="features").transform(assigned)
+        found = grouped.select("cluster").distinct().count()
+        score = ClusteringEvaluator(predictionCol="cluster").evaluate(grouped) if found > 1 else 0.0
+        rows.append((int(k), inertia, score))
+    return metrics.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")
+
+
 # The expected result as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
 
 CLUSTER_FEATURES_SQL = f"""
