@@ -116,7 +116,7 @@ def _training_input(df: DataFrame) -> DataFrame:
     data = materialize(data)
     n = data.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    return data.repartition(parts) if parts > 1 else data.coalesce(1)
+    return data.repartition(parts, "customer_id")
 
 
 def fit_boosted(train: DataFrame, cfg: Thresholds = DEFAULTS):
