@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 from tillsight.llm import words
 
 WORDS_AT_ONCE = 20_000
+#: Text encoded at once; more saves repeated words and takes more memory.
+TEXT_BYTES = 4 << 20
 
 
 def load(file_name: str, folder: str | None = None) -> str:
@@ -83,7 +85,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
-            for part in words.slices(batch, text):
+            for part in words.slices(batch, text, TEXT_BYTES):
                 packed = pa.array(_encode_texts(tokenizer, part.column(text)), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(f.name) for f in kept), packed],
