@@ -53,8 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with a digest of the text they decode to."""
-    definition = bpe.load(TOKENIZER)
-    return bpe.decode(bpe.encode(docs, definition), definition).withColumns({
+    return bpe.encode_and_decode(docs, bpe.load(TOKENIZER)).withColumns({
         "n_tokens": (F.octet_length("tokens") / 4).cast("long"),
         "decoded_sha256": F.sha2(F.encode("decoded", "UTF-8"), 256)}).drop("decoded")
 

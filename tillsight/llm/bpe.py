@@ -18,7 +18,7 @@ that a column named like a result is replaced.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ WORDS_AT_ONCE = 20_000
 #: Text encoded at once; more saves repeated words and takes more memory.
 TEXT_BYTES = 4 << 20
 
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def load(file_name: str, folder: str | None = None) -> str:
     """A tokenizer's definition as text, to hand to ``encode`` and ``decode``.
@@ -76,22 +78,29 @@ def _encode_texts(tokenizer, texts: pa.Array) -> list[bytes]:
     return [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def encode(docs: DataFrame, definition: str, text: str = "text",
-           tokens: str = "tokens") -> DataFrame:
-    """Add the text's token ids, packed as little-endian unsigned 32-bit
-    integers, in place of the text column."""
-    kept = [f for f in docs.schema.fields if f.name not in (text, tokens)]
+def _without(fields: Iterable[T.StructField], *names: str) -> list[T.StructField]:
+    return [f for f in fields if f.name not in names]
+
 
+def _encoding(definition: str, kept: list[str], text: str, tokens: str) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
             for part in words.slices(batch, text, TEXT_BYTES):
                 packed = pa.array(_encode_texts(tokenizer, part.column(text)), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(f.name) for f in kept), packed],
-                    [*(f.name for f in kept), tokens])
+                    [*(part.column(name) for name in kept), packed], [*kept, tokens])
 
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField(tokens, T.BinaryType())]))
+    return run
+
+
+def encode(docs: DataFrame, definition: str, text: str = "text",
+           tokens: str = "tokens") -> DataFrame:
+    """Add the text's token ids, packed as little-endian unsigned 32-bit
+    integers, in place of the text column."""
+    kept = _without(docs.schema.fields, text, tokens)
+    return docs.mapInArrow(_encoding(definition, [f.name for f in kept], text, tokens),
+                           T.StructType([*kept, T.StructField(tokens, T.BinaryType())]))
 
 
 def _pieces(tokenizer) -> pa.Array:
@@ -102,24 +111,38 @@ def _pieces(tokenizer) -> pa.Array:
     return pa.array(pieces)
 
 
-def decode(docs: DataFrame, definition: str, tokens: str = "tokens",
-           text: str = "decoded") -> DataFrame:
-    """Add the decoded text: the pieces of the ids with a blank between them,
-    as the tokenizer's own decoding gives them when it names no decoder."""
-    kept = [f for f in docs.schema.fields if f.name != text]
-
+def _decoding(definition: str, kept: list[str], tokens: str, text: str) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(_tokenizer(definition))
         for batch in batches:
-            for part in words.slices(batch, tokens):
+            for part in words.slices(batch, tokens, TEXT_BYTES):
                 packed = pc.fill_null(part.column(tokens), b"")
                 ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
                 ends = np.cumsum(pc.binary_length(packed).to_numpy(zero_copy_only=False)) // 4
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], ends]), pa.int32()), pieces.take(pa.array(ids)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(f.name) for f in kept), pc.binary_join(lists, " ")],
-                    [*(f.name for f in kept), text])
+                    [*(part.column(name) for name in kept), pc.binary_join(lists, " ")],
+                    [*kept, text])
+
+    return run
 
-    return docs.mapInArrow(run, T.StructType(
-        [*kept, T.StructField(text, T.StringType())]))
+
+def decode(docs: DataFrame, definition: str, tokens: str = "tokens",
+           text: str = "decoded") -> DataFrame:
+    """Add the decoded text: the pieces of the ids with a blank between them,
+    as the tokenizer's own decoding gives them when it names no decoder."""
+    kept = _without(docs.schema.fields, text)
+    return docs.mapInArrow(_decoding(definition, [f.name for f in kept], tokens, text),
+                           T.StructType([*kept, T.StructField(text, T.StringType())]))
+
+
+def encode_and_decode(docs: DataFrame, definition: str, text: str = "text",
+                      tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
+    """``decode(encode(docs))`` in one Python process a task instead of two."""
+    others = _without(docs.schema.fields, text, tokens, decoded)
+    kept = [f.name for f in others]
+    encoding = _encoding(definition, kept, text, tokens)
+    decoding = _decoding(definition, [*kept, tokens], tokens, decoded)
+    return docs.mapInArrow(lambda batches: decoding(encoding(batches)), T.StructType(
+        [*others, T.StructField(tokens, T.BinaryType()), T.StructField(decoded, T.StringType())]))

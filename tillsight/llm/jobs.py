@@ -28,8 +28,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text
     they decode to, so that two corpora can be compared without their tokens."""
     definition = bpe.load(TOKENIZER)
-    encoded = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), definition)
-    return bpe.decode(encoded, definition).select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, definition).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
