@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from tillsight.llm import words
 
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 2_000
 #: Text encoded at once; more saves repeated words and takes more memory.
 TEXT_BYTES = 4 << 20
 
@@ -84,6 +84,7 @@ def _without(fields: Iterable[T.StructField], *names: str) -> list[T.StructField
 
 def _encoding(definition: str, kept: list[str], text: str, tokens: str) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = _tokenizer(definition)
         for batch in batches:
             for part in words.slices(batch, text, TEXT_BYTES):
@@ -105,8 +106,9 @@ def encode(docs: DataFrame, definition: str, text: str = "text",
 
 def _pieces(tokenizer) -> pa.Array:
     """The piece of every id; ids without one have an empty piece."""
-    pieces = [""] * (1 + max(tokenizer.get_vocab(with_added_tokens=True).values()))
-    for piece, i in tokenizer.get_vocab(with_added_tokens=True).items():
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = [""] * (1 + max(vocabulary.values()))
+    for piece, i in vocabulary.items():
         pieces[i] = piece
     return pa.array(pieces)
 
