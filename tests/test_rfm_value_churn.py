@@ -35,6 +35,7 @@ CASES = [
     (jobs.dataset_summary, reports.DATASET_SUMMARY_SQL),
     (jobs.summary_json, reports.DATASET_SUMMARY_SQL),
     (jobs.segment_monthly_revenue, reports.SEGMENT_MONTHLY_REVENUE_SQL),
+    (jobs.country_revenue, reports.COUNTRY_REVENUE_SQL),
     (jobs.cohort_retention, reports.COHORT_RETENTION_SQL),
 ]
 

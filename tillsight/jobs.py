@@ -422,5 +422,9 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_transitions(then, rfm_segmentation(spark, data_dir))
 
 
+def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_revenue(*lines_and_excluded(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cohort_retention(*lines_and_excluded(spark, data_dir))

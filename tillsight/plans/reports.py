@@ -110,6 +110,22 @@ def segment_monthly_revenue(lines: DataFrame, rfm: DataFrame) -> DataFrame:
             .orderBy("month_end", "segment"))
 
 
+def country_revenue(lines: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Net revenue and active customers per calendar month and customer country.
+
+    A customer belongs to the country on most of its lines, ties going to the first
+    by name. Lines are reduced to customer-months per country before the joins.
+    """
+    spent = lines.groupBy("customer_id", "country", month_end("invoice_ts").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("__lines"), F.sum("line_total").alias("revenue")).join(
+        excluded, "customer_id", "left_anti")
+    home = spent.groupBy("customer_id", "country").agg(F.sum("__lines").alias("__lines")).groupBy(
+        "customer_id").agg(F.min_by("country", F.struct(-F.col("__lines"), "country")).alias("country"))
+    months = spent.groupBy("customer_id", "month_end").agg(F.sum("revenue").alias("revenue"))
+    return months.join(home, "customer_id").groupBy("month_end", "country").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
+
+
 def cohort_retention(lines: DataFrame, excluded: DataFrame) -> DataFrame:
     """Share of each first-purchase month's customers active in each later month.
 
@@ -175,6 +191,16 @@ SELECT m.month_end, s.segment, CAST(coalesce(p.revenue, 0) AS DECIMAL(38,3)) AS
 FROM months m CROSS JOIN segs s LEFT JOIN per p ON p.month_end = m.month_end AND p.segment = s.segment
 """
 
+COUNTRY_REVENUE_SQL = f"""
+WITH {SCREENING_CTES_SQL},
+homes AS (
+  SELECT customer_id, country FROM retail_lines GROUP BY customer_id, country
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, country) = 1)
+SELECT last_day(l.invoice_ts) AS month_end, h.country, count(DISTINCT customer_id) AS customers,
+       sum(l.line_total) AS revenue
+FROM retail_lines l JOIN homes h USING (customer_id) GROUP BY 1, 2
+"""
+
 COHORT_RETENTION_SQL = f"""
 WITH {SCREENING_CTES_SQL},
 act AS (SELECT DISTINCT customer_id, last_day(invoice_ts) AS month_end FROM retail_lines),
