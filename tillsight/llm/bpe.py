@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,9 @@ def load(file_name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=1)
 def _tokenizer(definition: str):
+    """The tokenizer, built once in a process for encoding, decoding and later tasks."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -85,6 +88,7 @@ def _without(fields: Iterable[T.StructField], *names: str) -> list[T.StructField
 def _encoding(definition: str, kept: list[str], text: str, tokens: str) -> Batches:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        pa.set_memory_pool(pa.system_memory_pool())  # gives freed memory back at once
         tokenizer = _tokenizer(definition)
         for batch in batches:
             for part in words.slices(batch, text, TEXT_BYTES):
