@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from tillsight import jobs
-from tillsight.plans import churn, clv, models, reports, rfm
+from tillsight.plans import churn, clv, models, reports, rfm, scenarios
 
 CASES = [
     (jobs.reference_date, rfm.REFERENCE_DATE_SQL),
@@ -37,6 +37,8 @@ CASES = [
     (jobs.segment_monthly_revenue, reports.SEGMENT_MONTHLY_REVENUE_SQL),
     (jobs.country_revenue, reports.COUNTRY_REVENUE_SQL),
     (jobs.cohort_retention, reports.COHORT_RETENTION_SQL),
+    (jobs.segment_products, reports.SEGMENT_PRODUCTS_SQL),
+    (jobs.threshold_scenarios, scenarios.THRESHOLD_SCENARIOS_SQL),
 ]
 
 

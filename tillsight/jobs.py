@@ -8,10 +8,11 @@ Jobs that produce files write them under the session's workspace folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tillsight.plans import actions, churn, cleaning, clv, models, reports, rfm, screening
 from tillsight.session import output_path
 from tillsight.sources import tables
@@ -270,10 +271,14 @@ def evaluate_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_table(spark, data_dir, "evaluate_churn_models", "metrics")
 
 
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import backtest
+
+    return backtest.churn_backtest(stages_of(spark, data_dir).screened(with_lines=True))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the boosted model fitted in the evaluation stage."""
-    from pyspark.sql import functions as F
-
     return stage_table(spark, data_dir, "evaluate_churn_models", "feature_importance").orderBy(
         F.desc("importance"), "feature")
 
@@ -291,6 +296,21 @@ def build_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_table(spark, data_dir, "build_action_table", "action_table")
 
 
+def action_changes(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """How each customer's tiers and action moved in the last days: the action
+    table of today against one built only from the lines known back then."""
+    from tillsight.plans.refresh import Refresh
+
+    now = stages_of(spark, data_dir)
+    moment = (now.screened().latest or dt.datetime(1970, 1, 1)) - dt.timedelta(days=days)
+    known = tables.invoice_lines(spark, data_dir).where(
+        F.col("invoice_ts") <= screening.ts_literal(moment))
+    then = Refresh(spark, known, now.rules, f"{now.run_dir}/until-{moment:%Y%m%d-%H%M%S-%f}")
+    before, after = (run.ensure("build_action_table").read("build_action_table", "action_table")
+                     for run in (then, now))
+    return actions.action_changes(before, after)
+
+
 def customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.customer_preview(build_action_table(spark, data_dir))
 
@@ -422,6 +442,44 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_transitions(then, rfm_segmentation(spark, data_dir))
 
 
+def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_products(clean_lines_of(spark, data_dir),
+                                    rfm_segmentation(spark, data_dir))
+
+
+def combined_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of the customers of both tills, from invoice lines and valid export
+    lines taken together, with what they spent in the exports and the segment that
+    the invoice lines alone give. Writes the typed and quarantined export lines,
+    the combined clean lines and the customer table."""
+    from tillsight.sources import export_csv, storage
+
+    exported = export_csv.write_export_tables(
+        tables.export_lines(spark, data_dir), output_path(spark, "exports"))[0].drop(
+        "file_name", "line_no")
+    lines = cleaning.clean_transactions(
+        tables.invoice_lines(spark, data_dir).unionByName(exported))
+    clean = spark.read.schema(lines.schema).parquet(
+        storage.publish(lines, output_path(spark, "combined", "clean_lines")))
+    spent = cleaning.clean_transactions(exported).groupBy("customer_id").agg(
+        F.sum("line_total").alias("export_spend"))
+    before = rfm_segmentation(spark, data_dir).select(
+        "customer_id", F.col("segment").alias("segment_before"))
+    customers = (rfm.rfm_segmentation(screening.screen(clean))
+                 .join(spent, "customer_id", "left").join(before, "customer_id", "left")
+                 .withColumn("export_spend", F.coalesce("export_spend", F.lit(0))
+                             .cast("decimal(38,3)"))
+                 .select(*rfm.RFM_COLUMNS, "export_spend", "segment_before"))
+    return spark.read.schema(customers.schema).parquet(
+        storage.publish(customers, output_path(spark, "combined", "customers")))
+
+
+def threshold_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.plans import scenarios
+
+    return scenarios.threshold_scenarios(clean_lines_of(spark, data_dir))
+
+
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_revenue(*lines_and_excluded(spark, data_dir))
 

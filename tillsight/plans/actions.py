@@ -96,6 +96,20 @@ def action_summary(tiered_with_action: DataFrame) -> DataFrame:
     return _grid_order(cells)
 
 
+def action_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Tiers and action of every customer in either action table, side by side."""
+    old = before.select("customer_id", F.col("risk_tier").alias("risk_tier_before"),
+                        F.col("value_tier").alias("value_tier_before"),
+                        F.col("recommended_action").alias("action_before"),
+                        F.lit(True).alias("__before"))
+    new = now.select("customer_id", "risk_tier", "value_tier", "recommended_action",
+                     F.lit(True).alias("__now"))
+    changed = (F.col("__before").isNull() | F.col("__now").isNull()
+               | ~F.col("action_before").eqNullSafe(F.col("recommended_action")))
+    return old.join(new, "customer_id", "full").withColumn("is_changed", changed).drop(
+        "__before", "__now")
+
+
 def customer_preview(table: DataFrame, rows: int = 10) -> DataFrame:
     """The rows of the smallest customer ids: a top-k report."""
     return (table.select("customer_id", "segment", "historical_clv", "churn_probability",

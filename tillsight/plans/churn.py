@@ -57,19 +57,26 @@ def current_features(base: Screened) -> DataFrame:
     return features_from_activity(base.customers, base.anchor or dt.datetime(1970, 1, 1))
 
 
-def churn_dataset(base: Screened, holdout_days: int = DEFAULTS.holdout_days) -> DataFrame:
-    """Features to the cutoff and is_churned = 1 when no retail line follows it."""
-    cutoff = base.cutoff(holdout_days) or dt.datetime(1970, 1, 1)
-    lines = base.retail_lines()
+def dataset_at(lines: DataFrame, cutoff: dt.datetime, until: dt.datetime | None = None
+               ) -> DataFrame:
+    """Features of retail lines to the cutoff and is_churned = 1 when no line
+    follows it, or none up to and including ``until``."""
     features = asof_features(lines, cutoff)
-    returned = (lines.filter(F.col("invoice_ts") > ts_literal(cutoff))
-                .select("customer_id").distinct().withColumn("__back", F.lit(True)))
+    later = lines.filter(F.col("invoice_ts") > ts_literal(cutoff))
+    if until is not None:
+        later = later.filter(F.col("invoice_ts") <= ts_literal(until))
+    returned = later.select("customer_id").distinct().withColumn("__back", F.lit(True))
     return materialize(
         features.join(returned, "customer_id", "left")
         .withColumn("is_churned", F.when(F.col("__back"), 0).otherwise(1).cast("int"))
         .select(*DATASET_COLUMNS))
 
 
+def churn_dataset(base: Screened, holdout_days: int = DEFAULTS.holdout_days) -> DataFrame:
+    """Features to the cutoff and is_churned = 1 when no retail line follows it."""
+    return dataset_at(base.retail_lines(), base.cutoff(holdout_days) or dt.datetime(1970, 1, 1))
+
+
 def inactivity_labels(base: Screened,
                       inactive_after_days: int = DEFAULTS.inactive_after_days) -> DataFrame:
     anchor = base.anchor or dt.datetime(1970, 1, 1)

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.columns import month_end
+from tillsight.operators.ranking import materialize
 from tillsight.plans.rfm import RFM_CTES_SQL
 from tillsight.plans.screening import SCREENING_CTES_SQL
 from tillsight.sources import storage
@@ -126,6 +127,29 @@ def country_revenue(lines: DataFrame, excluded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
 
 
+def segment_products(lines: DataFrame, rfm: DataFrame, k: int = 10) -> DataFrame:
+    """The k products of highest net revenue in each segment, ties in code order.
+
+    Lines are first reduced to customer-products, so that neither a large
+    customer nor a popular product puts its lines into one task. A product shows
+    the first of its descriptions.
+    """
+    bought = lines.where(F.col("stock_code").isNotNull()).groupBy("customer_id", "stock_code").agg(
+        F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"),
+        F.min("description").alias("description")).join(
+        rfm.select("customer_id", "segment"), "customer_id")
+    products = materialize(bought.groupBy("segment", "stock_code").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("decimal(38,3)").alias("revenue"),
+        F.min("description").alias("description")))
+    best = Window.partitionBy("segment").orderBy(F.desc("revenue"), "stock_code")
+    top = products.drop("description").withColumn("position", F.row_number().over(best)).where(
+        F.col("position") <= k)
+    names = products.groupBy("stock_code").agg(F.min("description").alias("description"))
+    return top.join(names, "stock_code").select("segment", "position", "stock_code", "description",
+                                                "customers", "units", "revenue")
+
+
 def cohort_retention(lines: DataFrame, excluded: DataFrame) -> DataFrame:
     """Share of each first-purchase month's customers active in each later month.
 
@@ -218,3 +242,14 @@ SELECT g.cohort_month, g.months_since, g.cohort_customers,
        coalesce(c.active_customers, 0) / g.cohort_customers AS retention_rate
 FROM grid g LEFT JOIN counts c USING (cohort_month, months_since)
 """
+
+SEGMENT_PRODUCTS_SQL = f"""
+WITH {RFM_CTES_SQL},
+names AS (SELECT stock_code, min(description) AS description FROM retail_lines GROUP BY 1),
+sold AS (SELECT r.segment, l.stock_code, count(DISTINCT customer_id) AS customers,
+                CAST(sum(l.quantity) AS BIGINT) AS units, sum(l.line_total) AS revenue
+         FROM retail_lines l JOIN rfm r USING (customer_id) WHERE l.stock_code IS NOT NULL GROUP BY 1, 2)
+SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY revenue DESC, stock_code) AS INTEGER)
+         AS position, stock_code, description, customers, units, revenue
+FROM sold JOIN names USING (stock_code) QUALIFY position <= 10
+"""
