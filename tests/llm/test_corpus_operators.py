@@ -108,17 +108,17 @@ def test_language_evidence(spark):
 
 
 def test_backoff_scores(spark):
-    texts = ["a b c a b"] * 12 + ["a b rare", "c c", "", None]
+    texts = ["a b c a b"] * 12 + ["a b rare", "A c a c", "c c", "lone", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    split = [(t or "").split() for t in texts]
+    split = [(t or "").lower().split() for t in texts]
     one = Counter(w for t in split for w in t)
     two = Counter(p for t in split for p in zip(t, t[1:]))
-    least, total = language_model.LEAST_COUNT, sum(one.values())
+    total = sum(one.values())
 
     def score(before, word):
-        if two[before, word] >= least:
+        if before is not None:
             return math.log(two[before, word] / one[before])
-        return math.log(0.4 * (one[word] if one[word] >= least else 1) / total)
+        return math.log(0.4 * one[word] / total)
 
     found = {r.doc_id: r for r in language_model.fluency(docs).collect()}
     for i, t in enumerate(split):

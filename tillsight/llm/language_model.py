@@ -1,79 +1,131 @@
 """Fluency of documents under a word model learned from the corpus itself.
 
-The model is a stupid-backoff bigram model. Its table of counts holds every
-word and word pair that occurs at least ``LEAST_COUNT`` times in all documents,
-keyed by a 64-bit hash. A document's words are joined with the table: a known
-pair scores the share of its first word's occurrences it makes up; another
-word scores its share of all words, times ``BACKOFF``. The scores' logarithms
-are summed for each document.
-
-Counts are summed inside each task before the shuffle, so a word that makes up
-a tenth of all text moves as one row per task. The join broadcasts the table up
-to ``BROADCAST_ROWS`` rows; a larger one is joined by a shuffle, where Spark
-splits the partitions of frequent words.
-
-Defined results: a text without words (null, empty) has no score; words seen
-less than ``LEAST_COUNT`` times count as seen once; rows that share a doc_id, or
-have none, are scored as one text.
+The model is a stupid-backoff bigram model over the counts of every word and
+word pair in all documents. A pair scores the share of its first word's
+occurrences it makes up. The model has counted each text it scores, so every
+pair is known and only the first word of a text backs off: it scores its share
+of all words, times ``BACKOFF``. The scores' logarithms are summed for each
+document.
+
+1. Each task hashes the words and pairs (*grams*) of its texts to 64 bits and
+   deals them into buckets by hash. A gram that a text repeats moves once, with
+   the times it occurs.
+2. A bucket holds all occurrences of its grams. It counts them and gives back
+   one partial sum for each document, so no table of counts is ever joined.
+
+The number of buckets follows the size of the texts: each holds the grams of
+about ``BUCKET_BYTES`` of text.
+
+Defined results: a text without words (null, empty) has no score; rows that
+share a doc_id, or have none, are scored as one text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillsight.llm import words
 from tillsight.llm.storage import stored
 
-LEAST_COUNT = 10
 BACKOFF = 0.4
-BROADCAST_ROWS = 3_000_000
-
-
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
-
-
-def _grams(text: Column) -> Column:
-    """For each word its hash, that of the word before, and that of the pair."""
-    def each(words: Column) -> Column:
-        def gram(word: Column, i: Column) -> Column:
-            before = F.get(words, i - 1)
-            return F.struct(
-                F.xxhash64(word).alias("word"),
-                F.when(before.isNotNull(), F.xxhash64(before)).alias("before"),
-                F.when(before.isNotNull(), F.xxhash64(before, word)).alias("pair"))
-        return F.transform(words, gram)
-
-    # A one-element array makes the words a variable of the inner function.
-    return F.transform(F.array(_words(text)), each)[0]
-
-
-def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(gram, n) for every word and word pair seen often enough."""
-    grams = docs.select(F.explode(_grams(F.col(text))).alias("g")).select(
-        F.explode(F.array("g.word", "g.pair")).alias("gram")).where("gram is not null")
-    return grams.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
-
-
-def score(docs: DataFrame, counts: DataFrame, total_words: int, text: str = "text") -> DataFrame:
-    """(doc_id, n_words, log_score, mean_log_score) of every document."""
-    if counts.count() <= BROADCAST_ROWS:
-        counts = F.broadcast(counts)
-    rows = docs.select("doc_id", F.explode_outer(_grams(F.col(text))).alias("g")).select(
-        "doc_id", "g.*")
-    for name in ("pair", "before", "word"):
-        rows = rows.join(counts.select(F.col("gram").alias(name), F.col("n").alias(f"n_{name}")),
-                         name, "left")
-    alone = F.log(F.lit(BACKOFF / max(total_words, 1)) * F.coalesce("n_word", F.lit(1)))
-    each = F.when(F.col("word").isNotNull(), F.coalesce(
-        F.log(F.col("n_pair") / F.col("n_before")), alone))
-    return rows.groupBy("doc_id").agg(
-        F.count("word").alias("n_words"), F.sum(each).alias("log_score")).withColumn(
-        "mean_log_score", F.try_divide("log_score", "n_words"))
+BUCKET_BYTES = 16 << 20
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """(text, gram, times, weight) of each distinct gram of each text. The
+    weight is how often the logarithm of the gram's count enters the score."""
+    table = words.word_table(texts)
+    size = np.diff(table.offsets)
+    word = words.word_hashes(table)
+    of = np.repeat(np.arange(len(size)), size)
+    inside = of[1:] == of[:-1]
+    pair = words.mixed(word[:-1] * _STEP + word[1:])[inside]
+    # Each word but the last divides the pair it begins; the first word counts itself.
+    weight = np.full(len(word), -1)
+    np.add.at(weight, table.offsets[:-1][size > 0], 1)
+    np.add.at(weight, table.offsets[1:][size > 0] - 1, 1)
+    text, gram = np.concatenate([of, of[1:][inside]]), np.concatenate([word, pair])
+    weight = np.concatenate([weight, np.ones(len(pair), int)])
+    _, first, same, times = np.unique(words.mixed(gram + text.astype(np.uint64) * _STEP),
+                                      return_index=True, return_inverse=True, return_counts=True)
+    # A text without words has one gram that never occurs, which keeps its row.
+    empty = np.flatnonzero(size == 0)
+    none = np.zeros(len(empty), int)
+    return (np.concatenate([text[first], empty]),
+            np.concatenate([gram[first], none.astype(np.uint64)]), np.concatenate([times, none]),
+            np.concatenate([np.bincount(same, weight, len(first)).astype(int), none]))
+
+
+def _deal(buckets: int):
+    """Rows of (bucket, documents, grams in each, gram, times, weight)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch):
+                text, gram, times, weight = _grams(part.column("text"))
+                place = (gram % np.uint64(buckets)).astype(np.int64) * part.num_rows + text
+                order = np.argsort(place)
+                place, gram = place[order], gram[order]
+                times, weight = times[order].astype(np.int32), weight[order].astype(np.int32)
+                start = np.flatnonzero(np.diff(place, prepend=-1))
+                size = np.diff(start, append=len(place)).astype(np.int32)
+                bucket, text = np.divmod(place[start], part.num_rows)
+                cut = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                at = np.append(start, len(place))[cut]
+
+                def cells(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+                    return pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])],
+                                    pa.binary())
+
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[cut[:-1]], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
+                                             part.column("doc_id").take(pa.array(text))),
+                    cells(size, cut), cells(gram, at), cells(times, at), cells(weight, at),
+                ], ["bucket", "docs", "sizes", "gram", "times", "weight"])
+
+    return run
+
+
+def _sum_bucket(group: pa.Table) -> pa.Table:
+    """Each document's share of the sums over the grams of one bucket."""
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group.column(name)])
+
+    docs = group.column("docs").combine_chunks().flatten()
+    of = np.repeat(np.arange(len(docs)), joined("sizes", np.int32))
+    times, weight = joined("times", np.int32), joined("weight", np.int32)
+    _, same = np.unique(joined("gram", np.uint64), return_inverse=True)
+    counts = np.log(np.maximum(np.bincount(same, times), 1))[same]
+    sums = [np.bincount(of, x, len(docs)) for x in (times, weight, weight * counts)]
+    return pa.table([docs, *(pa.array(x.astype(np.int64)) for x in sums[:2]), pa.array(sums[2])],
+                    ["doc_id", "times", "weight", "logs"])
 
 
 def fluency(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Learn the counts from all documents and score every one of them."""
-    counts = stored(count_grams(docs, text), "gram-counts")
-    total = docs.agg(F.sum(F.size(_words(F.col(text))).cast("long"))).first()[0]
-    return score(docs, counts, total or 0, text)
+    """(doc_id, n_words, log_score, mean_log_score) of every document, under
+    the counts of all of them."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    own = docs.schema["doc_id"].dataType
+    dealt = docs.select("doc_id", F.lower(text).alias("text")).mapInArrow(
+        _deal(1 + size // BUCKET_BYTES), T.StructType([
+            T.StructField("bucket", T.LongType()), T.StructField("docs", T.ArrayType(own)),
+            *(T.StructField(x, T.BinaryType()) for x in ("sizes", "gram", "times", "weight"))]))
+    sums = dealt.groupBy("bucket").applyInArrow(_sum_bucket, T.StructType([
+        T.StructField("doc_id", own), T.StructField("times", T.LongType()),
+        T.StructField("weight", T.LongType()), T.StructField("logs", T.DoubleType())]))
+    # A text of n words has 2n - 1 grams, whose weights add up to 1.
+    summed = stored(sums.groupBy("doc_id").agg(
+        ((F.sum("times") + F.sum("weight")) / 2).cast("long").alias("n_words"),
+        F.sum("weight").alias("texts"), F.sum("logs").alias("logs")), "gram-sums")
+    total = summed.agg(F.sum("n_words")).first()[0] or 1
+    return summed.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("logs") + F.col(
+        "texts") * float(np.log(BACKOFF / max(total, 1)))).alias("log_score")).withColumn(
+        "mean_log_score", F.try_divide("log_score", "n_words"))
