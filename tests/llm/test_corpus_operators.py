@@ -8,6 +8,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -74,6 +75,25 @@ def test_components_of_paths_and_stars(spark):
     assert {r.node: r.component for r in found} == components({n for x in links for n in x}, links)
 
 
+def test_short_near_copies_are_linked(spark):
+    texts = []
+    for k in range(400):  # 3 of 4 shingles shared
+        words = prose(8, 3000 + k)
+        texts += [" ".join(words), " ".join(words[:-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(800)}
+
+
+def test_signature_bits_are_independent():
+    rng = np.random.default_rng(5)
+    for _ in range(1000):  # 3 of 4 shingles shared
+        x = rng.integers(0, 1 << 64, 4, dtype=np.uint64)
+        signs = [near_duplicates.sketch(near_duplicates.minima(s)) for s in (x, x[:3])]
+        apart = sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(*signs))
+        assert apart <= near_duplicates.MOST_BITS
+
+
 def test_benchmark_items_in_documents(spark):
     items = [prose(n, 900 + n) for n in (5, 16, 38, 59, 300)] + [["two", "words"]]
     texts = [" ".join([*prose(50, k), *item, *prose(30, 50 + k)]) for k, item in enumerate(items)]

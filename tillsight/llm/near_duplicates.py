@@ -18,7 +18,8 @@ least ``SIMILARITY``; linked documents form components.
    links come back as rows.
 5. A comparison first verifies signatures: the sizes of both sets, and one bit
    of each minimum, which agree in 7 of 8 places at similarity 0.75. Only pairs
-   that pass are confirmed on the full sets.
+   that pass are confirmed on the full sets. Pairs of sets of up to ``SMALL``
+   shingles are confirmed at once, as that costs no more than the bits.
 
 Defined results: a text without words (null, empty) has no shingles and is
 linked with nothing; a text of fewer than five words is one shingle; rows
@@ -44,9 +45,12 @@ from tillsight.llm.storage import stored
 SIMILARITY = 0.75
 BANDS = 40
 ROWS = 5
-#: Most differing bits among the minima's: 4.5 standard deviations above the
-#: expected number at the similarity asked for. One link in 300,000 has more.
-MOST_BITS = BANDS * ROWS * 0.125 + 4.5 * (BANDS * ROWS * 0.125 * 0.875) ** 0.5
+#: Most differing bits among the minima's: 5.3 standard deviations above the
+#: expected number at the similarity asked for. One link in 900,000 has more.
+MOST_BITS = BANDS * ROWS * 0.125 + 5.3 * (BANDS * ROWS * 0.125 * 0.875) ** 0.5
+
+#: Most shingles of sets that are compared without a look at their bits.
+SMALL = 32
 
 #: Most classes of one bucket that a task compares with as many others.
 BLOCK = 2000
@@ -75,9 +79,14 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def sketch(least: np.ndarray) -> list[int]:
-    """The lowest bit of every minimum, packed into four integers."""
+    """One bit of every minimum, packed into four integers.
+
+    The lowest bit of a minimum only tells whether its shingle is odd, the same
+    for all functions. Mixed with the function's number, each gives its own bit.
+    """
     bits = np.zeros(256, np.uint8)
-    bits[:len(least)] = least & np.uint32(1)
+    own = np.arange(len(least), dtype=np.uint64) << np.uint64(32)
+    bits[:len(least)] = words.mixed(own | least) & np.uint64(1)
     return np.packbits(bits).view(np.int64).tolist()
 
 
@@ -135,7 +144,8 @@ def _links_in_block(group: pa.Table) -> pa.Table:
     for i in left:
         j = right[(component[right] != component[i]) & ((low != high) | (node[right] > node[i]))]
         j = j[np.minimum(size[i], size[j]) >= SIMILARITY * np.maximum(size[i], size[j])]
-        j = j[np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1) <= MOST_BITS]
+        j = j[(np.maximum(size[i], size[j]) <= SMALL)
+              | (np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1) <= MOST_BITS)]
         # Classes that share several buckets are compared in the first of them.
         j = j[bands[j, (bands[j] == bands[i]).argmax(axis=1)] == band]
         found += [(node[i], node[k]) for k in j if _linked_sets(sets[i].as_py(), sets[k].as_py())]
@@ -149,7 +159,7 @@ def _alike(x: str, y: str) -> Column:
     apart = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]))
                  for i in range(4)), F.lit(0))
     return (F.least(size_x, size_y) >= SIMILARITY * F.greatest(size_x, size_y)) & (
-        apart <= MOST_BITS)
+        (F.greatest(size_x, size_y) <= SMALL) | (apart <= MOST_BITS))
 
 
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
