@@ -2,10 +2,12 @@
 
 Three patterns are always reported: assigned credentials, cloud access keys
 and long hexadecimal strings. Other long strings are candidates when a
-sensitive word stands shortly before them. A candidate is reported when it is
+sensitive word stands shortly before them, or when only signs and digits part
+them from such a string, as in a list of keys. A candidate is reported when it is
 novel: its compressed size, measured as what it adds to its surroundings under
 a zstandard dictionary of identifiers, stays close to its length. Random keys
-can't be compressed; names and words made of known parts can.
+can't be compressed; names and words made of known parts can. The body of a
+private key block is reported as a whole if any part of it is novel.
 
 Every span carries its novelty, in added bytes per byte. Positions are code
 points, the end exclusive; the spans of one kind never overlap.
@@ -37,6 +39,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(
     r"(?ai)auth|bearer|cookie|credential|key|passphrase|passwd|password|private|pwd|secret"
     r"|session|signature|token")
+#: The body of a private key in text form, up to the next line of dashes.
+PRIVATE_KEY = re.compile(r"PRIVATE KEY(?: BLOCK)?-----((?:[^-]|-(?!----))+)-----END")
+#: What may part the strings of one list.
+BETWEEN = re.compile(r"[\W\d_]*")
 #: Characters before a candidate in which a sensitive word makes it one.
 CONTEXT_CHARS = 40
 #: Characters on either side that count as surroundings.
@@ -84,16 +90,32 @@ def novelty(text: str, start: int, end: int, zstd) -> float:
     return (len(zstd.compress(around + own)) - len(zstd.compress(around))) / len(own)
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without the white space at its ends."""
+    body = text[start:end]
+    return end - len(body.lstrip()), start + len(body.rstrip())
+
+
 def spans(text: str, zstd) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of every secret, by start and kind."""
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     measured = [(*span, novelty(text, *span[1:], zstd)) for span in found]
+    blocks = [_trimmed(text, *m.span(1)) for m in PRIVATE_KEY.finditer(text)]
+    blocks = [(a, b, novelty(text, a, b, zstd)) for a, b in blocks if any(
+        novelty(text, *m.span(), zstd) >= NOVEL for m in CANDIDATE.finditer(text, a, b))]
+    measured += [("novel", *block) for block in blocks]
+    listed = None  # the end of the last string in a sensitive context
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if (SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start)
-                and not any(a < end and start < b for _, a, b in found)):
+        if not (SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start)
+                or listed is not None and start - listed <= CONTEXT_CHARS
+                and BETWEEN.fullmatch(text, listed, start)):
+            continue
+        listed = end
+        if not any(a < end and start < b for a, b in (
+                *(span[1:] for span in found), *(block[:2] for block in blocks))):
             new = novelty(text, start, end, zstd)
             if new >= NOVEL:
                 measured.append(("novel", start, end, new))
