@@ -6,6 +6,9 @@ compiled into column expressions, so a change of rules is a change of data.
 A word is a run of characters other than the six ASCII white-space characters;
 a line has words if it holds any. A null text is an empty one.
 
+The stop words are those of languages in Latin script. A text with more letters
+of other scripts has no stop word share, and the rule on it does not apply.
+
 Defined results: a text without words fails the length rule and has zero
 ratios; other columns, null ids and repeated rows pass through unchanged, except
 that columns named like a result are replaced.
@@ -21,7 +24,10 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish, then of
+#: Portuguese, Italian, Dutch, Danish, Norwegian, Swedish, Finnish, Estonian,
+#: Polish, Czech, Slovak, Croatian, Slovene, Hungarian, Romanian, Turkish,
+#: Albanian, Lithuanian, Latvian, Catalan, Indonesian, Vietnamese and Swahili.
 STOP_WORDS = (
     "a", "and", "be", "by", "for", "from", "in", "is", "it", "of", "on", "that", "the", "this",
     "to", "was", "with",
@@ -30,7 +36,16 @@ STOP_WORDS = (
     "au", "aux", "ce", "dans", "de", "du", "elle", "en", "est", "et", "la", "le", "les", "ne",
     "par", "pas", "pour", "que", "qui", "un", "une",
     "al", "como", "con", "del", "el", "las", "los", "más", "no", "para", "por", "se", "su", "una",
-    "y")
+    "y",
+    "ao", "com", "da", "do", "dos", "em", "mais", "na", "não", "o", "os", "um", "uma", "che",
+    "della", "di", "gli", "i", "il", "non", "per", "sono", "aan", "dat", "een", "het", "met",
+    "niet", "op", "te", "van", "voor", "zijn", "af", "at", "er", "det", "til", "som", "på", "og",
+    "ikke", "att", "är", "och", "för", "inte", "ei", "että", "hän", "ja", "joka", "mutta", "oli",
+    "ovat", "ning", "oma", "see", "jest", "nie", "się", "w", "z", "że", "že", "je", "v", "sa", "u",
+    "ki", "az", "egy", "és", "hogy", "nem", "cu", "din", "în", "și", "şi", "care", "pe", "bir",
+    "bu", "ve", "için", "ile", "dhe", "në", "të", "për", "ir", "kad", "yra", "ar", "kas", "amb",
+    "els", "dan", "yang", "untuk", "dengan", "ini", "của", "và", "là", "có", "một", "không", "ya",
+    "wa", "kwa", "ni")
 
 #: (measure, least, most): a document is kept if every measure is in its range.
 RULES = (
@@ -100,6 +115,12 @@ def _without(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, ""))
 
 
+def _in_latin_script(text: Column) -> Column:
+    """Whether no more letters are of other scripts than of the Latin one."""
+    latin = F.length(text) - _without(text, r"\p{IsLatin}+")
+    return latin >= F.length(text) - _without(text, r"[\p{L}&&[^\p{IsLatin}]]+")
+
+
 def measures(text: Column) -> Column:
     """All counts of a text as one struct."""
     text = F.coalesce(text, F.lit(""))
@@ -115,7 +136,8 @@ def measures(text: Column) -> Column:
         of_words.alias("words"), of_lines.alias("lines"),
         _without(text, SPACE).cast("long").alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.length(text) - _without(text, r"\p{Lu}+")).cast("long").alias("n_capitals"))
+        (F.length(text) - _without(text, r"\p{Lu}+")).cast("long").alias("n_capitals"),
+        _in_latin_script(text).alias("latin"))
 
 
 def _share(part: str, whole: str) -> Column:
@@ -126,16 +148,16 @@ def judge(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
     """Add the counts, the measures the rules name, ``failed`` (the measures
     out of range) and ``kept`` in place of the text."""
     counted = docs.drop(*RESULTS).withColumn("_m", measures(F.col(text))).drop(text).select(
-        "*", "_m.words.*", "_m.lines.*", "_m.word_chars", "_m.n_symbols", "_m.n_capitals"
-    ).drop("_m")
+        "*", "_m.words.*", "_m.lines.*", "_m.word_chars", "_m.n_symbols", "_m.n_capitals",
+        F.col("_m.latin").alias("_latin")).drop("_m")
     shares = counted.withColumns({
         "repeated_word_share": _share("n_repeat_words", "n_words"),
         "mean_word_chars": _share("word_chars", "n_words"),
         "symbols_per_word": _share("n_symbols", "n_words"),
         "capital_share": _share("n_capitals", "word_chars"),
-        "stop_word_share": _share("n_stop_words", "n_words"),
+        "stop_word_share": F.when(F.col("_latin"), _share("n_stop_words", "n_words")),
         "repeated_line_share": _share("n_dup_lines", "n_lines"),
-    })
+    }).drop("_latin")
     broken = [F.when((F.col(name) < least if least is not None else F.lit(False))
                      | (F.col(name) > most if most is not None else F.lit(False)), F.lit(name))
               for name, least, most in rules]
