@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (bpe, decontamination, language_model, near_duplicates, quality_model,
-                           quality_rules, secret_scan)
+from tillsight.llm import (bpe, decontamination, language_model, near_duplicates, packing,
+                           quality_model, quality_rules, secret_scan)
 
 TOKENIZER = "word_bpe_49k.json"
+#: Byte pieces with their ranks, and the token that ends a document.
+PACKED_RANKS, PACKED_END = "byte_bpe_50k.tiktoken", 0
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +90,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a word model of the whole corpus predicts each document."""
     return language_model.fluency(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every tokenised document with its place in a training
+    sequence, and a checksum in place of the tokens."""
+    docs = table(spark, data_dir, "documents")
+    return packing.pack(docs, bpe.load(PACKED_RANKS), PACKED_END).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
