@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -114,6 +115,25 @@ def test_incremental_merge_is_idempotent(spark, sf0001):
     assert once == _rows(batch_customer_state(cleaning.clean_transactions(raw)))
 
 
+def test_incremental_merge_survives_a_stop_between_its_writes(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streaming_jobs, "output_path",
+                        lambda _, *parts, root=tempfile.mkdtemp(prefix="merge-"): "/".join([root, *parts]))
+    publish, calls = storage.publish, []
+
+    def stopped(df, path, **options):
+        calls.append(path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(storage, "publish", stopped)  # the lines are stored by then
+    with pytest.raises(RuntimeError, match="stopped"):
+        streaming_jobs.incremental_customer_refresh(spark, sf0001)
+    assert calls and calls[0].endswith("/customers")
+    monkeypatch.setattr(storage, "publish", publish)
+    expected = _rows(batch_customer_state(cleaning.clean_transactions(tables.invoice_lines(spark, sf0001))))
+    for _ in range(2):
+        assert _rows(streaming_jobs.incremental_customer_refresh(spark, sf0001)) == expected
+
+
 def test_export_stream_restart_is_exactly_once(spark, sf0001):
     from tillsight.sources import export_csv
 

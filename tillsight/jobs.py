@@ -9,6 +9,7 @@ Jobs that produce files write them under the session's workspace folder
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -447,11 +448,8 @@ def segment_products(spark: SparkSession, data_dir: str) -> DataFrame:
                                     rfm_segmentation(spark, data_dir))
 
 
-def combined_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments of the customers of both tills, from invoice lines and valid export
-    lines taken together, with what they spent in the exports and the segment that
-    the invoice lines alone give. Writes the typed and quarantined export lines,
-    the combined clean lines and the customer table."""
+def combined_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The valid export lines, and the clean lines of both tills together, as stored."""
     from tillsight.sources import export_csv, storage
 
     exported = export_csv.write_export_tables(
@@ -459,8 +457,18 @@ def combined_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "line_no")
     lines = cleaning.clean_transactions(
         tables.invoice_lines(spark, data_dir).unionByName(exported))
-    clean = spark.read.schema(lines.schema).parquet(
+    return exported, spark.read.schema(lines.schema).parquet(
         storage.publish(lines, output_path(spark, "combined", "clean_lines")))
+
+
+def combined_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of the customers of both tills, from invoice lines and valid export
+    lines taken together, with what they spent in the exports and the segment that
+    the invoice lines alone give. Writes the typed and quarantined export lines,
+    the combined clean lines and the customer table."""
+    from tillsight.sources import storage
+
+    exported, clean = combined_lines(spark, data_dir)
     spent = cleaning.clean_transactions(exported).groupBy("customer_id").agg(
         F.sum("line_total").alias("export_spend"))
     before = rfm_segmentation(spark, data_dir).select(
@@ -486,3 +494,42 @@ def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cohort_retention(*lines_and_excluded(spark, data_dir))
+
+
+def rescore_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk of the customers that new export lines touch, by the stored model,
+    with their features now and the risk before those sales. The model is fitted
+    on invoice lines alone, in the first run only."""
+    exported, clean = combined_lines(spark, data_dir)
+    touched = cleaning.clean_transactions(exported).select("customer_id").distinct()
+    stages = stages_of(spark, data_dir)
+    model = stages.stored_model()
+    now = churn.current_features(screening.screen(clean, with_products=True)).join(
+        touched, "customer_id", "left_semi")
+    before = churn.current_features(stages.screened()).join(touched, "customer_id", "left_semi")
+    return now.join(models.score_customers(model, now), "customer_id").join(
+        models.score_customers(model, before).withColumnRenamed(
+            "churn_probability", "probability_before"), "customer_id", "left")
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still away after each number of days since an invoice."""
+    from tillsight.plans import survival
+
+    return survival.repurchase_survival(*lines_and_excluded(spark, data_dir))
+
+
+def expected_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each retail customer will probably spend in the coming year. Writes the
+    fitted parameters."""
+    from tillsight.plans import future_value
+    from tillsight.sources import storage
+
+    base = stages_of(spark, data_dir).screened(with_lines=True)
+    histories = future_value.purchase_histories(base.retail_lines())
+    fitted = future_value.fit(histories)
+    if fitted is None:
+        fitted = future_value.Parameters(1.0, 1.0, 1.0, 1.0)  # nobody to forecast for
+    storage.publish_text(spark, output_path(spark, "future_value"), "parameters.json",
+                         json.dumps(fitted._asdict()))
+    return future_value.expected_value(future_value.forecast(histories, fitted), rfm.rfm_metrics(base))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
+                                       LogisticRegression)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import CHURN_FEATURES, DEFAULTS, Thresholds
@@ -21,8 +22,12 @@ from tillsight.operators.evaluation import confusion_matrix, roc_auc
 from tillsight.operators.ranking import materialize
 from tillsight.operators.split import stratified_split
 from tillsight.plans.churn import CHURN_CTES_SQL
+from tillsight.sources import storage
 
 LABEL = "is_churned"
+#: Everybody's churn probability while there is no customer to learn from, as when
+#: all sales are younger than the hold-out period.
+UNKNOWN = 0.5
 
 
 def split_dataset(dataset: DataFrame, cfg: Thresholds = DEFAULTS) -> DataFrame:
@@ -53,8 +58,11 @@ def _as_double(df: DataFrame) -> DataFrame:
 
 
 def _with_probability(pred: DataFrame) -> DataFrame:
-    p = vector_to_array("probability")[1]
-    return pred.withColumn("churn_probability", p).withColumn(
+    return _with_prediction(pred.withColumn("churn_probability", vector_to_array("probability")[1]))
+
+
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn(
         "prediction", (F.col("churn_probability") > 0.5).cast("int"))
 
 
@@ -85,7 +93,10 @@ def fit_logistic(train: DataFrame, cfg: Thresholds = DEFAULTS):
 
     MLlib minimises mean log loss + regParam/2 ||w||^2; regParam = 1/n makes
     this the C = 1 objective (sum of log loss + ||w||^2 / 2) divided by n.
+    Without training rows there is no model.
     """
+    if train.isEmpty():
+        return None, None
     scaler = Standardizer.fit(train)
     scaled = _assemble(scaler.transform(_as_double(train)))
     n = scaled.count()
@@ -97,7 +108,13 @@ def fit_logistic(train: DataFrame, cfg: Thresholds = DEFAULTS):
     return model, scaler
 
 
-def score_logistic(model, scaler: Standardizer, df: DataFrame) -> DataFrame:
+def _unscored(df: DataFrame) -> DataFrame:
+    return _with_prediction(df.withColumn("churn_probability", F.lit(UNKNOWN)))
+
+
+def score_logistic(model, scaler: Standardizer | None, df: DataFrame) -> DataFrame:
+    if model is None:
+        return _unscored(df)
     scored = model.transform(_assemble(scaler.transform(_as_double(df))))
     return _with_probability(scored)
 
@@ -120,14 +137,28 @@ def _training_input(df: DataFrame) -> DataFrame:
 
 
 def fit_boosted(train: DataFrame, cfg: Thresholds = DEFAULTS):
-    """Gradient-boosted trees with log loss on raw features."""
+    """Gradient-boosted trees with log loss on raw features; None without training rows."""
+    if train.isEmpty():
+        return None
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=cfg.boosted_trees,
                         maxDepth=cfg.boosted_depth, stepSize=cfg.boosted_learning_rate,
                         lossType="logistic", seed=cfg.seed, maxBins=256)
     return gbt.fit(_training_input(train))
 
 
+def save_boosted(model, path: str) -> None:
+    """Keep a fitted model, so that later runs score without fitting."""
+    if model is not None:
+        model.save(path)
+
+
+def load_boosted(spark: SparkSession, path: str):
+    return GBTClassificationModel.load(path) if storage.exists(spark, path) else None
+
+
 def score_boosted(model, df: DataFrame) -> DataFrame:
+    if model is None:
+        return _unscored(df)
     return _with_probability(model.transform(_assemble(_as_double(df))))
 
 
@@ -151,10 +182,8 @@ def boosted_churn(split: DataFrame, cfg: Thresholds = DEFAULTS) -> DataFrame:
 
 def feature_importance(model) -> DataFrame:
     """Seven rows: the model's normalised split importances, largest first."""
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.getActiveSession()
-    values = model.featureImportances.toArray().tolist()
+    values = model.featureImportances.toArray().tolist() if model else [0.0] * len(CHURN_FEATURES)
     total = sum(values)
     rows = [(f, float(v / total) if total > 0 else 0.0) for f, v in zip(CHURN_FEATURES, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
@@ -208,11 +237,8 @@ def evaluate_churn_models(dataset: DataFrame, cfg: Thresholds = DEFAULTS) -> Eva
     return Evaluation(split, logistic, boosted, gbt, metrics)
 
 
-def score_customers(dataset: DataFrame, current: DataFrame, cfg: Thresholds = DEFAULTS
-                    ) -> DataFrame:
-    """Refit the boosted model on the whole churn dataset and score every
-    current customer; probabilities are attached by customer_id."""
-    model = fit_boosted(dataset, cfg)
+def score_customers(model, current: DataFrame) -> DataFrame:
+    """Churn probability of every current customer."""
     return score_boosted(model, current).select("customer_id", "churn_probability")
 
 

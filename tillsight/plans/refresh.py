@@ -3,7 +3,7 @@ dashboard files, as resumable stages.
 
 Stages run in order and each writes its outputs before the next reads them:
 screening, clean_and_screen, rfm_segmentation, cluster_customers, inactivity_labels,
-build_churn_dataset, evaluate_churn_models, estimate_clv, build_action_table,
+build_churn_dataset, evaluate_churn_models, churn_model, estimate_clv, build_action_table,
 dashboard_artifacts. A stage counts as done once its marker is written, after all
 its outputs (see ``storage``), so after a stop a rerun skips the stages already
 done and resumes with the first missing one. Stages live in a run folder for the
@@ -25,11 +25,11 @@ from tillsight.plans.files import CSV_OPTIONS
 from tillsight.sources import storage
 
 #: Raise this when a plan changes what it computes, so that stored stages are built anew.
-PLAN_VERSION = 2
+PLAN_VERSION = 3
 
 STAGES = ("screening", "clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivity_labels",
-          "build_churn_dataset", "evaluate_churn_models", "estimate_clv", "build_action_table",
-          "dashboard_artifacts")
+          "build_churn_dataset", "evaluate_churn_models", "churn_model", "estimate_clv",
+          "build_action_table", "dashboard_artifacts")
 
 # The stages whose outputs each stage reads.
 DEPENDS = {
@@ -40,8 +40,9 @@ DEPENDS = {
     "inactivity_labels": ("screening",),
     "build_churn_dataset": ("clean_and_screen",),
     "evaluate_churn_models": ("build_churn_dataset",),
+    "churn_model": ("build_churn_dataset",),
     "estimate_clv": ("screening", "rfm_segmentation"),
-    "build_action_table": ("screening", "estimate_clv", "build_churn_dataset"),
+    "build_action_table": ("screening", "estimate_clv", "churn_model"),
     "dashboard_artifacts": ("clean_and_screen",),
 }
 
@@ -167,6 +168,17 @@ class Refresh:
             "feature_importance": models.feature_importance(ev.boosted_model),
         })
 
+    def churn_model(self) -> None:
+        """The boosted model fitted on the whole churn dataset, kept for later runs."""
+        version = storage.new_version_name()
+        models.save_boosted(models.fit_boosted(self.read("build_churn_dataset", "dataset"), self.cfg),
+                            f"{self.folder('churn_model')}/{version}/model")
+        storage.write_stage(self.spark, self.folder("churn_model"), {}, version=version)
+
+    def stored_model(self):
+        """The kept churn model, fitted now if no run has done so."""
+        return models.load_boosted(self.spark, self.ensure("churn_model").path("churn_model", "model"))
+
     def estimate_clv(self) -> None:
         value = clv.estimate_clv(self.read("rfm_segmentation", "rfm"), self._screened(),
                                  self.cfg.min_history_days)
@@ -179,8 +191,7 @@ class Refresh:
     def build_action_table(self) -> None:
         base = self._screened()
         value = self.read("estimate_clv", "clv")
-        scores = models.score_customers(self.read("build_churn_dataset", "dataset"),
-                                        churn.current_features(base), self.cfg)
+        scores = models.score_customers(self.stored_model(), churn.current_features(base))
         tiered = actions.attach_tiers(value.join(scores, "customer_id", "left"), base.n)
         table = actions.attach_action(tiered, self.rules).select(*clv.CLV_COLUMNS,
                                                                  *actions.ACTION_COLUMNS)

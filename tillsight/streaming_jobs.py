@@ -74,6 +74,19 @@ def streaming_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.ingest_exports(source, f"{root}/parsed", f"{root}/checkpoint")[0]
 
 
+def _batch_label(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The label under which these input files are merged: the same after a stop,
+    so that a rerun takes up each batch where it was left, and a later one once
+    there are new files."""
+    files = storage.fingerprint(spark, [tables.table_path(data_dir, "invoice_lines")])
+    known = storage.latest_version(spark, f"{root}/labels")
+    labels = json.loads(storage.read_text(spark, f"{known}/labels.json")) if known else {}
+    if files not in labels:
+        labels[files] = storage.new_version_name()
+        storage.publish_text(spark, f"{root}/labels", "labels.json", json.dumps(labels))
+    return labels[files]
+
+
 def incremental_customer_refresh(spark: SparkSession, data_dir: str,
                                  split_at: dt.datetime = dt.datetime(2022, 7, 1)) -> DataFrame:
     """Build the customer table from lines before split_at, then merge the rest."""
@@ -81,6 +94,7 @@ def incremental_customer_refresh(spark: SparkSession, data_dir: str,
     store = CustomerStore(spark, f"{root}/store")
     raw = tables.invoice_lines(spark, data_dir)
     moment = F.lit(split_at.isoformat(sep=" ")).cast("timestamp_ntz")
-    store.apply(raw.filter(F.col("invoice_ts") < moment))
-    store.apply(raw.filter(F.col("invoice_ts") >= moment))
+    label = _batch_label(spark, data_dir, root)
+    store.apply(raw.filter(F.col("invoice_ts") < moment), f"{label}-1")
+    store.apply(raw.filter(F.col("invoice_ts") >= moment), f"{label}-2")
     return store.customers()
