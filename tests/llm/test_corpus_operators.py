@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillsight.llm import (decontamination, language, language_model, licenses, near_duplicates,
@@ -119,7 +120,7 @@ def test_language_evidence(spark):
     profiles = language.learn(docs)
     found = language.identify(language.weigh_texts(docs, profiles), list(profiles), host="host")
     of = {r.doc_id: r for r in found.collect()}
-    assert list(profiles) == ["de", "en"] and len(of) == 45
+    assert list(profiles) == ["de", "en", "other"] and len(of) == 45
     assert all(of[i].language == x for i, _, x, _ in rows)
     assert of[50].language == "en" and of[53].language == "de" and of[None].language == "de"
     assert not of[51].kept and of[52].language is None
@@ -127,24 +128,66 @@ def test_language_evidence(spark):
     assert not any(r.kept for r in language.identify(language.weigh_texts(docs, {}), []).collect())
 
 
-def test_backoff_scores(spark):
+def test_undeclared_languages_and_random_letters_are_rejected(spark):
+    """Made-up texts: two declared languages, one undeclared, and none at all."""
+    rng = random.Random(12)
+    parts = {"en": ["th", "ing", "er", "on", "was"], "de": ["sch", "ein", "ung", "ü", "ich"],
+             None: ["ów", "prz", "cz", "ie", "ł"]}
+    rows = []
+    for i in range(120):
+        lang = ["en", "de", None][i % 3]
+        rows.append((i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(40)), lang))
+    rows += [(200 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)),
+              rng.choice(["en", None])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.learn(docs.where("doc_id < 200"))
+    found = language.identify(language.weigh_texts(docs, profiles), list(profiles)).collect()
+    assert all(r.kept == (r.doc_id < 200 and r.doc_id % 3 < 2) for r in found)
+    assert all(r.language == r.lang for r in found if r.kept)
+
+
+def backoff_score(text: list[str], others: list[list[str]]) -> float:
+    """Stupid backoff on the counts of the other texts."""
+    one = Counter(w for t in others for w in t)
+    two = Counter(p for t in others for p in zip(t, t[1:]))
+    total = max(sum(one.values()), 1)
+    return sum(math.log(two[a, b] / one[a]) if two[a, b] else math.log(0.4 * max(one[b], 0.4) / total)
+               for a, b in zip([None, *text], text))
+
+
+@pytest.mark.parametrize("slice_bytes", [40, 1 << 20])
+def test_fluency_equals_backoff_on_the_other_texts(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 2 * slice_bytes)
     texts = ["a b c a b"] * 12 + ["a b rare", "A c a c", "c c", "lone", "", None]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    split = [(t or "").lower().split() for t in texts]
-    one = Counter(w for t in split for w in t)
-    two = Counter(p for t in split for p in zip(t, t[1:]))
-    total = sum(one.values())
-
-    def score(before, word):
-        if before is not None:
-            return math.log(two[before, word] / one[before])
-        return math.log(0.4 * one[word] / total)
-
+    docs = spark.createDataFrame([*enumerate(texts), (None, "a b c")], "doc_id long, text string")
+    split = [(t or "").lower().split() for t in [*texts, "a b c"]]
     found = {r.doc_id: r for r in language_model.fluency(docs).collect()}
-    for i, t in enumerate(split):
-        expected = sum(score(*p) for p in zip([None, *t], t)) if t else None
-        assert found[i].log_score == (pytest.approx(expected) if t else None)
+    assert len(found) == len(texts) + 1
+    for i, t in enumerate(split[:-1]):
         assert found[i].n_words == len(t)
+        assert found[i].log_score == (
+            pytest.approx(backoff_score(t, split[:i] + split[i + 1:])) if t else None)
+    assert language_model.fluency(docs.limit(0)).count() == 0
+
+
+def test_random_letters_are_the_least_fluent(spark):
+    rng = random.Random(6)
+    follows = {w: rng.sample(range(200), 5) for w in range(200)}  # each word has five usual successors
+    texts = []
+    for _ in range(60):
+        word, text = rng.randrange(200), []
+        for _ in range(80):
+            text.append(f"w{word}")
+            word = rng.choice(follows[word])
+        texts.append(" ".join(text))
+    texts += [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(5)]
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    texts.append(" ".join(shuffled))
+    found = language_model.fluency(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    order = [r.doc_id for r in found.orderBy("mean_log_score").collect()]
+    assert set(order[:5]) == set(range(60, 65)) and order[5] == 65
 
 
 def test_lists_apply_as_of_the_fetch(spark):
@@ -192,3 +235,55 @@ def test_pipeline_keeps_clean_documents_only(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in found) == [*range(12), 17]
     assert all(r.n_tokens * 4 == len(r.tokens) > 0 for r in found)
+
+
+def test_languages_of_pages(spark):
+    pages = [("http://a.com/fr/1", "<html lang='de-AT'>", "fr", "de"), ("https://x.de:80/q", "<HTML lang=EN>", "de", "en"),
+             ("http://shop.co.uk", "<html>", "en", None), ("http://a.org/about/", "", None, None),
+             (None, None, None, None), ("http://a.io/", '<html class="x" lang="es">', None, "es")]
+    found = spark.createDataFrame(pages, "url string, html string, a string, m string").select(
+        "a", "m", language.address_language(F.col("url")), language.markup_language(F.col("html"))).collect()
+    assert all(r[:2] == r[2:] for r in found)
+
+
+def test_usual_headers_and_licence_files_are_recognised(spark):
+    files = {
+        "Apache-2.0": """#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+import os
+""",
+        "MIT": """MIT License
+
+Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+""",
+        "MPL-2.0": "// SPDX-License-Identifier: MPL-2.0\nint main() {}",
+        "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+""",
+        "CC-BY-4.0": "A long story about a cat and a hat and a bat. It ends here. Licensed under CC BY 4.0. "
+                     "Then it goes on for a while about other things that no notice ever says.",
+        None: "My driving license was lost in the rain, said the man who had no other papers with him.",
+    }
+    rows = [(f"{i}/f.txt", text, name, "x", "y") for i, (name, text) in enumerate(files.items())]
+    found = licenses.detect(spark.createDataFrame(
+        rows, "path string, text string, expected string, notice string, nearest string")).collect()
+    assert len(found) == len(files) and found[0].notice == "x" and found[0].nearest == "y"
+    assert [r.license for r in found] == [r.expected for r in found], found

@@ -74,8 +74,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned quality of every document, with the held-out part marked."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT == 0
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality_model.fit(docs.join(labels, "doc_id"), "quality")
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    model = quality_model.fit(docs, labels, "quality")
     return quality_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -1,28 +1,31 @@
 """Fluency of documents under a word model learned from the corpus itself.
 
-The model is a stupid-backoff bigram model over the counts of every word and
-word pair in all documents. A pair scores the share of its first word's
-occurrences it makes up. The model has counted each text it scores, so every
-pair is known and only the first word of a text backs off: it scores its share
-of all words, times ``BACKOFF``. The scores' logarithms are summed for each
-document.
-
-1. Each task hashes the words and pairs (*grams*) of its texts to 64 bits and
-   deals them into buckets by hash. A gram that a text repeats moves once, with
-   the times it occurs.
-2. A bucket holds all occurrences of its grams. It counts them and gives back
-   one partial sum for each document, so no table of counts is ever joined.
-
-The number of buckets follows the size of the texts: each holds the grams of
-about ``BUCKET_BYTES`` of text.
-
-Defined results: a text without words (null, empty) has no score; rows that
-share a doc_id, or have none, are scored as one text.
+The model is a stupid-backoff bigram model. A word scores the share it has
+among the words that follow its predecessor; if they never met, its share of
+all words times ``BACKOFF``; if it is new as well, as if it occurred ``BACKOFF``
+times. The logarithms are summed for each document. A document's own words
+are left out of the counts it is judged by, or every text would find its own
+phrases well known and random letters would seem fluent.
+
+1. Documents are dealt into slices of about ``SLICE_BYTES`` of text. The words
+   and word pairs (*grams*) of a slice are hashed to 64 bits and counted.
+2. The counts go to a table partitioned by hash range, which adds up the
+   slices' counts of each gram and answers every slice with the totals of
+   its grams, in the order they came.
+3. Each slice joins the totals with its texts' exploded grams, takes off what
+   each text adds itself, and sums the logarithms.
+
+A gram that a slice repeats moves once, so hot words cost one entry a slice.
+Slices and hash ranges are alike in size whatever the corpus, and one task
+holds one of them at most.
+
+Defined results: a text without words (null, empty) has no score; all words of
+a corpus of one text are new; rows with equal or null ids are scored one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,101 +34,108 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.llm import words
-from tillsight.llm.storage import stored
 
 BACKOFF = 0.4
-BUCKET_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
+#: Text whose grams one hash range counts.
+RANGE_BYTES = 12 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The gram that counts all words.
+_ALL = np.zeros(1, np.uint64)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """(text, gram, times, weight) of each distinct gram of each text. The
-    weight is how often the logarithm of the gram's count enters the score."""
+class Grams(NamedTuple):
+    """Distinct grams of some texts in order of their hash, and where each word
+    and each pair of neighbours inside a text finds its own."""
+
+    distinct: np.ndarray
+    counts: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    text: np.ndarray
+    inside: np.ndarray
+
+
+def grams(texts: pa.Array) -> Grams:
     table = words.word_table(texts)
-    size = np.diff(table.offsets)
-    word = words.word_hashes(table)
-    of = np.repeat(np.arange(len(size)), size)
-    inside = of[1:] == of[:-1]
-    pair = words.mixed(word[:-1] * _STEP + word[1:])[inside]
-    # Each word but the last divides the pair it begins; the first word counts itself.
-    weight = np.full(len(word), -1)
-    np.add.at(weight, table.offsets[:-1][size > 0], 1)
-    np.add.at(weight, table.offsets[1:][size > 0] - 1, 1)
-    text, gram = np.concatenate([of, of[1:][inside]]), np.concatenate([word, pair])
-    weight = np.concatenate([weight, np.ones(len(pair), int)])
-    _, first, same, times = np.unique(words.mixed(gram + text.astype(np.uint64) * _STEP),
-                                      return_index=True, return_inverse=True, return_counts=True)
-    # A text without words has one gram that never occurs, which keeps its row.
-    empty = np.flatnonzero(size == 0)
-    none = np.zeros(len(empty), int)
-    return (np.concatenate([text[first], empty]),
-            np.concatenate([gram[first], none.astype(np.uint64)]), np.concatenate([times, none]),
-            np.concatenate([np.bincount(same, weight, len(first)).astype(int), none]))
-
-
-def _deal(buckets: int):
-    """Rows of (bucket, documents, grams in each, gram, times, weight)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.slices(batch):
-                text, gram, times, weight = _grams(part.column("text"))
-                place = (gram % np.uint64(buckets)).astype(np.int64) * part.num_rows + text
-                order = np.argsort(place)
-                place, gram = place[order], gram[order]
-                times, weight = times[order].astype(np.int32), weight[order].astype(np.int32)
-                start = np.flatnonzero(np.diff(place, prepend=-1))
-                size = np.diff(start, append=len(place)).astype(np.int32)
-                bucket, text = np.divmod(place[start], part.num_rows)
-                cut = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-                at = np.append(start, len(place))[cut]
-
-                def cells(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-                    return pa.array([values[a:b].tobytes() for a, b in zip(ends, ends[1:])],
-                                    pa.binary())
-
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(bucket[cut[:-1]], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
-                                             part.column("doc_id").take(pa.array(text))),
-                    cells(size, cut), cells(gram, at), cells(times, at), cells(weight, at),
-                ], ["bucket", "docs", "sizes", "gram", "times", "weight"])
+    own = words.word_hashes(table)
+    text = np.repeat(np.arange(len(texts)), np.diff(table.offsets))
+    inside = text[1:] == text[:-1]
+    pairs = words.mixed(own[:-1] * _STEP + own[1:])[inside]
+    distinct, place, counts = np.unique(np.concatenate([_ALL, own, pairs]), return_inverse=True,
+                                        return_counts=True)
+    counts[0] = len(own)
+    return Grams(distinct, counts, place[1:1 + len(own)], place[1 + len(own):], text, inside)
+
+
+def _range_starts(ranges: int) -> np.ndarray:
+    return np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)
+
+
+def _count_slice(ranges: int):
+    """The grams and counts of one slice, a row for each hash range."""
+    def run(group: pa.Table) -> pa.Table:
+        found = grams(group["text"].combine_chunks())
+        cuts = np.append(np.searchsorted(found.distinct, _range_starts(ranges)), len(found.distinct))
+        kept = np.flatnonzero(np.diff(cuts))
+        return pa.table({
+            "slice": pa.repeat(group["slice"][0], len(kept)), "range": pa.array(kept, pa.int64()),
+            **{name: pa.array([values[cuts[k]:cuts[k + 1]].tobytes() for k in kept], pa.binary())
+               for name, values in (("grams", found.distinct), ("counts", found.counts.astype("<i4")))}})
 
     return run
 
 
-def _sum_bucket(group: pa.Table) -> pa.Table:
-    """Each document's share of the sums over the grams of one bucket."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group.column(name)])
+def _add_up(group: pa.Table) -> pa.Table:
+    """Answer each slice with its grams' counts over all slices."""
+    def joined(name: str, kind: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[name]])
+
+    _, same = np.unique(joined("grams", "<u8"), return_inverse=True)
+    totals = np.bincount(same, joined("counts", "<i4")).astype("<i8")[same]
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in group["grams"]])
+    return pa.table({"slice": group["slice"], "range": group["range"], "totals": pa.array(
+        [part.tobytes() for part in np.split(totals, ends[:-1])], pa.binary())})
+
+
+def _score_slice(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    found = grams(texts["text"].combine_chunks())
+    total = np.concatenate([np.frombuffer(x.as_buffer(), "<i8")
+                            for x in answers.sort_by("range")["totals"]])
+
+    def elsewhere(gram: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """How often each gram occurs outside its own text."""
+        _, same, own = np.unique(text * len(total) + gram, return_inverse=True, return_counts=True)
+        return total[gram] - own[same]
 
-    docs = group.column("docs").combine_chunks().flatten()
-    of = np.repeat(np.arange(len(docs)), joined("sizes", np.int32))
-    times, weight = joined("times", np.int32), joined("weight", np.int32)
-    _, same = np.unique(joined("gram", np.uint64), return_inverse=True)
-    counts = np.log(np.maximum(np.bincount(same, times), 1))[same]
-    sums = [np.bincount(of, x, len(docs)) for x in (times, weight, weight * counts)]
-    return pa.table([docs, *(pa.array(x.astype(np.int64)) for x in sums[:2]), pa.array(sums[2])],
-                    ["doc_id", "times", "weight", "logs"])
+    n = len(texts)
+    size = np.bincount(found.text, minlength=n)
+    word = elsewhere(found.word, found.text)
+    others = np.maximum(total[0] - size, 1)[found.text]
+    scores = np.log(BACKOFF * np.maximum(word, BACKOFF) / others)
+    pair = elsewhere(found.pair, found.text[1:][found.inside])
+    met = pair > 0
+    after, before = (np.flatnonzero(found.inside) + k for k in (1, 0))
+    scores[after[met]] = np.log(pair[met] / word[before[met]])
+    sums = np.bincount(found.text, scores, n)
+    return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(size.astype(np.int64)),
+                     "log_score": pa.array(sums, mask=size == 0),
+                     "n_met": pa.array(np.bincount(found.text[after[met]], minlength=n).astype(np.int64))})
 
 
 def fluency(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, n_words, log_score, mean_log_score) of every document, under
-    the counts of all of them."""
+    """(doc_id, n_words, log_score, n_met, mean_log_score) of every document. n_met
+    counts the words that follow their predecessor elsewhere too."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    own = docs.schema["doc_id"].dataType
-    dealt = docs.select("doc_id", F.lower(text).alias("text")).mapInArrow(
-        _deal(1 + size // BUCKET_BYTES), T.StructType([
-            T.StructField("bucket", T.LongType()), T.StructField("docs", T.ArrayType(own)),
-            *(T.StructField(x, T.BinaryType()) for x in ("sizes", "gram", "times", "weight"))]))
-    sums = dealt.groupBy("bucket").applyInArrow(_sum_bucket, T.StructType([
-        T.StructField("doc_id", own), T.StructField("times", T.LongType()),
-        T.StructField("weight", T.LongType()), T.StructField("logs", T.DoubleType())]))
-    # A text of n words has 2n - 1 grams, whose weights add up to 1.
-    summed = stored(sums.groupBy("doc_id").agg(
-        ((F.sum("times") + F.sum("weight")) / 2).cast("long").alias("n_words"),
-        F.sum("weight").alias("texts"), F.sum("logs").alias("logs")), "gram-sums")
-    total = summed.agg(F.sum("n_words")).first()[0] or 1
-    return summed.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("logs") + F.col(
-        "texts") * float(np.log(BACKOFF / max(total, 1)))).alias("log_score")).withColumn(
-        "mean_log_score", F.try_divide("log_score", "n_words"))
+    slices, ranges = 1 + size // SLICE_BYTES, 1 + size // RANGE_BYTES
+    dealt = docs.select("doc_id", F.lower(text).alias("text")).withColumn(
+        "slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)))
+    counted = dealt.groupBy("slice").applyInArrow(
+        _count_slice(ranges), "slice long, range long, grams binary, counts binary")
+    totals = counted.groupBy("range").applyInArrow(_add_up, "slice long, range long, totals binary")
+    scored = dealt.groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(
+        _score_slice, T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()),
+                                    T.StructField("log_score", T.DoubleType()),
+                                    T.StructField("n_met", T.LongType())]))
+    return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))

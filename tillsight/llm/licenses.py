@@ -1,9 +1,11 @@
 """Licences of the files of a source tree.
 
-1. The lines of a file that speak of licensing, its *notice*, become a sparse
-   vector of TF-IDF weighted words. Its cosine with each licence template is a
-   join on words, summed for each file and template; the best one at or above
-   ``LEAST_COSINE`` names the file's licence.
+1. The paragraphs, lines and sentences of a file that speak of licensing are its
+   *notices*. Each becomes a sparse vector of TF-IDF weighted words. Its cosine
+   with each licence template is a join on words, summed for each notice and
+   template; the best one at or above ``LEAST_COSINE`` names the file's licence.
+   Templates are short notices, standard headers, identifier lines, and the
+   titles and opening clauses by which whole licence texts are known.
 2. A directory that holds a licence file (``LICENSE``, ``COPYING`` and the like)
    has that file's licence. A file without a notice of its own inherits from
    the nearest directory above it that has one: each directory is joined with
@@ -13,7 +15,7 @@ Templates are few and broadcast. Inheritance is worked out once for each
 directory, not for each file.
 
 Defined results: null and empty texts have no notice and inherit; ties between
-templates go to the first name; two licence files in one directory: the better
+templates go to the longer one, then to the first name; two licence files in one directory: the better
 match, then the first name; rows with a null path keep their own licence and
 inherit nothing; repeated rows give repeated rows; columns named like a result
 are replaced.
@@ -30,15 +32,19 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.storage import stored
 
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.6
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
-NOTICE_LINE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby granted|public domain"
+NOTICE = (r"(?i)licen[cs]e|spdx|permission is hereby granted|public domain|permission to use, copy"
+          r"|redistribution and use|neither the name of|\bcc[ -](by|0|zero)|\bcc0\b")
+#: A line with nothing but comment signs parts paragraphs; a full stop and a space, sentences.
+PARAGRAPH_END, SENTENCE_END = r"\n[ \t\r/*#;%!-]*(?=\n)", r"(?<=[.;!?])\s+"
 
 #: How files state the common licences.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-2-Clause", "Use of this source code is governed by the 2-Clause Simplified BSD License"),
     ("BSD-3-Clause", "Use of this source code is governed by the 3-Clause New BSD License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0 Creative Commons Attribution"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
@@ -48,50 +54,99 @@ TEMPLATES = (
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("MIT", "Released under the MIT License"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"),
+    # Standard headers and permission notices.
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use '
+     "this file except in compliance with the License. You may obtain a copy of the License at "
+     "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without "
+     "modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may "
+     "be used to endorse or promote products derived from this software without specific prior "
+     "written permission."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the "
+     "terms of the GNU General Public License as published by the Free Software Foundation; either "
+     "version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
+     "terms of the GNU General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that the above copyright notice and this permission "
+     "notice appear in all copies."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the "
+     "terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+     "either version 3 of the License, or (at your option) any later version."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+     'software and associated documentation files (the "Software"), to deal in the Software without '
+     "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+     "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+     "Software is furnished to do so, subject to the following conditions:"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+     "If a copy of the MPL was not distributed with this file, You can obtain one at "
+     "http://mozilla.org/MPL/2.0/."),
+    # Titles of the full texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
+TEMPLATES += tuple((name, f"SPDX-License-Identifier: {name}")
+                   for name in sorted({name for name, _ in TEMPLATES}))
 
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
-def template_weights(templates=TEMPLATES) -> tuple[list[tuple[str, str, float]], dict[str, float]]:
-    """Unit vectors of the templates as (license, word, weight), and the words'
-    inverse document frequencies."""
+def template_weights(templates=TEMPLATES) -> tuple[list[tuple], dict[str, float]]:
+    """Unit vectors of the templates as (template, license, size, word, weight),
+    and the words' inverse document frequencies."""
     words = [(name, Counter(re.findall(_WORD, text.lower()))) for name, text in templates]
     found = Counter(w for _, count in words for w in count)
     idf = {w: math.log((1 + len(words)) / (1 + n)) + 1 for w, n in found.items()}
     rows = []
-    for name, count in words:
+    for number, (name, count) in enumerate(words):
         length = math.sqrt(sum((n * idf[w]) ** 2 for w, n in count.items()))
-        rows += [(name, w, n * idf[w] / length) for w, n in sorted(count.items())]
+        rows += [(number, name, count.total(), w, n * idf[w] / length) for w, n in sorted(count.items())]
     return rows, idf
 
 
-def _notice(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_LINE))
-    return F.when(F.size(lines) > 0, F.lower(F.array_join(lines, "\n")))
+def _notices(text: Column) -> Column:
+    """Parts of a text that speak of licensing, or null."""
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.rlike(NOTICE))
+    lines = F.flatten(F.transform(paragraphs, lambda p: F.split(p, "\n")))
+    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, SENTENCE_END)))
+    found = F.array_distinct(F.transform(F.filter(
+        F.concat(paragraphs, lines, sentences), lambda x: x.rlike(NOTICE)), F.lower))
+    return F.when(F.size(found) > 0, found)
 
 
 def own_licenses(files: DataFrame, templates=TEMPLATES) -> DataFrame:
-    """(notice, license, cosine) for each distinct notice that matches."""
+    """(notices, license, cosine) for each distinct set of notices that matches."""
     spark = files.sparkSession
     weights, idf = template_weights(templates)
     # Words of no template make a notice longer, and so less similar.
     unknown = math.log(1 + len(templates)) + 1
-    known = F.broadcast(spark.createDataFrame(weights, "license string, word string, weight double"))
+    known = F.broadcast(spark.createDataFrame(
+        weights, "template int, license string, size int, word string, weight double"))
     rarity = F.broadcast(spark.createDataFrame(sorted(idf.items()), "word string, idf double"))
-    words = files.select("notice").where("notice is not null").distinct().select(
+    sets = files.select("notices").where("notices is not null").distinct()
+    single = sets.select(F.explode("notices").alias("notice")).distinct()
+    words = single.select(
         "notice", F.explode(F.regexp_extract_all("notice", F.lit(f"({_WORD})"))).alias("word"))
     weighed = words.groupBy("notice", "word").agg(F.count("*").alias("n")).join(
         rarity, "word", "left").withColumn(
         "part", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     length = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("length"))
-    matched = weighed.join(known, "word").groupBy("notice", "license").agg(
+    matched = weighed.join(known, "word").groupBy("notice", "template", "license", "size").agg(
         F.sum(F.col("part") * F.col("weight")).alias("product")).join(length, "notice").select(
-        "notice", "license", F.round(F.col("product") / F.col("length"), 9).alias("cosine")).where(
+        "notice", "license", "size", F.round(F.col("product") / F.col("length"), 9).alias("cosine")).where(
         F.col("cosine") >= LEAST_COSINE)
-    return matched.groupBy("notice").agg(
-        F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best")).select(
-        "notice", "best.license", (-F.col("best.far")).alias("cosine"))
+    best = matched.groupBy("notice").agg(F.min(F.struct(
+        (-F.col("cosine")).alias("far"), (-F.col("size")).alias("short"), "license")).alias("best"))
+    return sets.select("notices", F.explode("notices").alias("notice")).join(best, "notice").groupBy(
+        "notices").agg(F.min("best").alias("best")).select(
+        "notices", "best.license", (-F.col("best.far")).alias("cosine"))
 
 
 def _folder(path: Column) -> Column:
@@ -101,10 +156,12 @@ def _folder(path: Column) -> Column:
 def detect(files: DataFrame) -> DataFrame:
     """Add license, cosine, and license_from (``file``, or the directory it is
     inherited from) to files with path and text, in place of the text."""
-    files = files.drop("license", "cosine", "license_from")
-    read = stored(files.withColumn("notice", _notice(F.col("text"))).drop("text"), "license-notices")
+    own = [c for c in files.columns if c not in ("text", "license", "cosine", "license_from")]
+    # The input's columns wait in one struct, whatever their names.
+    read = stored(files.select(F.struct(*own).alias("own"), F.col("path").alias("path"),
+                               _notices(F.col("text")).alias("notices")), "license-notices")
     found = stored(own_licenses(read), "licenses")
-    named = read.join(found, "notice", "left").drop("notice").withColumn("_in", _folder(F.col("path")))
+    named = read.join(found, "notices", "left").drop("notices").withColumn("_in", _folder(F.col("path")))
     holders = named.where("license is not null").where(
         F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE)).groupBy(
         F.col("_in").alias("holder")).agg(F.min(F.struct(
@@ -118,4 +175,5 @@ def detect(files: DataFrame) -> DataFrame:
     return named.join(inherited, "_in", "left").withColumn(
         "license_from", F.when(F.col("license").isNotNull(), F.lit("file")).otherwise(
             F.col("nearest.holder"))).withColumn(
-        "license", F.coalesce("license", "nearest.given.license")).drop("_in", "nearest")
+        "license", F.coalesce("license", "nearest.given.license")).select(
+        "own.*", "license", "cosine", "license_from")

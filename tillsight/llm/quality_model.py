@@ -1,8 +1,9 @@
 """Learned document quality: votes of the nearest labelled documents.
 
 1. A text becomes a bag of *word shapes* ("Aa", "a,", "A!!", "|"), pairs of
-   neighbouring shapes, and repeats of the word before. They describe how a
-   text is written, in any language.
+   neighbouring shapes, repeats of the word before, and the words themselves.
+   Shapes describe how a text is written, in any language; words tell what it
+   is made of.
 2. The bags of a bounded sample of labelled documents give the terms' inverse
    document frequencies and, by singular value decomposition, a latent space.
 3. Every document is projected into that space and compared with all labelled
@@ -34,8 +35,10 @@ from pyspark.sql import types as T
 from tillsight.llm import words
 
 #: Most labelled documents the model is fitted on.
-SAMPLE = 4000
-TERMS = 1024
+SAMPLE = 2500
+#: Hashed terms that describe shapes, the last of them repeats, and words.
+SHAPES, WORDS = 1024, 4096
+TERMS = SHAPES + WORDS
 DIMENSIONS = 24
 NEIGHBOURS = 25
 #: Documents compared with the labelled vectors at once.
@@ -50,75 +53,115 @@ class Model(NamedTuple):
     prior: float
 
 
+class Bags(NamedTuple):
+    """Occurrences of terms: text i holds term[k] count[k] times where text[k] = i."""
+
+    texts: int
+    text: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+
+
 def _shapes(distinct: pa.Array) -> np.ndarray:
     """A hash of each distinct word's shape: runs of capitals, small letters
     and digits become one sign each, other characters stay."""
     for pattern, sign in ((r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"),
                           (r"\p{N}+", "0")):
         distinct = pc.replace_substring_regex(distinct, pattern, sign)
-    return pd.util.hash_array(pc.utf8_slice_codeunits(distinct, 0, 8).to_numpy(
-        zero_copy_only=False), categorize=False)
+    return pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False)
+
 
+def _plain(distinct: pa.Array) -> np.ndarray:
+    """A hash of each distinct word in lower case, without signs around it."""
+    bare = pc.replace_substring_regex(pc.utf8_lower(distinct), r"[^\p{L}\p{M}\p{N}]+", "")
+    return pd.util.hash_array(bare.to_numpy(zero_copy_only=False), categorize=False)
 
-def term_counts(texts: pa.Array) -> np.ndarray:
-    """One row for each text: how often each hashed term occurs."""
+
+def bags(texts: pa.Array) -> Bags:
     table = words.word_table(texts)
     n = len(table.offsets) - 1
     if len(table.codes) == 0:
-        return np.zeros((n, TERMS), np.float32)
+        return Bags(n, *np.zeros((3, 0), np.int64))
     shape = _shapes(table.distinct)[table.codes]
+    plain = _plain(table.distinct) % np.uint64(WORDS) + np.uint64(SHAPES)
     doc = np.repeat(np.arange(n), np.diff(table.offsets))
     inside = doc[1:] == doc[:-1]
     pair = words.mixed(shape[1:] * np.uint64(31) + shape[:-1])[inside]
     again = (table.codes[1:] == table.codes[:-1])[inside]
-    terms = [shape % np.uint64(TERMS - 1), pair % np.uint64(TERMS - 1),
-             np.full(int(again.sum()), TERMS - 1, np.uint64)]
-    of = [doc, doc[1:][inside], doc[1:][inside][again]]
-    cells = np.concatenate(of) * TERMS + np.concatenate(terms).astype(np.int64)
-    return np.bincount(cells, minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
+    terms = [shape % np.uint64(SHAPES - 1), pair % np.uint64(SHAPES - 1),
+             np.full(int(again.sum()), SHAPES - 1, np.uint64), plain[table.codes]]
+    of = [doc, doc[1:][inside], doc[1:][inside][again], doc]
+    cells, count = np.unique(np.concatenate(of) * TERMS + np.concatenate(terms).astype(np.int64),
+                             return_counts=True)
+    return Bags(n, cells // TERMS, cells % TERMS, count)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
-def _project(counts: np.ndarray, idf: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return _unit(_unit(np.sqrt(share) * idf) @ axes)
+def _weights(found: Bags, idf: np.ndarray) -> np.ndarray:
+    """Weight of each occurrence. Shapes and words each make up half of a text."""
+    kind = 2 * found.text + (found.term >= SHAPES)
+    share = found.count / np.bincount(kind, found.count)[kind]
+    weight = np.sqrt(share) * idf[found.term]
+    return weight / np.sqrt(np.bincount(kind, weight ** 2))[kind]
+
+
+def _project(found: Bags, idf: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    weight = _weights(found, idf)
+    return _unit(np.stack([np.bincount(found.text, weight * axis[found.term], found.texts)
+                           for axis in axes.T], axis=1))
+
 
+def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text",
+        sample: int = SAMPLE) -> Model:
+    """Fit on at most ``sample`` of the labelled documents, chosen by a hash of
+    doc_id. Only their ids meet the documents, so no text is shuffled."""
+    chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col(label).cast("double").alias("_label")).orderBy(
+        F.xxhash64("doc_id"), "doc_id", "_label").limit(sample)
 
-def fit(labelled: DataFrame, label: str, text: str = "text", sample: int = SAMPLE) -> Model:
-    """Fit on at most ``sample`` rows, chosen by a hash of their texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, text):
-                rows = term_counts(part.column(text))
+                found = bags(part.column(text))
+                cuts = np.searchsorted(found.text, np.arange(found.texts + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(label), pa.array([r.tobytes() for r in rows], pa.binary())],
-                    ["label", "counts"])
-
-    chosen = (labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-              .select(F.col(label).cast("double").alias(label), text)
-              .mapInArrow(count, "label double, counts binary")
-              .orderBy(F.xxhash64("counts"), "counts", "label").limit(sample).toPandas())
-    if chosen.empty:
+                    [part.column("_label"), *(pa.array(
+                        [values[a:b].astype("<i4").tobytes() for a, b in zip(cuts, cuts[1:])],
+                        pa.binary()) for values in (found.term, found.count))],
+                    ["label", "terms", "counts"])
+
+    rows = docs.where(F.col(text).isNotNull()).select("doc_id", text).join(
+        F.broadcast(chosen), "doc_id").select("_label", text).mapInArrow(
+        count, "label double, terms binary, counts binary").toPandas()
+    if rows.empty:
         return Model(np.zeros(TERMS), np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0), 0.5)
-    counts = np.stack([np.frombuffer(c, np.float32) for c in chosen["counts"]])
-    labels = chosen["label"].to_numpy(float)
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    axes = np.linalg.svd(_unit(np.sqrt(share) * idf), full_matrices=False)[2][:DIMENSIONS].T
-    return Model(idf.astype(np.float32), axes.astype(np.float32),
-                 _project(counts, idf, axes).astype(np.float32), labels, float(labels.mean()))
-
-
-def _votes(counts: np.ndarray, model: Model) -> np.ndarray:
-    scores = np.full(len(counts), model.prior)
-    known = np.flatnonzero(counts.sum(axis=1))
+    rows = rows.sort_values(["label", "terms", "counts"])  # the same model in every run
+    term, times = (np.frombuffer(b"".join(rows[c]), "<i4") for c in ("terms", "counts"))
+    found = Bags(len(rows), np.repeat(np.arange(len(rows)), rows["terms"].str.len() // 4), term, times)
+    idf = np.log((1 + len(rows)) / (1 + np.bincount(term, minlength=TERMS))) + 1
+    matrix = np.zeros((len(rows), TERMS))
+    matrix[found.text, term] = _weights(found, idf)
+    # The decomposition by way of the smaller matrix of products between documents.
+    values, vectors = np.linalg.eigh(matrix @ matrix.T)
+    top = np.flatnonzero(values > 1e-9)[-DIMENSIONS:]
+    axes = matrix.T @ (vectors[:, top] / np.sqrt(values[top]))
+    labels_of = rows["label"].to_numpy(float)
+    return Model(idf, axes, _project(found, idf, axes), labels_of, float(labels_of.mean()))
+
+
+def _votes(found: Bags, model: Model) -> np.ndarray:
+    scores = np.full(found.texts, model.prior)
+    known = np.unique(found.text)
     nearest = min(NEIGHBOURS, len(model.labels))
-    for at in range(0, len(known) if nearest else 0, BLOCK):
+    if nearest == 0 or len(known) == 0:
+        return scores
+    vectors = _project(found, model.idf, model.axes)
+    for at in range(0, len(known), BLOCK):
         rows = known[at:at + BLOCK]
-        similar = _project(counts[rows], model.idf, model.axes) @ model.vectors.T
+        similar = vectors[rows] @ model.vectors.T
         top = np.argpartition(-similar, nearest - 1, axis=1)[:, :nearest]
         weight = np.maximum(np.take_along_axis(similar, top, axis=1), 1e-6) ** 8
         scores[rows] = (weight * model.labels[top]).sum(axis=1) / weight.sum(axis=1)
@@ -133,7 +176,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, text):
-                scores = _votes(term_counts(part.column(text)), model)
+                scores = _votes(bags(part.column(text)), model)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(f.name) for f in kept), pa.array(scores, pa.float64())],
                     [*(f.name for f in kept), name])

@@ -96,6 +96,17 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return end - len(body.lstrip()), start + len(body.rstrip())
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, overlapping ones made one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def spans(text: str, zstd) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, novelty) of every secret, by start and kind."""
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 6]
@@ -106,6 +117,7 @@ def spans(text: str, zstd) -> list[tuple[str, int, int, float]]:
     blocks = [(a, b, novelty(text, a, b, zstd)) for a, b in blocks if any(
         novelty(text, *m.span(), zstd) >= NOVEL for m in CANDIDATE.finditer(text, a, b))]
     measured += [("novel", *block) for block in blocks]
+    taken, at = _joined([*(span[1:] for span in found), *(block[:2] for block in blocks)]), 0
     listed = None  # the end of the last string in a sensitive context
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
@@ -114,8 +126,9 @@ def spans(text: str, zstd) -> list[tuple[str, int, int, float]]:
                 and BETWEEN.fullmatch(text, listed, start)):
             continue
         listed = end
-        if not any(a < end and start < b for a, b in (
-                *(span[1:] for span in found), *(block[:2] for block in blocks))):
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or taken[at][0] >= end:
             new = novelty(text, start, end, zstd)
             if new >= NOVEL:
                 measured.append(("novel", start, end, new))
