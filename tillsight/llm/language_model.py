@@ -69,6 +69,18 @@ def grams(texts: pa.Array) -> Grams:
     return Grams(distinct, counts, place[1:1 + len(own)], place[1 + len(own):], text, inside)
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as their distances, first bytes first: the high bytes are
+    nearly all zero, which the shuffle's compression makes small."""
+    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: pa.Buffer) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _range_starts(ranges: int) -> np.ndarray:
     return np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)
 
@@ -81,19 +93,19 @@ def _count_slice(ranges: int):
         kept = np.flatnonzero(np.diff(cuts))
         return pa.table({
             "slice": pa.repeat(group["slice"][0], len(kept)), "range": pa.array(kept, pa.int64()),
-            **{name: pa.array([values[cuts[k]:cuts[k + 1]].tobytes() for k in kept], pa.binary())
-               for name, values in (("grams", found.distinct), ("counts", found.counts.astype("<i4")))}})
+            "grams": pa.array([pack(found.distinct[cuts[k]:cuts[k + 1]]) for k in kept], pa.binary()),
+            "counts": pa.array([found.counts[cuts[k]:cuts[k + 1]].astype("<i4").tobytes() for k in kept],
+                               pa.binary())})
 
     return run
 
 
 def _add_up(group: pa.Table) -> pa.Table:
     """Answer each slice with its grams' counts over all slices."""
-    def joined(name: str, kind: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[name]])
-
-    _, same = np.unique(joined("grams", "<u8"), return_inverse=True)
-    totals = np.bincount(same, joined("counts", "<i4")).astype("<i8")[same]
+    _, same = np.unique(np.concatenate([unpack(x.as_buffer()) for x in group["grams"]]),
+                        return_inverse=True)
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), "<i4") for x in group["counts"]])
+    totals = np.bincount(same, counts).astype("<i8")[same]
     ends = np.cumsum([len(x.as_buffer()) // 8 for x in group["grams"]])
     return pa.table({"slice": group["slice"], "range": group["range"], "totals": pa.array(
         [part.tobytes() for part in np.split(totals, ends[:-1])], pa.binary())})
