@@ -533,3 +533,36 @@ def expected_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.publish_text(spark, output_path(spark, "future_value"), "parameters.json",
                          json.dumps(fitted._asdict()))
     return future_value.expected_value(future_value.forecast(histories, fitted), rfm.rfm_metrics(base))
+
+
+def revenue_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, customers and invoices by month, country and segment, with subtotals."""
+    from tillsight.plans import subtotals
+
+    return subtotals.revenue_with_subtotals(
+        stage_table(spark, data_dir, "clean_and_screen", "retail_lines"),
+        rfm_segmentation(spark, data_dir))
+
+
+def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical order values of every run of months, from the stored monthly summaries."""
+    from tillsight.plans import order_values
+
+    return order_values.order_value_percentiles(
+        stage_table(spark, data_dir, "order_values", "summaries"))
+
+
+def trace_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that cancelled units came from, and how many days before."""
+    from tillsight.plans import cancellations
+
+    return cancellations.trace_cancellations(clean_lines_of(spark, data_dir))
+
+
+def wholesale_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bulk buyer's spending in the last year against the year before."""
+    from tillsight.plans import wholesale
+
+    stages = stages_of(spark, data_dir).ensure("clean_and_screen")
+    end = stages.read("screening", "customer_screening").agg(F.max("last_ts")).first()[0]
+    return wholesale.wholesale_accounts(stages.read("clean_and_screen", "wholesale_lines"), end)

@@ -4,7 +4,7 @@ dashboard files, as resumable stages.
 Stages run in order and each writes its outputs before the next reads them:
 screening, clean_and_screen, rfm_segmentation, cluster_customers, inactivity_labels,
 build_churn_dataset, evaluate_churn_models, churn_model, estimate_clv, build_action_table,
-dashboard_artifacts. A stage counts as done once its marker is written, after all
+dashboard_artifacts, order_values. A stage counts as done once its marker is written, after all
 its outputs (see ``storage``), so after a stop a rerun skips the stages already
 done and resumes with the first missing one. Stages live in a run folder for the
 inputs and, below it, in one for the thresholds, rule tables and plan version, so
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tillsight.config import (CHURN_FEATURES, DEFAULTS, NON_PRODUCT_CODES, SEGMENT_RULES,
                               TIER_LABELS, Thresholds)
-from tillsight.plans import (actions, churn, cleaning, clustering, clv, models, reports, rfm,
-                             screening)
+from tillsight.plans import (actions, churn, cleaning, clustering, clv, models, order_values, reports,
+                             rfm, screening)
 from tillsight.plans.files import CSV_OPTIONS
 from tillsight.sources import storage
 
@@ -29,7 +29,7 @@ PLAN_VERSION = 3
 
 STAGES = ("screening", "clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivity_labels",
           "build_churn_dataset", "evaluate_churn_models", "churn_model", "estimate_clv",
-          "build_action_table", "dashboard_artifacts")
+          "build_action_table", "dashboard_artifacts", "order_values")
 
 # The stages whose outputs each stage reads.
 DEPENDS = {
@@ -44,6 +44,7 @@ DEPENDS = {
     "estimate_clv": ("screening", "rfm_segmentation"),
     "build_action_table": ("screening", "estimate_clv", "churn_model"),
     "dashboard_artifacts": ("clean_and_screen",),
+    "order_values": ("clean_and_screen",),
 }
 
 
@@ -211,6 +212,11 @@ class Refresh:
             csv={"monthly_revenue": reports.monthly_revenue(retail).coalesce(1)},
             csv_options=CSV_OPTIONS)
 
+    def order_values(self) -> None:
+        """One summary of order values a month, which answers for any run of months."""
+        storage.write_stage(self.spark, self.folder("order_values"), {
+            "summaries": order_values.monthly_summaries(self.read("clean_and_screen", "retail_lines"))})
+
     # ------------------------------------------------------------ driver
 
     def ensure(self, stage: str) -> "Refresh":

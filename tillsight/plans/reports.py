@@ -111,19 +111,23 @@ def segment_monthly_revenue(lines: DataFrame, rfm: DataFrame) -> DataFrame:
             .orderBy("month_end", "segment"))
 
 
+def home_countries(counted: DataFrame) -> DataFrame:
+    """The country on most lines of each customer, ties going to the first by name.
+    counted holds numbers of lines (__lines) by customer_id and country."""
+    return counted.groupBy("customer_id", "country").agg(F.sum("__lines").alias("__lines")).groupBy(
+        "customer_id").agg(F.min_by("country", F.struct(-F.col("__lines"), "country")).alias("country"))
+
+
 def country_revenue(lines: DataFrame, excluded: DataFrame) -> DataFrame:
     """Net revenue and active customers per calendar month and customer country.
 
-    A customer belongs to the country on most of its lines, ties going to the first
-    by name. Lines are reduced to customer-months per country before the joins.
+    Lines are reduced to customer-months per country before the joins.
     """
     spent = lines.groupBy("customer_id", "country", month_end("invoice_ts").alias("month_end")).agg(
         F.count(F.lit(1)).alias("__lines"), F.sum("line_total").alias("revenue")).join(
         excluded, "customer_id", "left_anti")
-    home = spent.groupBy("customer_id", "country").agg(F.sum("__lines").alias("__lines")).groupBy(
-        "customer_id").agg(F.min_by("country", F.struct(-F.col("__lines"), "country")).alias("country"))
     months = spent.groupBy("customer_id", "month_end").agg(F.sum("revenue").alias("revenue"))
-    return months.join(home, "customer_id").groupBy("month_end", "country").agg(
+    return months.join(home_countries(spent), "customer_id").groupBy("month_end", "country").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(38,3)").alias("revenue"))
 
 
