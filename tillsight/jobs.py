@@ -273,9 +273,14 @@ def evaluate_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillsight.plans import backtest
+    """Size, AUC and recall of the churn model in four successive periods, as stored."""
+    return stage_table(spark, data_dir, "churn_backtest", "folds")
 
-    return backtest.churn_backtest(stages_of(spark, data_dir).screened(with_lines=True))
+
+def calibrated_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retail customer's churn risk as a percentage learned from how past scores
+    turned out (the reliability table of the latest period beside it)."""
+    return stage_table(spark, data_dir, "calibrated_churn_risk", "risk")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ its outputs (see ``storage``), so after a stop a rerun skips the stages already
 done and resumes with the first missing one. Stages live in a run folder for the
 inputs and, below it, in one for the thresholds, rule tables and plan version, so
 a changed setting never meets tables built with the old one. Any job that needs a
-stage's table (``ensure``) builds only that stage and the stages it reads.
+stage's table (``ensure``) builds only that stage and the stages it reads. Two stages,
+churn_backtest and calibrated_churn_risk, fit a model for each of several periods and
+are built only when a job asks for them.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillsight.config import (CHURN_FEATURES, DEFAULTS, NON_PRODUCT_CODES, SEGMENT_RULES,
                               TIER_LABELS, Thresholds)
-from tillsight.plans import (actions, churn, cleaning, clustering, clv, models, order_values, reports,
-                             rfm, screening)
+from tillsight.plans import (actions, backtest, calibration, churn, cleaning, clustering, clv,
+                             models, order_values, reports, rfm, screening)
 from tillsight.plans.files import CSV_OPTIONS
 from tillsight.sources import storage
 
@@ -45,6 +47,8 @@ DEPENDS = {
     "build_action_table": ("screening", "estimate_clv", "churn_model"),
     "dashboard_artifacts": ("clean_and_screen",),
     "order_values": ("clean_and_screen",),
+    "churn_backtest": ("clean_and_screen",),
+    "calibrated_churn_risk": ("screening", "churn_model", "churn_backtest"),
 }
 
 
@@ -217,6 +221,21 @@ class Refresh:
         storage.write_stage(self.spark, self.folder("order_values"), {
             "summaries": order_values.monthly_summaries(self.read("clean_and_screen", "retail_lines"))})
 
+    def churn_backtest(self) -> None:
+        folds, predictions = backtest.run_backtest(self._screened(with_lines=True), cfg=self.cfg)
+        storage.write_stage(self.spark, self.folder("churn_backtest"),
+                            {"folds": folds, "predictions": predictions})
+
+    def calibrated_churn_risk(self) -> None:
+        """Today's churn scores as percentages, and how such percentages held up."""
+        predictions = self.read("churn_backtest", "predictions")
+        fitted = calibration.fit_calibration(predictions)
+        scores = models.score_customers(self.stored_model(), churn.current_features(self._screened()))
+        storage.write_stage(self.spark, self.folder("calibrated_churn_risk"), {
+            "risk": calibration.calibrated(fitted, scores),
+            "reliability": calibration.reliability(fitted, predictions),
+        })
+
     # ------------------------------------------------------------ driver
 
     def ensure(self, stage: str) -> "Refresh":
