@@ -1,9 +1,9 @@
 """Licences of the files of a source tree.
 
 1. The paragraphs, lines and sentences of a file that speak of licensing are its
-   *notices*. Each becomes a sparse vector of TF-IDF weighted words. Its cosine
-   with each licence template is a join on words, summed for each notice and
-   template; the best one at or above ``LEAST_COSINE`` names the file's licence.
+   *notices*. Each becomes a sparse vector of TF-IDF weighted words. Of its cosines
+   with the licence templates, the best one at or above ``LEAST_COSINE`` names the
+   file's licence.
    Templates are short notices, standard headers, identifier lines, and the
    titles and opening clauses by which whole licence texts are known.
 2. A directory that holds a licence file (``LICENSE``, ``COPYING`` and the like)
@@ -11,8 +11,9 @@
    the nearest directory above it that has one: each directory is joined with
    its ancestors, and the longest path wins.
 
-Templates are few and broadcast. Inheritance is worked out once for each
-directory, not for each file.
+Templates are few and go to every task, so a file is matched where its text is read and
+only its licence is kept. Inheritance is worked out once for each directory, not
+for each file.
 
 Defined results: null and empty texts have no notice and inherit; ties between
 templates go to the longer one, then to the first name; two licence files in one directory: the better
@@ -27,6 +28,7 @@ import math
 import re
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,55 +100,51 @@ TEMPLATES += tuple((name, f"SPDX-License-Identifier: {name}")
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
-def template_weights(templates=TEMPLATES) -> tuple[list[tuple], dict[str, float]]:
-    """Unit vectors of the templates as (template, license, size, word, weight),
-    and the words' inverse document frequencies."""
-    words = [(name, Counter(re.findall(_WORD, text.lower()))) for name, text in templates]
-    found = Counter(w for _, count in words for w in count)
-    idf = {w: math.log((1 + len(words)) / (1 + n)) + 1 for w, n in found.items()}
-    rows = []
-    for number, (name, count) in enumerate(words):
-        length = math.sqrt(sum((n * idf[w]) ** 2 for w, n in count.items()))
-        rows += [(number, name, count.total(), w, n * idf[w] / length) for w, n in sorted(count.items())]
-    return rows, idf
-
-
-def _notices(text: Column) -> Column:
-    """Parts of a text that speak of licensing, or null."""
-    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.rlike(NOTICE))
-    lines = F.flatten(F.transform(paragraphs, lambda p: F.split(p, "\n")))
-    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, SENTENCE_END)))
-    found = F.array_distinct(F.transform(F.filter(
-        F.concat(paragraphs, lines, sentences), lambda x: x.rlike(NOTICE)), F.lower))
-    return F.when(F.size(found) > 0, found)
-
-
-def own_licenses(files: DataFrame, templates=TEMPLATES) -> DataFrame:
-    """(notices, license, cosine) for each distinct set of notices that matches."""
-    spark = files.sparkSession
-    weights, idf = template_weights(templates)
-    # Words of no template make a notice longer, and so less similar.
-    unknown = math.log(1 + len(templates)) + 1
-    known = F.broadcast(spark.createDataFrame(
-        weights, "template int, license string, size int, word string, weight double"))
-    rarity = F.broadcast(spark.createDataFrame(sorted(idf.items()), "word string, idf double"))
-    sets = files.select("notices").where("notices is not null").distinct()
-    single = sets.select(F.explode("notices").alias("notice")).distinct()
-    words = single.select(
-        "notice", F.explode(F.regexp_extract_all("notice", F.lit(f"({_WORD})"))).alias("word"))
-    weighed = words.groupBy("notice", "word").agg(F.count("*").alias("n")).join(
-        rarity, "word", "left").withColumn(
-        "part", F.col("n") * F.coalesce("idf", F.lit(unknown)))
-    length = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("length"))
-    matched = weighed.join(known, "word").groupBy("notice", "template", "license", "size").agg(
-        F.sum(F.col("part") * F.col("weight")).alias("product")).join(length, "notice").select(
-        "notice", "license", "size", F.round(F.col("product") / F.col("length"), 9).alias("cosine")).where(
-        F.col("cosine") >= LEAST_COSINE)
-    best = matched.groupBy("notice").agg(F.min(F.struct(
-        (-F.col("cosine")).alias("far"), (-F.col("size")).alias("short"), "license")).alias("best"))
-    return sets.select("notices", F.explode("notices").alias("notice")).join(best, "notice").groupBy(
-        "notices").agg(F.min("best").alias("best")).select(
-        "notices", "best.license", (-F.col("best.far")).alias("cosine"))
+def template_vectors(templates=TEMPLATES):
+    """Unit TF-IDF vectors of the templates: (license, number of words) of each, the
+    weights that a word has in them, and the words' inverse document frequencies."""
+    counts = [Counter(re.findall(_WORD, text.lower())) for _, text in templates]
+    found = Counter(w for count in counts for w in count)
+    idf = {w: math.log((1 + len(counts)) / (1 + n)) + 1 for w, n in found.items()}
+    weights = {w: [] for w in idf}
+    for number, count in enumerate(counts):
+        length = math.hypot(*(n * idf[w] for w, n in count.items()))
+        for w, n in count.items():
+            weights[w].append((number, n * idf[w] / length))
+    return [(name, count.total()) for (name, _), count in zip(templates, counts)], weights, idf
+
+
+def _notices(paragraphs) -> set[str]:
+    """The paragraphs, and those of their lines and sentences that speak of licensing."""
+    parts = [part for p in paragraphs for part in [*p.split("\n"), *re.split(SENTENCE_END, p)]]
+    return {p.lower() for p in paragraphs} | {p.lower() for p in parts if re.search(NOTICE, p)}
+
+
+def license_matcher(templates=TEMPLATES):
+    """Column function from a file's licensing paragraphs to its license and cosine."""
+    names, weights, idf = template_vectors(templates)
+    unknown = math.log(1 + len(templates)) + 1  # words of no template make a notice less similar
+
+    def best(paragraphs) -> tuple[str | None, float | None]:
+        matches = []
+        for notice in _notices(paragraphs):
+            parts = {w: n * idf.get(w, unknown) for w, n in Counter(re.findall(_WORD, notice)).items()}
+            products = Counter()
+            for w in parts.keys() & weights.keys():
+                for number, weight in weights[w]:
+                    products[number] += parts[w] * weight
+            length = math.hypot(*parts.values())
+            matches += [(-round(product / length, 9), -names[number][1], names[number][0])
+                        for number, product in products.items()]
+        far, _, name = min(matches, default=(0.0, 0, None))
+        return (name, -far) if -far >= LEAST_COSINE else (None, None)
+
+    @F.pandas_udf("license string, cosine double")
+    def matched(paragraphs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, None) if p is None else best(p) for p in paragraphs],
+                            columns=["license", "cosine"])
+
+    return matched
 
 
 def _folder(path: Column) -> Column:
@@ -157,17 +155,18 @@ def detect(files: DataFrame) -> DataFrame:
     """Add license, cosine, and license_from (``file``, or the directory it is
     inherited from) to files with path and text, in place of the text."""
     own = [c for c in files.columns if c not in ("text", "license", "cosine", "license_from")]
+    paragraphs = F.filter(F.split("text", PARAGRAPH_END), lambda p: p.rlike(NOTICE))
     # The input's columns wait in one struct, whatever their names.
-    read = stored(files.select(F.struct(*own).alias("own"), F.col("path").alias("path"),
-                               _notices(F.col("text")).alias("notices")), "license-notices")
-    found = stored(own_licenses(read), "licenses")
-    named = read.join(found, "notices", "left").drop("notices").withColumn("_in", _folder(F.col("path")))
+    named = stored(files.select(
+        F.struct(*own).alias("own"), "path", _folder(F.col("path")).alias("_in"),
+        license_matcher()(F.when(F.size(paragraphs) > 0, paragraphs)).alias("found")).select(
+        "own", "path", "_in", "found.*"), "licenses")
     holders = named.where("license is not null").where(
         F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE)).groupBy(
         F.col("_in").alias("holder")).agg(F.min(F.struct(
             (-F.col("cosine")).alias("far"), "license")).alias("given"))
     parts = F.split(F.col("_in"), "/")
-    above = read.select(_folder(F.col("path")).alias("_in")).where("_in is not null").distinct(
+    above = named.select("_in").where("_in is not null").distinct(
     ).select("_in", F.explode(F.sequence(F.lit(0), F.size(parts))).alias("depth")).select(
         "_in", "depth", F.array_join(F.slice(parts, F.lit(1), F.col("depth")), "/").alias("holder"))
     inherited = above.join(holders, "holder").groupBy("_in").agg(
