@@ -571,3 +571,17 @@ def wholesale_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = stages_of(spark, data_dir).ensure("clean_and_screen")
     end = stages.read("screening", "customer_screening").agg(F.max("last_ts")).first()[0]
     return wholesale.wholesale_accounts(stages.read("clean_and_screen", "wholesale_lines"), end)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share baskets, with how much more often than chance."""
+    from tillsight.plans import products
+
+    return products.bought_together(stage_table(spark, data_dir, "clean_and_screen", "retail_lines"))
+
+
+def personal_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for every retail customer that it never bought but probably wants."""
+    from tillsight.plans import products
+
+    return products.personal_offers(stage_table(spark, data_dir, "clean_and_screen", "retail_lines"))
