@@ -34,3 +34,13 @@ def test_cleaning_filters_are_pushed_to_the_scan(spark, sf001):
 def test_anonymous_share_reads_three_columns(spark, sf001):
     plan = _plan(jobs.anonymous_share(spark, sf001))
     assert "ReadSchema: struct<quantity:bigint,price:decimal(12,3),customer_id:bigint>" in plan
+
+
+@pytest.mark.parametrize("job", [
+    jobs.retail_transactions, jobs.wholesale_transactions, jobs.dataset_summary,
+    jobs.cohort_retention, jobs.country_revenue, jobs.exclusion_impact,
+], ids=lambda f: f.__name__)
+def test_raw_lines_are_not_read_again(spark, sf001, job):
+    """These jobs start from the stored distinct lines."""
+    plan = _plan(job(spark, sf001))
+    assert "/invoice_lines.parquet" not in plan, plan

@@ -53,9 +53,11 @@ def retail_lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_and_excluded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean lines and the customers that retail reports leave out, for jobs that
-    shrink the lines before they drop those customers."""
-    clean = clean_lines_of(spark, data_dir)
-    return clean, screening.excluded_customers(clean).select("customer_id")
+    shrink the lines before they drop those customers. The lines are read off the
+    stored distinct rows, which all jobs on the same input share."""
+    clean = cleaning.clean_from_groups(stage_table(spark, data_dir, "clean_and_screen", "line_groups"))
+    return clean, stage_table(spark, data_dir, "screening", "customer_screening").where(
+        ~screening.is_retail()).select("customer_id")
 
 
 def retail_base_of(spark: SparkSession, data_dir: str, with_products: bool = False,
@@ -105,11 +107,11 @@ def excluded_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retail_lines_of(spark, data_dir)
+    return stage_table(spark, data_dir, "clean_and_screen", "retail_lines")
 
 
 def wholesale_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.wholesale_transactions(clean_lines_of(spark, data_dir))
+    return stage_table(spark, data_dir, "clean_and_screen", "wholesale_lines")
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +123,7 @@ def basket_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.invoice_lines(spark, data_dir)
-    return screening.exclusion_impact(raw, cleaning.clean_transactions(raw))
+    return screening.exclusion_impact(stage_table(spark, data_dir, "clean_and_screen", "line_groups"))
 
 
 # ---------------------------------------------------------------- RFM
@@ -175,7 +176,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dataset_summary(retail_lines_of(spark, data_dir))
+    return reports.dataset_summary(retail_transactions(spark, data_dir))
 
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,7 @@ def dashboard_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "dashboard", "summary")
-    reports.write_summary_json(spark, reports.dataset_summary(retail_lines_of(spark, data_dir)),
+    reports.write_summary_json(spark, reports.dataset_summary(retail_transactions(spark, data_dir)),
                                path)
     return reports.read_summary_json(spark, path)
 

@@ -2,7 +2,7 @@
 dashboard files, as resumable stages.
 
 Stages run in order and each writes its outputs before the next reads them:
-screening, clean_and_screen, rfm_segmentation, cluster_customers, inactivity_labels,
+clean_and_screen, screening, rfm_segmentation, cluster_customers, inactivity_labels,
 build_churn_dataset, evaluate_churn_models, churn_model, estimate_clv, build_action_table,
 dashboard_artifacts, order_values. A stage counts as done once its marker is written, after all
 its outputs (see ``storage``), so after a stop a rerun skips the stages already
@@ -29,14 +29,14 @@ from tillsight.sources import storage
 #: Raise this when a plan changes what it computes, so that stored stages are built anew.
 PLAN_VERSION = 3
 
-STAGES = ("screening", "clean_and_screen", "rfm_segmentation", "cluster_customers", "inactivity_labels",
+STAGES = ("clean_and_screen", "screening", "rfm_segmentation", "cluster_customers", "inactivity_labels",
           "build_churn_dataset", "evaluate_churn_models", "churn_model", "estimate_clv",
           "build_action_table", "dashboard_artifacts", "order_values")
 
 # The stages whose outputs each stage reads.
 DEPENDS = {
     "screening": (),
-    "clean_and_screen": ("screening",),
+    "clean_and_screen": (),  # stores the screening stage too, unless that is done
     "rfm_segmentation": ("screening",),
     "cluster_customers": ("rfm_segmentation",),
     "inactivity_labels": ("screening",),
@@ -91,20 +91,25 @@ class Refresh:
     def screening(self) -> None:
         """The customer table, straight from the raw lines: reports on customers
         never store a line."""
+        self._store_screening(cleaning.clean_transactions(self.raw))
+
+    def _store_screening(self, clean: DataFrame) -> None:
         storage.write_stage(self.spark, self.folder("screening"), {
             "customer_screening": screening.customer_flags(
-                cleaning.clean_transactions(self.raw), self.cfg.wholesale_units_per_invoice,
-                with_products=True)})
+                clean, self.cfg.wholesale_units_per_invoice, with_products=True)})
 
     def clean_and_screen(self) -> None:
         """Retail and wholesale lines, return rates and the cleaning audit, all
-        read off one stored table of distinct raw rows (``cleaning.line_groups``)."""
+        read off one stored table of distinct raw rows (``cleaning.line_groups``).
+        So is the customer table of the screening stage, if it isn't stored yet."""
         version = storage.new_version_name()
         groups_path = f"{self.folder('clean_and_screen')}/{version}/line_groups"
         cleaning.line_groups(self.raw).write.parquet(groups_path)
         groups = self.spark.read.parquet(groups_path)
-        flags = self.read("screening", "customer_screening")
         clean = cleaning.clean_from_groups(groups)
+        if not self.done("screening"):
+            self._store_screening(clean)
+        flags = self.read("screening", "customer_screening")
         excluded = flags.filter(~screening.is_retail()).select("customer_id")
         bulk = flags.filter("is_wholesale").select("customer_id")
         storage.write_stage(self.spark, self.folder("clean_and_screen"), {

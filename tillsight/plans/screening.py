@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULTS
 from tillsight.operators.activity import customer_activity, safe_ratio
 from tillsight.operators.ranking import materialize
-from tillsight.plans.cleaning import CLEAN_TRANSACTIONS_SQL, FEE_CODES_SQL
+from tillsight.plans.cleaning import CLEAN_TRANSACTIONS_SQL, FEE_CODES_SQL, clean_from_groups
 
 
 def ts_literal(value: dt.datetime):
@@ -129,26 +129,19 @@ def basket_size_percentiles(clean: DataFrame,
                       F.col("p0").alias("p50"), F.col("p1").alias("p99"))
 
 
-def exclusion_impact(raw: DataFrame, clean: DataFrame,
-                     threshold: int = DEFAULTS.wholesale_units_per_invoice,
-                     codes=None) -> DataFrame:
-    """Wholesale revenue share and how many customers had fee lines."""
-    from tillsight.config import NON_PRODUCT_CODES
-    from tillsight.functions.columns import is_non_product
-    from tillsight.sources.tables import INVOICE_LINE_COLUMNS
-
-    codes = NON_PRODUCT_CODES if codes is None else codes
-    flags = customer_flags(clean, threshold)
+def exclusion_impact(groups: DataFrame, threshold: int = DEFAULTS.wholesale_units_per_invoice
+                     ) -> DataFrame:
+    """Wholesale revenue share and how many customers had fee lines, from the
+    distinct raw rows (``cleaning.line_groups``)."""
+    flags = customer_flags(clean_from_groups(groups), threshold)
     wholesale = flags.agg(
         F.count_if("is_wholesale").alias("wholesale_customers"),
         F.sum(F.when(F.col("is_wholesale"), F.col("net_spend"))).alias("w_spend"),
         F.sum("net_spend").alias("all_spend"),
     )
-    priced = (raw.select(*INVOICE_LINE_COLUMNS)
-              .filter(F.col("customer_id").isNotNull()
-                      & F.coalesce(F.col("price") > 0, F.lit(False)))
-              .dropDuplicates(list(INVOICE_LINE_COLUMNS))
-              .select("customer_id", is_non_product("stock_code", codes).alias("fee")))
+    # Rows that pass the rules on customer and price; the next rule drops fee lines.
+    priced = groups.where(F.col("fails_at") >= 4).select(
+        "customer_id", (F.col("fails_at") == 4).alias("fee"))
     per_customer = priced.groupBy("customer_id").agg(
         F.count_if("fee").alias("fee_lines"))
     fees = per_customer.agg(
