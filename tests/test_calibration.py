@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from dataclasses import replace
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS
 from tillsight.plans import calibration
-from tillsight.plans.refresh import Refresh
-from tillsight.sources import tables
+from tillsight.plans.refresh import DEPENDS, Refresh
+from tillsight.sources import storage, tables
 
 SCHEMA = "fold int, customer_id long, churn_probability double, is_churned int"
 
@@ -65,3 +66,17 @@ def test_every_customer_gets_a_percentage(spark, sf0001, tmp_path):
                for a, b in zip(rows, rows[1:]))
     tested = run.read("churn_backtest", "folds").where("fold = 1").first().test_customers
     assert run.read("calibrated_churn_risk", "reliability").agg(F.sum("customers")).first()[0] == tested
+
+
+def test_stages_that_do_not_read_each_other_are_built_at_the_same_time(spark, tmp_path):
+    run, meeting = Refresh(spark, None, None, str(tmp_path)), threading.Barrier(2)
+
+    def build(stage):
+        if stage in ("churn_model", "churn_backtest"):
+            meeting.wait(60)  # fails unless the other comes too
+        assert all(run.done(other) for other in DEPENDS[stage] if other != "screening")
+        storage.write_stage(spark, run.folder(stage), {})
+
+    for stage in DEPENDS:
+        setattr(run, stage, lambda stage=stage: build(stage))
+    assert run.ensure("calibrated_churn_risk").done("calibrated_churn_risk")
