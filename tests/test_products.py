@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tillsight import jobs
@@ -57,3 +58,11 @@ def test_offers_by_hand(spark, monkeypatch):
     assert [r[:3] for r in got] == [r[:3] for r in expected]  # a customer with all or lonely products has none
     assert [r[3] for r in got] == pytest.approx([r[3] for r in expected])
     assert products.personal_offers(lines.limit(0)).count() == 0
+
+
+def test_common_pairs_leave_a_task_added_up(spark):
+    rows = spark.range(400).selectExpr("id as g", "explode(sequence(0, 9)) as i").withColumn("i", F.col("i").cast("int"))
+    counted = pair_counts(rows, "g", "i")
+    assert {r.together for r in counted.collect()} == {400} and counted.count() == 45
+    many = pair_counts(rows.where("g = 0"), "g", "i", per_slice=3)
+    assert sorted((r.a, r.b) for r in many.collect()) == list(combinations(range(10), 2))

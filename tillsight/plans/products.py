@@ -20,15 +20,16 @@ OFFERS = 5
 
 #: Customers and products are scored in blocks of at most about these sizes.
 PRODUCTS_PER_BLOCK = 512
-CUSTOMERS_PER_BLOCK = 20_000
-PURCHASES_PER_BLOCK = 2_000_000
+CUSTOMERS_PER_BLOCK = 100_000
+PURCHASES_PER_BLOCK = 10_000_000
+CUSTOMERS_AT_ONCE = 5_000
 
 
-def _sold(lines: DataFrame, by: str) -> DataFrame:
-    """Each product once for each invoice or customer that bought it."""
-    return materialize(lines.where(
+def _sales(lines: DataFrame, by: str) -> DataFrame:
+    """The product of each sale, with the invoice or customer that bought it."""
+    return lines.where(
         F.col("stock_code").isNotNull() & ~F.col("is_cancellation") & (F.col("quantity") > 0)
-    ).select(by, "stock_code").distinct())
+    ).select(by, "stock_code")
 
 
 def _numbered(products: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def bought_together(lines: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     themselves are paired: at most the mean basket size / min_share of them,
     however many baskets there are.
     """
-    sold = _sold(lines, "invoice")
+    sold = materialize(_sales(lines, "invoice").distinct())
     total = sold.select("invoice").distinct().count()
     common = _numbered(sold.groupBy("stock_code").agg(F.count(F.lit(1)).alias("held_by")).where(
         F.col("held_by") / F.lit(total) >= min_share))
@@ -65,26 +66,29 @@ def _best_offers(k: int):
     """Scores of a block of customers for a block of products; the k best of each customer."""
 
     def best(bought: pd.DataFrame, likeness: pd.DataFrame) -> pd.DataFrame:
-        if bought.empty or likeness.empty:
-            return pd.DataFrame({"customer_id": [], "item": [], "score": []})
-        customers, row = np.unique(bought["customer_id"].to_numpy(), return_inverse=True)
-        item = bought["item"].to_numpy()
-        likeness = likeness.sort_values(["offered", "item"])
-        offered, starts = np.unique(likeness["offered"].to_numpy(), return_index=True)
-        known, weight = likeness["item"].to_numpy(), likeness["likeness"].to_numpy()
-        scores = np.zeros((len(customers), len(offered)))
-        of_item = np.zeros(1 + max(item.max(), known.max()))
-        for column, (start, end) in enumerate(zip(starts, [*starts[1:], len(known)])):
-            of_item[:] = 0
-            of_item[known[start:end]] = weight[start:end]
-            scores[:, column] = np.bincount(row, of_item[item], len(customers))
-        place = np.minimum(np.searchsorted(offered, item), len(offered) - 1)
-        owned = offered[place] == item
-        scores[row[owned], place[owned]] = 0
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # ties stay in code order
-        top = np.take_along_axis(scores, order, 1)
-        r, c = np.nonzero(top > 0)
-        return pd.DataFrame({"customer_id": customers[r], "item": offered[order[r, c]], "score": top[r, c]})
+        found = [pd.DataFrame({"customer_id": [], "item": [], "score": []})]
+        likeness = likeness.sort_values("offered")
+        offered = likeness["offered"].to_numpy()
+        last = max((x.max() for column in (bought["items"], likeness["known"]) for x in column), default=0)
+        of_item = np.zeros(1 + last)
+        for start in range(0, len(bought) if len(offered) else 0, CUSTOMERS_AT_ONCE):
+            some = bought.iloc[start:start + CUSTOMERS_AT_ONCE]
+            sizes = some["items"].map(len).to_numpy()
+            item, begins = np.concatenate(some["items"].to_list()), np.cumsum(sizes) - sizes
+            scores = np.empty((len(some), len(offered)))
+            for column, (known, weight) in enumerate(zip(likeness["known"], likeness["likeness"])):
+                of_item[known] = weight
+                scores[:, column] = np.add.reduceat(of_item[item], begins)
+                of_item[known] = 0
+            place = np.minimum(np.searchsorted(offered, item), len(offered) - 1)
+            owned = offered[place] == item
+            scores[np.repeat(np.arange(len(some)), sizes)[owned], place[owned]] = 0
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # ties stay in code order
+            top = np.take_along_axis(scores, order, 1)
+            r, c = np.nonzero(top > 0)
+            found.append(pd.DataFrame({"customer_id": some["customer_id"].to_numpy()[r],
+                                       "item": offered[order[r, c]], "score": top[r, c]}))
+        return pd.concat(found[1:] or found)
 
     return best
 
@@ -98,24 +102,30 @@ def personal_offers(lines: DataFrame, k: int = OFFERS) -> DataFrame:
     have no row.
 
     Blocks of customers meet blocks of products, each pair of blocks in one task,
-    so no task sees all customers or the likeness of all products.
+    so no task sees all customers or the likeness of all products. A customer's
+    purchases travel as one list of numbers, and so does a product's likeness.
     """
-    sold = _sold(lines, "customer_id")
-    products = _numbered(sold.groupBy("stock_code").agg(F.count(F.lit(1)).alias("buyers")))
-    bought = materialize(sold.join(products, "stock_code").select("customer_id", "item"))
-    purchases, customers, last = bought.agg(
-        F.count(F.lit(1)), F.approx_count_distinct("customer_id"), F.max("item")).first()
-    groups = 1 + max(purchases // PURCHASES_PER_BLOCK, customers // CUSTOMERS_PER_BLOCK)
+    sales = _sales(lines, "customer_id")
+    codes = _numbered(sales.select("stock_code").distinct())
+    listed = materialize(sales.join(codes, "stock_code").select("customer_id", "item").distinct().groupBy(
+        "customer_id").agg(F.collect_list("item").alias("items")))
+    bought = listed.select("customer_id", F.explode("items").alias("item"))
+    buyers = materialize(bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers")))
+    purchases, customers, last = listed.agg(
+        F.sum(F.size("items")), F.count(F.lit(1)), F.max(F.array_max("items"))).first()
+    groups = 1 + max((purchases or 0) // PURCHASES_PER_BLOCK, customers // CUSTOMERS_PER_BLOCK)
     blocks = 1 + (last or 0) // PRODUCTS_PER_BLOCK
 
     pairs = pair_counts(bought, "customer_id", "item")
     for side in "ab":
-        pairs = pairs.join(products.select(F.col("item").alias(side), F.col("buyers").alias(f"of_{side}")), side)
+        pairs = pairs.join(buyers.select(F.col("item").alias(side), F.col("buyers").alias(f"of_{side}")), side)
     likeness = pairs.withColumn(
         "likeness", F.col("together") / F.sqrt(F.col("of_a").cast("double") * F.col("of_b"))).select(
-        "likeness", F.inline(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("offered")),
-                                     F.struct(F.col("b").alias("item"), F.col("a").alias("offered")))))
-    customer_blocks = bought.select(
+        "likeness", F.inline(F.array(F.struct(F.col("a").alias("known"), F.col("b").alias("offered")),
+                                     F.struct(F.col("b").alias("known"), F.col("a").alias("offered"))))).groupBy(
+        "offered").agg(F.collect_list(F.struct("known", "likeness")).alias("alike")).select(
+        "offered", F.col("alike.known").alias("known"), F.col("alike.likeness").alias("likeness"))
+    customer_blocks = listed.select(
         "*", F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int").alias("customers"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("products")).groupBy("customers", "products")
     product_blocks = likeness.select(
@@ -125,7 +135,7 @@ def personal_offers(lines: DataFrame, k: int = OFFERS) -> DataFrame:
         _best_offers(k), "customer_id long, item int, score double")
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
     return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).join(
-        products, "item").select("customer_id", "position", "stock_code", "score")
+        codes, "item").select("customer_id", "position", "stock_code", "score")
 
 
 # Expected results as SQL (DuckDB dialect) over ``invoice_lines``, used by tests.
