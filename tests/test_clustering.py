@@ -42,3 +42,16 @@ def test_clusters_laws_and_silhouette(spark, sf001):
     for block_rows in (10_000, 97):
         got = clustering.silhouette(assigned, block_rows=block_rows)
         assert abs(got - _brute_silhouette(x, labels)) < 1e-9
+
+
+def test_several_clusterings_share_their_distances(spark):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(70, 3)), 1)
+    a, b, one = rng.integers(0, 3, 70), np.r_[5, rng.integers(0, 5, 69)], np.zeros(70, int)
+    rows = [(i, *map(float, x[i]), int(a[i]), int(b[i]), 0) for i in range(70)]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_log_frequency double, "
+                                         "z_log_monetary double, a int, b int, one int")
+    for block_rows in (None, 20):
+        got = clustering.silhouettes(points, ["a", "b", "one"], block_rows)
+        assert np.allclose(got, [_brute_silhouette(x, a), _brute_silhouette(x, b), 0.0], atol=1e-9)
+    assert np.isnan(clustering.silhouettes(points.limit(0), ["a"])).all()
