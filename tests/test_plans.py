@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from tillsight import jobs
+from tillsight.operators.activity import invoice_rollup, product_counts
+from tillsight.plans import cleaning
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -44,3 +46,30 @@ def test_raw_lines_are_not_read_again(spark, sf001, job):
     """These jobs start from the stored distinct lines."""
     plan = _plan(job(spark, sf001))
     assert "/invoice_lines.parquet" not in plan, plan
+
+
+def _below_shuffle(df) -> str:
+    """The plan under its lowest exchange."""
+    return _plan(df).rpartition("Exchange ")[2]
+
+
+@pytest.mark.parametrize("clean", [cleaning.clean_transactions, cleaning.line_groups],
+                         ids=lambda f: f.__name__)
+def test_lines_are_shuffled_once_and_compared_after_that(spark, sf001, clean, monkeypatch):
+    """A task that reads a large file must not keep its lines to look for repeats."""
+    monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 10_000)
+    lines = clean(jobs.tables.invoice_lines(spark, sf001))
+    plan = _plan(lines)
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "Aggregate" not in _below_shuffle(lines), plan
+
+
+def test_invoice_totals_of_clean_lines_need_no_further_shuffle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 10_000)
+    plan = _plan(invoice_rollup(jobs.clean_transactions(spark, sf001)))
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_products_are_shuffled_before_they_are_compared(spark, sf001):
+    counts = product_counts(jobs.tables.invoice_lines(spark, sf001))
+    assert "Aggregate" not in _below_shuffle(counts), _plan(counts)
