@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillsight.plans.cleaning import clean_transactions
+from tillsight.plans.cleaning import by_time, clean_transactions
 from tillsight.sources import storage
 from tillsight.sources.tables import CLEAN_LINE_SCHEMA, INVOICE_LINE_COLUMNS
 
@@ -53,7 +53,7 @@ class LineStore:
             months = [r[0] for r in raw.select(month).distinct().collect()]
             seen = self._read(storage.committed(self.spark, self.root)).where(
                 F.col("invoice_month").isin(months))
-            batch = clean_transactions(raw).withColumn("invoice_month", month)
+            batch = clean_transactions(raw, spread=by_time).withColumn("invoice_month", month)
             same = reduce(lambda a, b: a & b, [
                 batch[c].eqNullSafe(seen[c]) for c in ("invoice_month", *INVOICE_LINE_COLUMNS)])
             batch.join(seen, same, "left_anti").write.partitionBy("invoice_month").parquet(
