@@ -9,9 +9,11 @@ import re
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows, duck_rows
 from tillsight import jobs
-from tillsight.plans import cleaning, exploration, screening
+from tillsight.plans import cleaning, exploration, files, screening
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -71,6 +73,14 @@ def test_csv_round_trip_is_lossless(spark, sf001):
     assert_same_rows(jobs.csv_round_trip(spark, sf001), screening.RETAIL_TRANSACTIONS_SQL, sf001)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 1_000)
+    lines = jobs.clean_transactions(spark, sf0001).coalesce(1)
+    back = files.csv_round_trip(lines, str(tmp_path / "csv"))
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == lines.count() > 1_000 and max(sizes) <= 1_000
+
+
 def test_clean_and_screen_rerun_replaces_outputs(spark, sf001):
     first = jobs.clean_and_screen(spark, sf001)
     second = jobs.clean_and_screen(spark, sf001)
