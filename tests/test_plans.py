@@ -8,6 +8,7 @@ import pytest
 from tillsight import jobs
 from tillsight.operators.activity import invoice_rollup, product_counts
 from tillsight.plans import cleaning
+from tillsight.streaming.line_store import LineStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -41,6 +42,7 @@ def test_anonymous_share_reads_three_columns(spark, sf001):
 @pytest.mark.parametrize("job", [
     jobs.retail_transactions, jobs.wholesale_transactions, jobs.dataset_summary,
     jobs.cohort_retention, jobs.country_revenue, jobs.exclusion_impact,
+    jobs.asof_features, jobs.reference_date,
 ], ids=lambda f: f.__name__)
 def test_raw_lines_are_not_read_again(spark, sf001, job):
     """These jobs start from the stored distinct lines."""
@@ -73,3 +75,12 @@ def test_invoice_totals_of_clean_lines_need_no_further_shuffle(spark, sf001, mon
 def test_products_are_shuffled_before_they_are_compared(spark, sf001):
     counts = product_counts(jobs.tables.invoice_lines(spark, sf001))
     assert "Aggregate" not in _below_shuffle(counts), _plan(counts)
+
+
+def test_stored_lines_take_few_files(spark, sf001, tmp_path, monkeypatch):
+    """Each task writes the lines of a short time, not a file for every month."""
+    monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 10_000)
+    LineStore(spark, str(tmp_path)).add(jobs.tables.invoice_lines(spark, sf001), "v1")
+    months = list(tmp_path.glob("part=*/invoice_month=*"))
+    tasks = -(-jobs.tables.invoice_lines(spark, sf001).count() // 10_000)
+    assert len(list(tmp_path.glob("part=*/*/*.parquet"))) <= len(months) + tasks
