@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows
 from tillsight import jobs
 from tillsight.plans import churn, cleaning, clv, rfm, screening
+from tillsight.plans.refresh import Refresh
 
 
 @pytest.mark.parametrize("stage,output,sql", [
@@ -33,3 +34,12 @@ def test_stage_tables(spark, sf001, stage, output, sql):
             [c for c in table.columns if c not in ("copies", "fails_at")]).count()
         return
     assert_same_rows(table, sql, sf001)
+
+
+def test_stages_can_start_from_the_distinct_lines_of_another_run(spark, sf0001, tmp_path):
+    """There are no raw lines here to read again."""
+    groups = jobs.stage_table(spark, sf0001, "clean_and_screen", "line_groups")
+    whole = Refresh(spark, None, None, str(tmp_path / "whole"), groups=groups).ensure("clean_and_screen")
+    assert_same_rows(whole.read("clean_and_screen", "retail_lines"), screening.RETAIL_TRANSACTIONS_SQL, sf0001)
+    customers = Refresh(spark, None, None, str(tmp_path / "customers"), groups=groups).ensure("screening")
+    assert customers.screened().n == whole.screened().n > 0
