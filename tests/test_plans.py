@@ -7,7 +7,7 @@ import pytest
 
 from tillsight import jobs
 from tillsight.operators.activity import invoice_rollup, product_counts
-from tillsight.plans import cleaning
+from tillsight.plans import cleaning, screening
 from tillsight.streaming.line_store import LineStore
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -77,6 +77,12 @@ def test_products_are_shuffled_before_they_are_compared(spark, sf001):
     assert "Aggregate" not in _below_shuffle(counts), _plan(counts)
 
 
+def test_customer_totals_and_product_counts_share_one_shuffle_of_the_lines(spark, sf0001):
+    flags = screening.customer_flags(jobs.clean_transactions(spark, sf0001), with_products=True)
+    flags.collect()
+    assert "ReusedExchange" in _plan(flags), _plan(flags)
+
+
 def test_stored_lines_take_few_files(spark, sf001, tmp_path, monkeypatch):
     """Each task writes the lines of a short time, not a file for every month."""
     monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 10_000)
