@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import replace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_rows
 from tillsight import jobs
 from tillsight.config import DEFAULTS
-from tillsight.plans import actions, backtest, cleaning, rfm
+from tillsight.plans import actions, backtest, churn, cleaning, rfm
 from tillsight.sources import export_csv, tables
 
 
@@ -58,3 +59,20 @@ def test_backtest_periods_follow_each_other(spark, sf001):
         F.count("*").alias("n"), F.sum("is_churned").alias("churned")).first()
     assert (latest.test_customers, latest.test_churned) == (whole.n, whole.churned)
     assert all(0 <= r.roc_auc <= 1 and 0 <= r.recall_churned <= 1 for r in rows)
+
+
+def test_features_of_several_cutoffs_equal_those_of_each(spark):
+    def day(month, d):
+        return dt.datetime(2022, month, d, 12)
+
+    lines = spark.createDataFrame([
+        (1, "a", "x", day(1, 5), 2, 4), (1, "a", "y", day(2, 5), 1, 3),  # one invoice, two moments
+        (1, "b", "x", day(3, 5), 5, 10), (2, "C1", "x", day(1, 9), -1, -2), (2, "c", None, day(1, 20), 4, 9),
+        (3, "d", None, day(1, 2), None, None), (3, "e", "z", day(4, 2), 1, 1), (4, "f", "z", day(4, 3), 1, 1),
+    ], "customer_id long, invoice string, stock_code string, invoice_ts timestamp_ntz, quantity long, "
+       "line_total long").withColumn("line_total", F.col("line_total").cast("decimal(38,3)"))
+    cutoffs, period = [day(3, 1), day(1, 31), day(1, 1)], dt.timedelta(days=30)
+    found = [sorted(d.collect()) for d in churn.datasets_at(lines, cutoffs, period)]
+    assert found == [sorted(churn.dataset_at(lines, c, c + period).collect()) for c in cutoffs]
+    assert [[(r.customer_id, r.n_unique_products, r.is_churned) for r in rows] for rows in found] == [
+        [(1, 2, 0), (2, 1, 1), (3, 0, 1)], [(1, 1, 0), (2, 1, 1), (3, 0, 1)], []]
