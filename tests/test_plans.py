@@ -66,6 +66,13 @@ def test_lines_are_shuffled_once_and_compared_after_that(spark, sf001, clean, mo
     assert "Aggregate" not in _below_shuffle(lines), plan
 
 
+@pytest.mark.parametrize("rows", [0, 8_000_000, 84_000_000, 500_000_000, 5_000_000_000])
+def test_lines_are_shuffled_without_sorting_them_while_tasks_can_hold_them(rows):
+    parts = cleaning.line_partitions(rows)
+    assert rows / parts <= cleaning.MOST_LINES_PER_PARTITION
+    assert parts <= 200 or rows > 600_000_000
+
+
 def test_invoice_totals_of_clean_lines_need_no_further_shuffle(spark, sf001, monkeypatch):
     monkeypatch.setattr(cleaning, "LINES_PER_PARTITION", 10_000)
     plan = _plan(invoice_rollup(jobs.clean_transactions(spark, sf001)))
